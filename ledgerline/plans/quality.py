@@ -18,7 +18,7 @@ from ledgerline.operators import (
     lookup_version_key,
 )
 from ledgerline.schemas import BRONZE, BRONZE_TEXT_LENGTH
-from ledgerline.sources.csv_lines import CSV_FIELDS, NUMBER_TYPES, csv_fields
+from ledgerline.sources.csv_lines import CSV_FIELDS, NUMBER_TYPES, csv_fields, integer_value
 
 
 def _has_outer_space(c: Column) -> Column:
@@ -134,7 +134,7 @@ def type_consistency(csv_lines: DataFrame, text_feeds: dict[str, DataFrame],
         present = raw.isNotNull() & (raw != F.lit(""))
         aggs.append(F.count_if(present).alias(f"{name}__checked"))
         if name in NUMBER_TYPES:
-            fits = F.trim(raw).try_cast(NUMBER_TYPES[name]).isNotNull()
+            fits = integer_value(raw, NUMBER_TYPES[name]).isNotNull()
             aggs.append(F.count_if(present & ~fits).alias(f"{name}__type"))
             aggs.append(F.lit(0).alias(f"{name}__length"))
         else:

@@ -48,13 +48,23 @@ def csv_fields(lines: DataFrame) -> DataFrame:
                                     F.size(parts).alias("_ll_field_count"))
 
 
+# An integer field: optional sign and decimal digits only, once outer spaces are removed.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
+
+def integer_value(raw, type_name: str):
+    """The integer a text field spells (outer spaces removed), or NULL when it is not one or does not fit."""
+    text = F.trim(raw)
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
+
+
 def _typed_fields():
     out, problems = [], []
     for i, name in enumerate(CSV_FIELDS):
         raw = F.col("_ll_fields")[i]
         if name in NUMBER_TYPES:
             text = F.trim(raw)
-            value = F.when(text != F.lit(""), text.try_cast(NUMBER_TYPES[name]))
+            value = F.when(text != F.lit(""), integer_value(raw, NUMBER_TYPES[name]))
             problems.append(F.when((text != F.lit("")) & value.isNull(), F.lit(f"not an integer of type "
                                                                                 f"{NUMBER_TYPES[name]}: {name}")))
         else:
