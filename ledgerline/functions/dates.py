@@ -17,11 +17,17 @@ def parse_yyyymmdd(c: Column | str) -> Column:
 
     NULL when the value is NULL, zero or negative, when its decimal text is not
     exactly 8 characters long, or when it names no real calendar day (such as
-    30 February).  Never fails.
+    30 February).  Never fails.  The date is assembled arithmetically from the
+    digits, which is several times cheaper than parsing text.
     """
     col = _col(c)
-    text = col.cast("string")
-    return F.when((col > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    year = (col / 10000).cast("int")
+    month = ((col / 100).cast("int") % 100).cast("int")
+    day = (col % 100).cast("int")
+    plausible = (col >= 10000000) & (col <= 99999999) & (month >= 1) & (month <= 12) & (day >= 1)
+    # The month is valid inside this branch, so its first day can be built safely.
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))
 
 
 def valid_yyyymmdd(c: Column | str) -> Column:

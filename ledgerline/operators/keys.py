@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
@@ -26,17 +26,22 @@ def dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number the rows of ``df`` ``start, start+1, ...`` in their current partition order.
 
     ``df`` must be deterministic, for example a checkpoint or a table read
-    from storage: it is evaluated twice (once to count partitions, once to
-    number rows).  The new column comes first.
+    from storage: one job counts the rows of each partition, and the numbers
+    are then a projection (position in partition plus the rows of all earlier
+    partitions).  Only one count per partition reaches the driver.  The new
+    column comes first.
     """
     columns = df.columns
     base = df.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MONO))
-    counts = base.groupBy(_PART).agg(F.count(F.lit(1)).alias("_ll_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_ll_rows").over(before), F.lit(0)).alias("_ll_offset"))
+    counts = {r[_PART]: r["n"] for r in base.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offsets.append(running)
     position = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (base.join(F.broadcast(offsets), _PART)
-            .select((F.col("_ll_offset") + position + F.lit(start)).cast("long").alias(name), *columns))
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col(_PART) + 1)
+    return base.select((offset + position + F.lit(start)).cast("long").alias(name), *columns)
 
 
 def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[Column], start: int = 1) -> DataFrame:

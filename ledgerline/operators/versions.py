@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_dir
+
 
 def validity_intervals(df: DataFrame, key: str, start: str, tiebreak: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
@@ -107,7 +109,10 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
     with no such version, and unmatched or NULL numbers, are left out.
     Never returns more rows than ``facts`` has.
     """
-    segments = version_segments(dim, number, key, valid_from, valid_to)
+    # The segments are small (about one per version) and are read twice, so
+    # they are materialised once in the shared checkpoint folder.
+    checkpoint_dir(dim.sparkSession)
+    segments = version_segments(dim, number, key, valid_from, valid_to).checkpoint(eager=True)
     bounds = segments.select(F.min(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("lo"),
                              F.max(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("hi")).first()
     columns = [key if c == fact_number else c for c in facts.columns]

@@ -53,25 +53,35 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def _audited(store: Warehouse, run_id: str, layer: str, table: str,
-             load: Callable[[], TableVersion]) -> TableVersion:
-    """Run one table load and append its audit row; failures are recorded and re-raised."""
-    started = _now()
-    try:
-        version = load()
-    except Exception as exc:
+class _AuditLog:
+    """Audit rows of one layer load, appended to the audit table in one write."""
+
+    def __init__(self, store: Warehouse, run_id: str, layer: str):
+        self.store, self.run_id, self.layer = store, run_id, layer
+        self.rows: list[tuple] = []
+
+    def run(self, table: str, load: Callable[[], TableVersion]) -> TableVersion:
+        """Run one table load and record it; a failure is recorded, flushed and re-raised."""
+        started = _now()
+        try:
+            version = load()
+        except Exception as exc:
+            self._record(table, None, "failed", str(exc)[:4000], started)
+            self.flush()
+            raise
+        self._record(table, version.row_count, "success", None, started)
+        return version
+
+    def _record(self, table, rows, status, error, started) -> None:
         ended = _now()
-        _append_audit(store, [(run_id, layer, table, None, "failed", str(exc)[:4000], started, ended,
-                               max(0, int((ended - started).total_seconds())))])
-        raise
-    ended = _now()
-    _append_audit(store, [(run_id, layer, table, version.row_count, "success", None, started, ended,
-                           max(0, int((ended - started).total_seconds())))])
-    return version
-
+        self.rows.append((self.run_id, self.layer, table, rows, status, error, started, ended,
+                          max(0, int((ended - started).total_seconds()))))
 
-def _append_audit(store: Warehouse, rows) -> None:
-    store.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path(store))
+    def flush(self) -> None:
+        if self.rows:
+            (self.store.spark.createDataFrame(self.rows, AUDIT_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(audit_path(self.store)))
+            self.rows = []
 
 
 def read_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -93,12 +103,13 @@ def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | Non
     """
     run_id = run_id or new_run_id()
     store.create_databases()
+    audit = _AuditLog(store, run_id, "bronze")
     versions = []
     for name in FEED_NAMES:
         typed = feeds[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])
-        versions.append(_audited(store, run_id, "bronze", name,
-                                 lambda df=typed, n=name: store.stage(df, "bronze", n, run_id)))
+        versions.append(audit.run(name, lambda df=typed, n=name: store.stage(df, "bronze", n, run_id)))
     store.publish("bronze", versions)
+    audit.flush()
     return _counts(versions, store.spark)
 
 
@@ -108,9 +119,11 @@ def load_silver(store: Warehouse, as_of: dt.datetime, run_id: str | None = None)
     store.create_databases()
     bronze = {name: store.read("bronze", name) for name in FEED_NAMES}
     silver = build_silver(bronze, as_of)
-    versions = [_audited(store, run_id, "silver", name, lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
+    audit = _AuditLog(store, run_id, "silver")
+    versions = [audit.run(name, lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
                 for name in FEED_NAMES]
     store.publish("silver", versions)
+    audit.flush()
     return _counts(versions, store.spark)
 
 
@@ -119,20 +132,27 @@ def _calendar_years(sales: DataFrame) -> tuple[int, int] | None:
     return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
 
 
-def _check_keys(spark: SparkSession, staged: dict[str, DataFrame]) -> None:
-    problems = []
+def _check_keys(staged: dict[str, DataFrame]) -> None:
+    """Fail unless every primary key is non-NULL and unique and every fact key has its dimension row.
+
+    All checks run in one job: each contributes one small count row.
+    """
+    checks = []
     for table, key in (("dim_customer", "customer_key"), ("dim_product", "product_key"),
                        ("dim_date", "date_key"), ("fact_sales", "sale_key")):
-        bad = primary_key_violations(staged[table].select(key), [key]).limit(1).count()
-        if bad:
-            problems.append(f"{table}.{key} is NULL or repeated")
+        bad = primary_key_violations(staged[table].select(key), [key])
+        checks.append(bad.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(f"{table}.{key} is NULL or repeated").alias("problem"), "n"))
     facts = staged["fact_sales"]
     for key, dim in (("customer_key", "dim_customer"), ("product_key", "dim_product"), ("date_key", "dim_date")):
-        parents = staged[dim].select(key).distinct()
         orphans = (facts.select(key).filter(F.col(key).isNotNull()).distinct()
-                   .join(parents, key, "left_anti").limit(1).count())
-        if orphans:
-            problems.append(f"fact_sales.{key} has values missing from {dim}")
+                   .join(staged[dim].select(key), key, "left_anti"))
+        checks.append(orphans.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(f"fact_sales.{key} has values missing from {dim}").alias("problem"), "n"))
+    union = checks[0]
+    for c in checks[1:]:
+        union = union.unionByName(c)
+    problems = [r["problem"] for r in union.filter(F.col("n") > 0).collect()]
     if problems:
         raise KeyCheckFailed("; ".join(problems))
 
@@ -151,10 +171,11 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
     silver = {name: store.read("silver", name) for name in FEED_NAMES}
     sales = silver["crm_sales_details"]
     staged: dict[str, TableVersion] = {}
+    audit = _AuditLog(store, run_id, "gold")
 
-    staged["dim_customer"] = _audited(store, run_id, "gold", "dim_customer", lambda: store.stage(
+    staged["dim_customer"] = audit.run("dim_customer", lambda: store.stage(
         dim_customer(silver["crm_cust_info"], as_of), "gold", "dim_customer", run_id))
-    staged["dim_product"] = _audited(store, run_id, "gold", "dim_product", lambda: store.stage(
+    staged["dim_product"] = audit.run("dim_product", lambda: store.stage(
         dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], as_of), "gold", "dim_product", run_id))
 
     def calendar_version() -> TableVersion:
@@ -167,7 +188,7 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
         lo, hi = years if years is not None else (dt.date.today().year, dt.date.today().year)
         return store.stage(calendar_for_years(spark, lo, hi), "gold", "dim_date", run_id)
 
-    staged["dim_date"] = _audited(store, run_id, "gold", "dim_date", calendar_version)
+    staged["dim_date"] = audit.run("dim_date", calendar_version)
 
     customers = spark.read.parquet(staged["dim_customer"].path)
     products = spark.read.parquet(staged["dim_product"].path)
@@ -181,11 +202,14 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
         rows = spark.read.parquet(path).count()
         return TableVersion("fact_sales", path, rows, run_id)
 
-    staged["fact_sales"] = _audited(store, run_id, "gold", "fact_sales", facts_version)
+    staged["fact_sales"] = audit.run("fact_sales", facts_version)
 
     tables = {name: (read_fact_layout(spark, v.path) if name == "fact_sales" else spark.read.parquet(v.path))
               for name, v in staged.items()}
-    _check_keys(spark, tables)
+    try:
+        _check_keys(tables)
+    finally:
+        audit.flush()
     store.publish("gold", [staged[t] for t in GOLD_TABLES])
     return _counts([staged[t] for t in GOLD_TABLES], spark)
 

@@ -42,10 +42,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def csv_fields(lines: DataFrame) -> DataFrame:
-    """Data lines with their comma-split fields (``_ll_fields``) and field count."""
+    """Data lines with their comma-split fields (``_ll_fields``) and field count.
+
+    The split array is produced by a generator (one output row per line), so
+    the optimizer keeps it as a column instead of re-splitting the line for
+    every field that reads it.
+    """
     parts = F.split(F.col("line"), ",", -1)
-    return data_lines(lines).select("file_name", "line_no", "line", parts.alias("_ll_fields"),
-                                    F.size(parts).alias("_ll_field_count"))
+    split = data_lines(lines).select("file_name", "line_no", "line",
+                                     F.inline(F.array(F.struct(parts.alias("_ll_fields")))))
+    return split.withColumn("_ll_field_count", F.size("_ll_fields"))
 
 
 # An integer field: optional sign and decimal digits only, once outer spaces are removed.

@@ -37,9 +37,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("published_at", T.StringType()),
 ])
 
-# The manifest files plus the ``seq`` folder partition that orders them.
-_MANIFEST_READ_SCHEMA = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-
 
 @dataclass(frozen=True)
 class TableVersion:
@@ -62,6 +59,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Published manifests seen or written by this object, per layer.  A
+        # warehouse root has a single writer; other readers see new manifests
+        # through a fresh ``Warehouse``.
+        self._published: dict[str, tuple[int, dict[str, TableVersion]]] = {}
 
     # -- paths ---------------------------------------------------------------
     def version_path(self, layer: str, table: str, run_id: str) -> str:
@@ -91,44 +92,53 @@ class Warehouse:
 
         Tables of the layer not listed keep their current version.
         """
-        current = self.current(layer)
+        latest, current = self._load(layer)
+        current = dict(current)
         for v in versions:
             current[v.table_name] = v
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         rows = [(v.table_name, v.path, v.row_count, v.run_id, stamp) for v in current.values()]
-        seq = max(self._latest_seq(layer) + 1, time.time_ns())
+        seq = max(latest + 1, time.time_ns())
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.manifest_root(layer)}/seq={seq:020d}"))
+        self._published[layer] = (seq, current)
         if layer in LAYERS:
             self.register(layer)
 
     # -- reading -------------------------------------------------------------
-    def _manifests(self, layer: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST_READ_SCHEMA).json(self.manifest_root(layer))
-        except Exception as exc:  # the folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def _latest_seq(self, layer: str) -> int:
-        m = self._manifests(layer)
-        if m is None:
-            return 0
-        top = m.agg(F.max("seq")).first()[0]
-        return int(top) if top is not None else 0
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _latest_committed(self, layer: str) -> int | None:
+        """The newest manifest whose write committed (it has a ``_SUCCESS`` marker)."""
+        fs, root = self._fs(self.manifest_root(layer))
+        if not fs.exists(root):
+            return None
+        seqs = sorted((int(st.getPath().getName()[len("seq="):]) for st in fs.listStatus(root)
+                       if st.isDirectory() and st.getPath().getName().startswith("seq=")), reverse=True)
+        jvm = self.spark.sparkContext._jvm
+        for seq in seqs:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.manifest_root(layer)}/seq={seq:020d}/_SUCCESS")):
+                return seq
+        return None
+
+    def _load(self, layer: str) -> tuple[int, dict[str, TableVersion]]:
+        if layer in self._published:
+            return self._published[layer]
+        found: tuple[int, dict[str, TableVersion]] = (0, {})
+        seq = self._latest_committed(layer)
+        if seq is not None:
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_root(layer)}/seq={seq:020d}").collect()
+            found = (seq, {r["table_name"]: TableVersion(r["table_name"], r["path"], int(r["row_count"]), r["run_id"])
+                           for r in rows})
+        self._published[layer] = found
+        return found
 
     def current(self, layer: str) -> dict[str, TableVersion]:
         """The published version of every table of ``layer`` (empty before the first publish)."""
-        m = self._manifests(layer)
-        if m is None:
-            return {}
-        latest = m.agg(F.max("seq")).first()[0]
-        if latest is None:
-            return {}
-        rows = m.filter(F.col("seq") == latest).collect()
-        return {r["table_name"]: TableVersion(r["table_name"], r["path"], int(r["row_count"]), r["run_id"])
-                for r in rows}
+        return dict(self._load(layer)[1])
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The published contents of ``layer.table``."""
