@@ -243,8 +243,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact table."""
-    star = _Star(spark, source_dir)
-    return gold.number_facts(star.facts.checkpoint(eager=True))
+    return gold.number_facts(_Star(spark, source_dir).facts)
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,7 +285,7 @@ def audit_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table written by order year and month, read back."""
     path = scratch_path(spark, "fact-layout")
-    write_fact_layout(fact_sales(spark, source_dir), path, warehouse.FACT_SORT)
+    write_fact_layout(fact_sales(spark, source_dir), path, warehouse.FACT_SORT, presorted=True)
     return read_fact_layout(spark, path)
 
 

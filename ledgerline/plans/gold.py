@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions import date_key
 from ledgerline.operators import (
     bounded_broadcast,
-    dense_index,
     lookup_key,
     lookup_version_key,
     surrogate_keys,
@@ -157,20 +156,28 @@ def fact_lines(sales: DataFrame, customers: DataFrame, products: DataFrame, as_o
     )
 
 
+# Order in which facts are numbered: the lookup order of the fact layout
+# first, then the measures, so identical keys follow from identical facts.
+FACT_ORDER = ("date_key", "customer_key", "product_key", "quantity", "unit_price", "total_amount")
+
+
 def number_facts(lines: DataFrame) -> DataFrame:
-    """Add ``sale_key`` 1..n to materialised fact rows (order open)."""
-    return dense_index(lines, "sale_key").select(*FACT_COLUMNS)
+    """Add ``sale_key`` 1..n to fact rows in ``FACT_ORDER`` (NULL dates first).
+
+    The rows come back range-partitioned and sorted by that order, so the
+    fact layout can be written without another shuffle.
+    """
+    order = [F.col(c).asc_nulls_first() for c in FACT_ORDER]
+    return surrogate_keys(lines, "sale_key", order).select(*FACT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Sales fact table with ``sale_key`` numbered 1..n.
+    """Sales fact table with ``sale_key`` numbered 1..n in ``FACT_ORDER``.
 
-    The lines are checkpointed to the shared checkpoint folder first, so the
-    numbering is computed on a fixed copy.  Batch loads write the lines to
-    their staging table instead (see ``plans.warehouse``).
+    Keys depend only on the facts, not on partitioning, so a rebuild from the
+    same silver data gives the same table.
     """
-    lines = fact_lines(sales, customers, products, as_of).checkpoint(eager=True)
-    return number_facts(lines)
+    return number_facts(fact_lines(sales, customers, products, as_of))
 
 
 def build_gold(silver: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:

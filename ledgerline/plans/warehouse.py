@@ -194,11 +194,9 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
     products = spark.read.parquet(staged["dim_product"].path)
 
     def facts_version() -> TableVersion:
-        lines_path = f"{store.root}/gold/_fact_lines/v_{run_id}"
-        fact_lines(sales, customers, products, as_of).write.mode("overwrite").parquet(lines_path)
-        numbered = number_facts(spark.read.parquet(lines_path))
+        numbered = number_facts(fact_lines(sales, customers, products, as_of))
         path = store.version_path("gold", "fact_sales", run_id)
-        write_fact_layout(numbered, path, FACT_SORT)
+        write_fact_layout(numbered, path, FACT_SORT, presorted=True)
         rows = spark.read.parquet(path).count()
         return TableVersion("fact_sales", path, rows, run_id)
 

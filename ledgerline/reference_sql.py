@@ -246,7 +246,11 @@ DIM_PRODUCT = _with(SILVER_PRODUCTS_CTE, SILVER_CATEGORIES_CTE, DIM_PRODUCT_CTE)
 FROM dim_product"""
 DIM_DATE = _with(SILVER_SALES_CTE, DIM_DATE_CTE) + "SELECT * FROM dim_date"
 
-FACT_LINES_WITHOUT_SALE_KEY = _with(*_STAR) + "SELECT * FROM facts"
+FACT_SALES = _with(*_STAR) + """SELECT row_number() OVER (ORDER BY date_key ASC NULLS FIRST,
+    customer_key ASC NULLS FIRST, product_key ASC NULLS FIRST, quantity ASC NULLS FIRST, unit_price ASC NULLS FIRST,
+    total_amount ASC NULLS FIRST) AS sale_key,
+  customer_key, product_key, date_key, quantity, unit_price, total_amount, created_date
+FROM facts"""
 
 SALES_ROW_KEYS = _with(SILVER_SALES_CTE) + """SELECT row_number() OVER (ORDER BY sls_ord_num ASC NULLS FIRST,
     sls_prd_key ASC NULLS FIRST, sls_cust_id ASC NULLS FIRST, sls_order_dt ASC NULLS FIRST, sls_ship_dt ASC NULLS FIRST,

@@ -179,17 +179,19 @@ def order_period_columns(df: DataFrame, date_key: str = "date_key") -> DataFrame
 
 
 def write_fact_layout(df: DataFrame, path: str, sort_by: list[str], date_key: str = "date_key",
-                      max_records_per_file: int = 5_000_000) -> None:
+                      max_records_per_file: int = 5_000_000, presorted: bool = False) -> None:
     """Write facts partitioned by order year and month, sorted within files by ``sort_by``.
 
-    Rows are range-partitioned on the sort columns first, so each task writes
-    a contiguous slice of one or two months and a very busy month is spread
-    over many tasks instead of one.  Facts without a date land in the
+    Rows are range-partitioned on the sort columns first (skipped when
+    ``presorted`` says ``df`` already is), so each task writes a contiguous
+    slice of one or two months and a very busy month is spread over many
+    tasks instead of one.  Facts without a date land in the
     ``order_year=__HIVE_DEFAULT_PARTITION__`` folder.
     """
     laid = order_period_columns(df, date_key)
-    (laid.repartitionByRange(*[F.col(c) for c in sort_by])
-     .sortWithinPartitions("order_year", "order_month", *sort_by)
+    if not presorted:
+        laid = laid.repartitionByRange(*[F.col(c) for c in sort_by])
+    (laid.sortWithinPartitions("order_year", "order_month", *sort_by)
      .write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("order_year", "order_month")

@@ -34,6 +34,8 @@ CASES = {
     "dim_customer": ref.DIM_CUSTOMER,
     "dim_product": ref.DIM_PRODUCT,
     "dim_date": ref.DIM_DATE,
+    "fact_sales": ref.FACT_SALES,
+    "fact_layout": ref.FACT_SALES,
     "surrogate_keys": ref.SALES_ROW_KEYS,
     "lookup_key": ref.SALES_WITH_CUSTOMER_KEY,
     "lookup_version_key": ref.SALES_WITH_VERSION_KEY,
