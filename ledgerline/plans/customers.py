@@ -99,12 +99,10 @@ def crm_erp_key_match(customers: DataFrame, erp: dict[str, DataFrame]) -> DataFr
             .cast("long").alias("matched_rows"))
         cids = ids.filter(F.col("_ll_cid").isNotNull()).distinct()
         lonely = (customers.join(cids, customers["cst_key"] == cids["_ll_cid"], "left_anti")
-                  .agg(F.count(F.lit(1)).cast("long").alias("customers_without_match")))
-        # Both sides are single-row aggregates; a constant key pairs them.
-        parts.append(erp_side.withColumn("_ll_j", F.lit(1)).join(lonely.withColumn("_ll_j", F.lit(1)), "_ll_j")
-                     .select(F.lit(source).alias("source"), "erp_rows", "matched_rows",
-                             (F.col("erp_rows") - F.col("matched_rows")).alias("unmatched_rows"),
-                             "customers_without_match"))
+                  .agg(F.count(F.lit(1))).scalar())
+        parts.append(erp_side.select(F.lit(source).alias("source"), "erp_rows", "matched_rows",
+                                     (F.col("erp_rows") - F.col("matched_rows")).alias("unmatched_rows"),
+                                     lonely.cast("long").alias("customers_without_match")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -19,9 +19,13 @@ def _typed(df: DataFrame, schema) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw feed with its declared bronze schema (no inference)."""
+    """One raw feed with its declared bronze schema.
+
+    The schema is given to the reader, so no job runs to infer it from the
+    file footers.
+    """
     schema = BRONZE[name]
-    return _typed(spark.read.parquet(feed_path(source_dir, name)), schema)
+    return _typed(spark.read.schema(schema).parquet(feed_path(source_dir, name)), schema)
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -31,4 +35,4 @@ def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def read_sales_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw lines of the CSV exports of the sales feed: ``file_name, line_no, line``."""
-    return _typed(spark.read.parquet(feed_path(source_dir, "crm_sales_csv")), SALES_CSV_LINES)
+    return _typed(spark.read.schema(SALES_CSV_LINES).parquet(feed_path(source_dir, "crm_sales_csv")), SALES_CSV_LINES)
