@@ -157,8 +157,12 @@ class Warehouse:
         """Point the catalog tables of ``layer`` at their published versions."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, v in self.current(layer).items():
-            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-            self.spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{v.path}'")
+            table = f"`{layer}`.`{name}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{v.path}'")
+            if any(c.isPartition for c in self.spark.catalog.listColumns(f"{layer}.{name}")):
+                # Partition folders of an existing layout must be registered explicitly.
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def full_refresh(store: Warehouse, df: DataFrame, layer: str, table: str, run_id: str | None = None) -> TableVersion:

@@ -92,3 +92,5 @@ def test_calendar_is_reused_when_it_covers_the_years(spark, sf_small, tmp_path):
     assert store.current("gold")["dim_date"].path == first
     assert store.current("gold")["fact_sales"].run_id == "second"
     assert spark.table("gold.dim_date").agg(F.min("year")).first()[0] is not None
+    # The catalog table of the partitioned fact layout sees every fact.
+    assert spark.table("gold.fact_sales").count() == store.current("gold")["fact_sales"].row_count
