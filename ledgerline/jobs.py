@@ -341,6 +341,12 @@ def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines that do not parse, with file, line number, text and reason."""
+    _, rejects = csv_lines.parse_sales_csv(read_sales_csv_lines(spark, source_dir))
+    return rejects
+
+
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export files loaded batch by batch, resuming after a stop."""
     store = Warehouse(spark, scratch_path(spark, "incremental"))

@@ -71,3 +71,15 @@ def test_incremental_load_survives_stops_and_changing_batches(spark, sf_small, t
     # Running again finds nothing new.
     again = incremental.incremental_sales_load(Warehouse(spark, root), lines, batch_files=5)
     assert again.count() == sum(expected.values())
+
+
+def test_rows_and_rejects_account_for_every_data_line(spark, sf_mid):
+    from ledgerline import jobs
+
+    lines = read_sales_csv_lines(spark, sf_mid)
+    data = csv_lines.data_lines(lines).count()
+    rows = jobs.csv_ingest(spark, sf_mid)
+    rejects = jobs.csv_rejects(spark, sf_mid)
+    assert rows.count() + rejects.count() == data
+    assert rejects.join(rows, ["file_name", "line_no"]).count() == 0
+    assert rejects.filter("reason IS NULL").count() == 0
