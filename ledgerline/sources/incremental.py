@@ -2,8 +2,9 @@
 
 Each run finds the files not yet loaded, takes the next ones in file-name
 order, parses them with the CSV rules and stages three datasets for the
-batch: its good rows, its rejects and the list of its files.  One manifest
-publish then makes all three visible together; that publish is the commit.
+batch: its good rows, its rejects and the ledger of loaded files with the
+batch's files added.  One manifest publish then makes all three visible
+together; that publish is the commit.
 A run stopped before it leaves nothing visible and the same files are picked
 up again; a run stopped after it has loaded them exactly once.  So batches of
 any size, stops and restarts always end with every source line loaded once.
@@ -28,12 +29,15 @@ def _parts(store: Warehouse, prefix: str) -> list[str]:
     return [v.path for name, v in sorted(store.current(LAYER).items()) if name.startswith(prefix)]
 
 
+LEDGER = "loaded_files"
+
+
 def loaded_files(store: Warehouse) -> DataFrame:
-    """Names of the files already loaded."""
-    paths = _parts(store, "files_")
-    if not paths:
+    """Names of the files already loaded (one small ledger table, republished with each batch)."""
+    ledger = store.current(LAYER).get(LEDGER)
+    if ledger is None:
         return store.spark.createDataFrame([], _FILES)
-    return store.spark.read.schema(_FILES).parquet(*paths)
+    return store.spark.read.schema(_FILES).parquet(ledger.path)
 
 
 def read_loaded_rows(store: Warehouse) -> DataFrame:
@@ -66,10 +70,11 @@ def load_next_batch(store: Warehouse, lines: DataFrame, batch_files: int,
     batch = lines.filter(F.col("file_name").isin(names))
     rows, rejects = csv_ingest(batch, max_errors)
     tag = f"{names[0]}_{run_id}"
+    ledger = loaded_files(store).unionByName(store.spark.createDataFrame([(n,) for n in names], _FILES))
     staged = [
         store.stage(rows, LAYER, f"rows_{tag}", run_id),
         store.stage(rejects, LAYER, f"rejects_{tag}", run_id),
-        store.stage(store.spark.createDataFrame([(n,) for n in names], _FILES), LAYER, f"files_{tag}", run_id),
+        store.stage(ledger.coalesce(1), LAYER, LEDGER, run_id),
     ]
     store.publish(LAYER, staged)
     return names
