@@ -176,6 +176,19 @@ def full_refresh(store: Warehouse, df: DataFrame, layer: str, table: str, run_id
     return version
 
 
+def load_if_empty(store: Warehouse, df: DataFrame, layer: str, table: str,
+                  run_id: str | None = None) -> TableVersion:
+    """Publish ``df`` as ``layer.table`` only when that table is absent or has no rows.
+
+    Returns the version that is current afterwards (the existing one when it
+    already had rows).
+    """
+    existing = store.current(layer).get(table)
+    if existing is not None and existing.row_count > 0:
+        return existing
+    return full_refresh(store, df, layer, table, run_id)
+
+
 def order_period_columns(df: DataFrame, date_key: str = "date_key") -> DataFrame:
     """Add ``order_year`` and ``order_month`` derived from a ``yyyyMMdd`` key (NULL stays NULL)."""
     return df.withColumn("order_year", (F.col(date_key) / 10000).cast("int")) \

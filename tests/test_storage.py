@@ -55,3 +55,27 @@ def test_fact_layout_round_trip_and_pruning(spark, scratch):
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     filters = scan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "order_year" in filters and "order_month" in filters
+
+
+def test_load_if_empty_writes_once(spark, scratch):
+    from ledgerline.sources.store import load_if_empty
+
+    store = Warehouse(spark, scratch)
+    first = load_if_empty(store, spark.createDataFrame([(1,)], "x int"), "gold", "cal")
+    second = load_if_empty(store, spark.createDataFrame([(2,), (3,)], "x int"), "gold", "cal")
+    assert second.path == first.path
+    assert [r["x"] for r in store.read("gold", "cal").collect()] == [1]
+
+
+def test_csv_feed_reads_by_position_and_quarantines(spark, scratch):
+    from ledgerline.sources.feeds import read_csv_feed
+
+    # Made-up category export for the test: a header in other words, a quoted
+    # value kept as text, padding kept, an empty field and one row too long.
+    text = "ID,CAT,SUBCAT,MAINTENANCE\nAB_CD,\"Bikes\", Road ,Yes\nAB_EF,Parts,,No\nAB_GH,Parts,X,No,extra\n"
+    path = f"{scratch}/px_cat.csv"
+    with open(path, "w") as f:
+        f.write(text)
+    rows, rejects = read_csv_feed(spark, path, "erp_px_cat_g1v2")
+    assert sorted(tuple(r) for r in rows.collect()) == [("AB_CD", '"Bikes"', " Road ", "Yes"), ("AB_EF", "Parts", None, "No")]
+    assert [r["line"] for r in rejects.collect()] == ["AB_GH,Parts,X,No,extra"]
