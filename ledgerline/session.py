@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that every job of this package assumes; ``configure`` applies them.
+# ANSI arithmetic makes overflows fail instead of wrapping; adaptive execution
+# sizes shuffle partitions from run-time statistics (aiming at the advisory
+# size), turns joins with a small side into broadcasts and splits skewed join
+# partitions; scans read splits of up to 256 MiB.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
