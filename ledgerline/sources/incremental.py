@@ -67,16 +67,20 @@ def load_next_batch(store: Warehouse, lines: DataFrame, batch_files: int,
     if not names:
         return []
     run_id = new_run_id()
-    batch = lines.filter(F.col("file_name").isin(names))
-    rows, rejects = csv_ingest(batch, max_errors)
-    tag = f"{names[0]}_{run_id}"
-    ledger = loaded_files(store).unionByName(store.spark.createDataFrame([(n,) for n in names], _FILES))
-    staged = [
-        store.stage(rows, LAYER, f"rows_{tag}", run_id),
-        store.stage(rejects, LAYER, f"rejects_{tag}", run_id),
-        store.stage(ledger.coalesce(1), LAYER, LEDGER, run_id),
-    ]
-    store.publish(LAYER, staged)
+    # The batch's lines feed the reject check, the rows and the rejects.
+    batch = lines.filter(F.col("file_name").isin(names)).persist()
+    try:
+        rows, rejects = csv_ingest(batch, max_errors)
+        tag = f"{names[0]}_{run_id}"
+        ledger = loaded_files(store).unionByName(store.spark.createDataFrame([(n,) for n in names], _FILES))
+        staged = [
+            store.stage(rows, LAYER, f"rows_{tag}", run_id),
+            store.stage(rejects, LAYER, f"rejects_{tag}", run_id),
+            store.stage(ledger.coalesce(1), LAYER, LEDGER, run_id),
+        ]
+        store.publish(LAYER, staged)
+    finally:
+        batch.unpersist()
     return names
 
 

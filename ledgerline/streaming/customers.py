@@ -40,15 +40,23 @@ def _bucket_name(b: int) -> str:
 def _upsert(store: Warehouse, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch{batch_id:012d}"
-        spark = store.spark
         current = store.current(LAYER)
         if any(v.run_id >= run_id for v in current.values()):
             return  # already published before a restart
         newest = latest_per_key(batch.select(*_RAW_COLUMNS), ["cst_id"], CUSTOMER_RECENCY, CUSTOMER_TIEBREAK)
-        newest = newest.withColumn("bucket", _bucket(buckets))
-        touched = sorted(r[0] for r in newest.select("bucket").distinct().collect())
-        if not touched:
-            return
+        # Read twice below (bucket discovery, merge); kept for this batch only.
+        newest = newest.withColumn("bucket", _bucket(buckets)).persist()
+        try:
+            _merge_buckets(store, newest, current, run_id, buckets)
+        finally:
+            newest.unpersist()
+    return merge
+
+
+def _merge_buckets(store: Warehouse, newest: DataFrame, current: dict, run_id: str, buckets: int) -> None:
+    spark = store.spark
+    touched = sorted(r[0] for r in newest.select("bucket").distinct().collect())
+    if touched:
         old_paths = [current[_bucket_name(b)].path for b in touched if _bucket_name(b) in current]
         incoming = newest
         if old_paths:
@@ -61,7 +69,6 @@ def _upsert(store: Warehouse, buckets: int):
         counts = {r["bucket"]: r["count"] for r in spark.read.parquet(path).groupBy("bucket").count().collect()}
         store.publish(LAYER, [TableVersion(_bucket_name(b), f"{path}/bucket={b}", int(counts.get(b, 0)), run_id)
                               for b in touched])
-    return merge
 
 
 def customer_upsert_query(stream: DataFrame, store: Warehouse, checkpoint_path: str,

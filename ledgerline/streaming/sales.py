@@ -51,13 +51,19 @@ def _merge_days(store: Warehouse):
         current = store.current(DAILY_LAYER).get(DAILY_TABLE)
         if current is not None and current.run_id >= run_id:
             return  # this micro-batch was already published before a restart
-        if current is None:
-            merged = updated
-        else:
-            previous = store.spark.read.parquet(current.path)
-            merged = previous.join(updated.select("order_date"), "order_date", "left_anti").unionByName(updated)
-        version = store.stage(merged, DAILY_LAYER, DAILY_TABLE, run_id)
-        store.publish(DAILY_LAYER, [TableVersion(DAILY_TABLE, version.path, version.row_count, run_id)])
+        # The updated days are read twice (to drop their old totals, then as
+        # new rows); they are kept for this batch only.
+        updated = updated.persist()
+        try:
+            if current is None:
+                merged = updated
+            else:
+                previous = store.spark.read.parquet(current.path)
+                merged = previous.join(updated.select("order_date"), "order_date", "left_anti").unionByName(updated)
+            version = store.stage(merged, DAILY_LAYER, DAILY_TABLE, run_id)
+            store.publish(DAILY_LAYER, [TableVersion(DAILY_TABLE, version.path, version.row_count, run_id)])
+        finally:
+            updated.unpersist()
     return merge
 
 
