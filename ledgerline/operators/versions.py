@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.broadcast import DEFAULT_BROADCAST_ROWS
 from ledgerline.session import checkpoint_dir
 
 
@@ -99,7 +100,8 @@ def version_segments(dim: DataFrame, number: str, key: str, valid_from: str, val
 
 def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_date: str,
                        number: str = "product_number", key: str = "product_key",
-                       valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+                       valid_from: str = "valid_from", valid_to: str = "valid_to",
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace ``fact_number`` by the key of the version valid on ``fact_date``.
 
     A fact matches when ``fact_number`` equals a dimension ``number`` exactly.
@@ -114,7 +116,8 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
     checkpoint_dir(dim.sparkSession)
     segments = version_segments(dim, number, key, valid_from, valid_to).checkpoint(eager=True)
     bounds = segments.select(F.min(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("lo"),
-                             F.max(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("hi")).first()
+                             F.max(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("hi"),
+                             F.count(F.lit(1)).alias("n")).first()
     columns = [key if c == fact_number else c for c in facts.columns]
     if bounds is None or bounds["lo"] is None:
         key_type = dim.schema[key].dataType
@@ -134,6 +137,11 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
                .select(number, F.lit(None).cast("date").alias(_SEG_FROM), F.lit(None).cast("date").alias(_SEG_TO),
                        key, F.lit(_NULL_DATE_BUCKET).alias(_BUCKET)))
     lookup = dated.unionByName(undated).withColumnRenamed(number, "_ll_number")
+    # Each segment is listed once per year bucket and each number once more for
+    # undated facts, so this bounds the lookup's size; a small lookup is
+    # broadcast and the facts are not shuffled for this join.
+    if 2 * int(bounds["n"]) * (hi - lo + 1) <= max_broadcast_rows:
+        lookup = F.broadcast(lookup)
 
     d = F.col(fact_date)
     bucket = F.when(d.isNull(), F.lit(_NULL_DATE_BUCKET)).otherwise(F.least(F.greatest(F.year(d), F.lit(lo)), F.lit(hi)))

@@ -102,7 +102,8 @@ DIM = [
 ]
 
 
-def test_version_lookup_rules(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000], ids=["shuffled", "broadcast"])
+def test_version_lookup_rules(spark, max_broadcast_rows):
     dim = spark.createDataFrame(DIM, "product_key bigint, product_number string, valid_from date, valid_to date")
     facts = spark.createDataFrame([
         ("a", "P1", D(2020, 12, 31)),   # last day of the first version
@@ -116,7 +117,8 @@ def test_version_lookup_rules(spark):
         ("i", None, D(2019, 1, 1)),     # no product
         ("j", "P2", D(2019, 7, 1)),
     ], "id string, pn string, d date")
-    got = {r["id"]: r["product_key"] for r in lookup_version_key(facts, dim, "pn", "d").collect()}
+    looked_up = lookup_version_key(facts, dim, "pn", "d", max_broadcast_rows=max_broadcast_rows)
+    got = {r["id"]: r["product_key"] for r in looked_up.collect()}
     assert got == {"a": 10, "b": 10, "c": 11, "d": 11, "g": 14, "j": 12}
 
 
