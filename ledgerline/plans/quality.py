@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions import parse_yyyymmdd, repaired_amount
+from ledgerline.functions import parse_yyyymmdd
 from ledgerline.operators import (
     canonical_id,
     count_rule_failures,
     date_literal,
     foreign_key_violations,
-    lookup_key,
     lookup_version_key,
 )
-from ledgerline.schemas import BRONZE, BRONZE_TEXT_LENGTH
+from ledgerline.schemas import BRONZE_TEXT_LENGTH
 from ledgerline.sources.csv_lines import CSV_FIELDS, NUMBER_TYPES, csv_fields, integer_value
 
 
