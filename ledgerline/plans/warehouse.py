@@ -13,7 +13,9 @@ the feeds and ``as_of``.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,14 @@ from ledgerline.operators import primary_key_violations
 from ledgerline.plans.gold import calendar_for_years, dim_customer, dim_product, fact_lines, number_facts
 from ledgerline.plans.silver import build_silver
 from ledgerline.schemas import BRONZE, FEED_NAMES
-from ledgerline.sources.store import TableVersion, Warehouse, new_run_id, read_fact_layout, write_fact_layout
+from ledgerline.sources.store import (
+    TableVersion,
+    Warehouse,
+    new_run_id,
+    order_period_columns,
+    read_fact_layout,
+    write_fact_layout,
+)
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -59,6 +68,22 @@ class _AuditLog:
     def __init__(self, store: Warehouse, run_id: str, layer: str):
         self.store, self.run_id, self.layer = store, run_id, layer
         self.rows: list[tuple] = []
+        self._lock = threading.Lock()
+
+    def run_all(self, loads: dict[str, Callable[[], TableVersion]]) -> dict[str, TableVersion]:
+        """Run independent table loads as concurrent Spark jobs; all are recorded.
+
+        Small tables then share the cluster with the large one instead of
+        waiting for it.  When any load fails, the others still finish and are
+        recorded, and the first failure is raised.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(loads)), thread_name_prefix=f"load-{self.layer}") as pool:
+            futures = {name: pool.submit(self.run, name, load) for name, load in loads.items()}
+        failures = [f.exception() for f in futures.values() if f.exception() is not None]
+        if failures:
+            self.flush()
+            raise failures[0]
+        return {name: f.result() for name, f in futures.items()}
 
     def run(self, table: str, load: Callable[[], TableVersion]) -> TableVersion:
         """Run one table load and record it; a failure is recorded, flushed and re-raised."""
@@ -67,21 +92,22 @@ class _AuditLog:
             version = load()
         except Exception as exc:
             self._record(table, None, "failed", str(exc)[:4000], started)
-            self.flush()
             raise
         self._record(table, version.row_count, "success", None, started)
         return version
 
     def _record(self, table, rows, status, error, started) -> None:
         ended = _now()
-        self.rows.append((self.run_id, self.layer, table, rows, status, error, started, ended,
-                          max(0, int((ended - started).total_seconds()))))
+        with self._lock:
+            self.rows.append((self.run_id, self.layer, table, rows, status, error, started, ended,
+                              max(0, int((ended - started).total_seconds()))))
 
     def flush(self) -> None:
-        if self.rows:
-            (self.store.spark.createDataFrame(self.rows, AUDIT_SCHEMA).coalesce(1)
+        with self._lock:
+            rows, self.rows = self.rows, []
+        if rows:
+            (self.store.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1)
              .write.mode("append").parquet(audit_path(self.store)))
-            self.rows = []
 
 
 def read_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -104,10 +130,12 @@ def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | Non
     run_id = run_id or new_run_id()
     store.create_databases()
     audit = _AuditLog(store, run_id, "bronze")
-    versions = []
+    loads = {}
     for name in FEED_NAMES:
         typed = feeds[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])
-        versions.append(audit.run(name, lambda df=typed, n=name: store.stage(df, "bronze", n, run_id)))
+        loads[name] = lambda df=typed, n=name: store.stage(df, "bronze", n, run_id)
+    staged = audit.run_all(loads)
+    versions = [staged[name] for name in FEED_NAMES]
     store.publish("bronze", versions)
     audit.flush()
     return _counts(versions, store.spark)
@@ -120,8 +148,9 @@ def load_silver(store: Warehouse, as_of: dt.datetime, run_id: str | None = None)
     bronze = {name: store.read("bronze", name) for name in FEED_NAMES}
     silver = build_silver(bronze, as_of)
     audit = _AuditLog(store, run_id, "silver")
-    versions = [audit.run(name, lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
-                for name in FEED_NAMES]
+    staged = audit.run_all({name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
+                            for name in FEED_NAMES})
+    versions = [staged[name] for name in FEED_NAMES]
     store.publish("silver", versions)
     audit.flush()
     return _counts(versions, store.spark)
@@ -170,14 +199,8 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
     store.create_databases()
     silver = {name: store.read("silver", name) for name in FEED_NAMES}
     sales = silver["crm_sales_details"]
-    staged: dict[str, TableVersion] = {}
     audit = _AuditLog(store, run_id, "gold")
 
-    staged["dim_customer"] = audit.run("dim_customer", lambda: store.stage(
-        dim_customer(silver["crm_cust_info"], as_of), "gold", "dim_customer", run_id))
-    staged["dim_product"] = audit.run("dim_product", lambda: store.stage(
-        dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], as_of), "gold", "dim_product", run_id))
-
     def calendar_version() -> TableVersion:
         years = _calendar_years(sales)
         existing = store.current("gold").get("dim_date")
@@ -188,7 +211,29 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
         lo, hi = years if years is not None else (dt.date.today().year, dt.date.today().year)
         return store.stage(calendar_for_years(spark, lo, hi), "gold", "dim_date", run_id)
 
-    staged["dim_date"] = audit.run("dim_date", calendar_version)
+    try:
+        staged = _stage_gold(store, audit, silver, as_of, run_id, calendar_version)
+        tables = {name: (read_fact_layout(spark, v.path) if name == "fact_sales" else spark.read.parquet(v.path))
+                  for name, v in staged.items()}
+        _check_keys(tables)
+        store.publish("gold", [staged[t] for t in GOLD_TABLES])
+    finally:
+        audit.flush()
+    return _counts([staged[t] for t in GOLD_TABLES], spark)
+
+
+def _stage_gold(store: Warehouse, audit: _AuditLog, silver: dict[str, DataFrame], as_of: dt.datetime, run_id: str,
+                calendar_version: Callable[[], TableVersion]) -> dict[str, TableVersion]:
+    spark = store.spark
+    sales = silver["crm_sales_details"]
+    # The three dimensions are independent; the facts need the first two.
+    staged: dict[str, TableVersion] = audit.run_all({
+        "dim_customer": lambda: store.stage(dim_customer(silver["crm_cust_info"], as_of), "gold", "dim_customer",
+                                            run_id),
+        "dim_product": lambda: store.stage(dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], as_of),
+                                           "gold", "dim_product", run_id),
+        "dim_date": calendar_version,
+    })
 
     customers = spark.read.parquet(staged["dim_customer"].path)
     products = spark.read.parquet(staged["dim_product"].path)
@@ -197,19 +242,12 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
         numbered = number_facts(fact_lines(sales, customers, products, as_of))
         path = store.version_path("gold", "fact_sales", run_id)
         write_fact_layout(numbered, path, FACT_SORT, presorted=True)
+        store.remember_layout(path, order_period_columns(numbered).schema, ("order_year", "order_month"))
         rows = spark.read.parquet(path).count()
         return TableVersion("fact_sales", path, rows, run_id)
 
     staged["fact_sales"] = audit.run("fact_sales", facts_version)
-
-    tables = {name: (read_fact_layout(spark, v.path) if name == "fact_sales" else spark.read.parquet(v.path))
-              for name, v in staged.items()}
-    try:
-        _check_keys(tables)
-    finally:
-        audit.flush()
-    store.publish("gold", [staged[t] for t in GOLD_TABLES])
-    return _counts([staged[t] for t in GOLD_TABLES], spark)
+    return staged
 
 
 def read_gold_table(store: Warehouse, table: str) -> DataFrame:

@@ -63,6 +63,13 @@ class Warehouse:
         # warehouse root has a single writer; other readers see new manifests
         # through a fresh ``Warehouse``.
         self._published: dict[str, tuple[int, dict[str, TableVersion]]] = {}
+        # Schemas of versions written through this object, so registering them
+        # in the catalog needs no schema inference: path -> (schema, partition columns).
+        self._layouts: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
+
+    def remember_layout(self, path: str, schema: T.StructType, partition_by=()) -> None:
+        """Record the schema (data and partition columns) of a version written at ``path``."""
+        self._layouts[path] = (schema, tuple(partition_by))
 
     # -- paths ---------------------------------------------------------------
     def version_path(self, layer: str, table: str, run_id: str) -> str:
@@ -81,6 +88,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.remember_layout(path, df.schema, partition_by or ())
         return TableVersion(table, path, int(obs.get["rows"]), run_id)
 
     def adopt(self, version: TableVersion, run_id: str) -> TableVersion:
@@ -159,8 +167,17 @@ class Warehouse:
         for name, v in self.current(layer).items():
             table = f"`{layer}`.`{name}`"
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{v.path}'")
-            if any(c.isPartition for c in self.spark.catalog.listColumns(f"{layer}.{name}")):
+            known = self._layouts.get(v.path)
+            if known is None:
+                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{v.path}'")
+                partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(f"{layer}.{name}"))
+            else:
+                schema, partition_by = known
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{parts} LOCATION '{v.path}'")
+                partitioned = bool(partition_by)
+            if partitioned:
                 # Partition folders of an existing layout must be registered explicitly.
                 self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
