@@ -119,11 +119,11 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
                              F.max(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("hi"),
                              F.count(F.lit(1)).alias("n")).first()
     columns = [key if c == fact_number else c for c in facts.columns]
-    if bounds is None or bounds["lo"] is None:
-        key_type = dim.schema[key].dataType
-        return facts.select(*[F.lit(None).cast(key_type).alias(key) if c == fact_number else F.col(c)
-                              for c in facts.columns]).limit(0)
-    lo, hi = int(bounds["lo"]) - 1, int(bounds["hi"]) + 1
+    if bounds["lo"] is None:
+        # No version has a start date: only undated facts can resolve (to an open version).
+        lo, hi = 0, 0
+    else:
+        lo, hi = int(bounds["lo"]) - 1, int(bounds["hi"]) + 1
 
     # Every segment is listed under each year bucket it overlaps, clamped to
     # [lo, hi]; years outside that range only meet the unbounded segments.

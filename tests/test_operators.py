@@ -157,3 +157,11 @@ def test_key_checks(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id bigint")
     got = {tuple(r) for r in foreign_key_violations(df, parent, "k", "id", "chk").collect()}
     assert got == {("chk", "3", 2)}
+
+
+def test_undated_facts_find_an_open_version_without_start_dates(spark):
+    dim = spark.createDataFrame([(1, "P1", None, None), (2, "P2", None, D(2020, 1, 1))],
+                                "product_key bigint, product_number string, valid_from date, valid_to date")
+    facts = spark.createDataFrame([("a", "P1", None), ("b", "P1", D(2020, 1, 1)), ("c", "P2", None)],
+                                  "id string, pn string, d date")
+    assert [tuple(r) for r in lookup_version_key(facts, dim, "pn", "d").collect()] == [("a", 1, None)]
