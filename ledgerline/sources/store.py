@@ -81,8 +81,15 @@ class Warehouse:
     # -- writing -------------------------------------------------------------
     def stage(self, df: DataFrame, layer: str, table: str, run_id: str,
               partition_by: list[str] | None = None) -> TableVersion:
-        """Write ``df`` as a new, unpublished version and count its rows while writing."""
+        """Write ``df`` as a new, unpublished version and count its rows while writing.
+
+        A version that is currently published is never overwritten; a rerun
+        needs a new ``run_id``.
+        """
         path = self.version_path(layer, table, run_id)
+        published = self.current(layer).get(table)
+        if published is not None and published.path == path:
+            raise ValueError(f"{layer}.{table} version {run_id} is published; stage with a new run id")
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:

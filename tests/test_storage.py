@@ -79,3 +79,11 @@ def test_csv_feed_reads_by_position_and_quarantines(spark, scratch):
     rows, rejects = read_csv_feed(spark, path, "erp_px_cat_g1v2")
     assert sorted(tuple(r) for r in rows.collect()) == [("AB_CD", '"Bikes"', " Road ", "Yes"), ("AB_EF", "Parts", None, "No")]
     assert [r["line"] for r in rejects.collect()] == ["AB_GH,Parts,X,No,extra"]
+
+
+def test_published_versions_are_never_overwritten(spark, scratch):
+    store = Warehouse(spark, scratch)
+    full_refresh(store, spark.createDataFrame([(1,)], "x int"), "silver", "t", run_id="r1")
+    with pytest.raises(ValueError, match="published"):
+        store.stage(spark.createDataFrame([(2,)], "x int"), "silver", "t", "r1")
+    assert [r["x"] for r in store.read("silver", "t").collect()] == [1]
