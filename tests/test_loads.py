@@ -94,3 +94,23 @@ def test_calendar_is_reused_when_it_covers_the_years(spark, sf_small, tmp_path):
     assert spark.table("gold.dim_date").agg(F.min("year")).first()[0] is not None
     # The catalog table of the partitioned fact layout sees every fact.
     assert spark.table("gold.fact_sales").count() == store.current("gold")["fact_sales"].row_count
+
+
+def test_bronze_from_csv_files_equals_bronze_from_parquet(spark, sf_small, tmp_path):
+    from ledgerline.sources.feeds import read_csv_feed
+
+    feeds = read_feeds(spark, sf_small)
+    csv_feeds = dict(feeds)
+    for name in ("crm_sales_details", "erp_px_cat_g1v2"):
+        folder = str(tmp_path / name)
+        (feeds[name].coalesce(2).write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).option("quote", "\u0000").csv(folder))
+        rows, rejects = read_csv_feed(spark, folder, name)
+        assert rejects.count() == 0
+        csv_feeds[name] = rows
+    store = Warehouse(spark, str(tmp_path / "wh"))
+    counts = {r["table_name"]: r["row_count"] for r in warehouse.load_bronze(store, csv_feeds).collect()}
+    for name in ("crm_sales_details", "erp_px_cat_g1v2"):
+        assert counts[name] == feeds[name].count()
+        assert Counter(tuple(r) for r in store.read("bronze", name).collect()) == \
+            Counter(tuple(r) for r in feeds[name].collect())
