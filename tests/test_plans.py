@@ -46,3 +46,24 @@ def test_version_lookup_and_pairs_use_equi_joins(spark, sf_small):
                jobs.version_overlaps(spark, sf_small), jobs.near_duplicate_customers(spark, sf_small)):
         plan = _plan(df)
         assert not any(f in plan for f in FORBIDDEN), plan
+
+
+def _single_partition_windows(plan: str) -> list[str]:
+    """Window nodes fed by an ``Exchange SinglePartition`` (all rows moved into one task)."""
+    lines = plan.splitlines()
+    return [line for i, line in enumerate(lines)
+            if "Window [" in line and any("Exchange SinglePartition" in nxt for nxt in lines[i + 1:i + 4])]
+
+
+def test_single_partition_windows_are_detected(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert _single_partition_windows(_plan(df))
+
+
+def test_no_single_partition_window_over_table_sized_data(spark, sf_small):
+    for name in ("fact_sales", "surrogate_keys", "dim_customer", "rfm_scores", "customer_versions",
+                 "validity_intervals", "top_products_by_year", "silver_products"):
+        assert not _single_partition_windows(_plan(getattr(jobs, name)(spark, sf_small))), name
