@@ -327,7 +327,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark)
     run_id = "audit-run"
     warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), AS_OF, run_id)
-    return warehouse.read_audit(store, run_id).drop("run_id")
+    return warehouse.load_audit(store, run_id).drop("run_id")
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

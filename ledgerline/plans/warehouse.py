@@ -116,6 +116,14 @@ def read_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
     return log if run_id is None else log.filter(F.col("run_id") == run_id)
 
 
+def load_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
+    """The audit log of table loads: layer, table, rows written, status, error and timing.
+
+    One row per table load of every run under ``store``, or of one run.
+    """
+    return read_audit(store, run_id)
+
+
 def _counts(versions: list[TableVersion], spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(v.table_name, v.row_count) for v in versions],
                                  "table_name string, row_count bigint")

@@ -249,3 +249,9 @@ def read_fact_month(spark: SparkSession, path: str, year: int, month: int) -> Da
     df = spark.read.parquet(path)
     return (df.filter((F.col("order_year") == year) & (F.col("order_month") == month))
             .drop("order_year", "order_month"))
+
+
+def fact_layout(df: DataFrame, path: str, sort_by: list[str], date_key: str = "date_key") -> DataFrame:
+    """Write facts in the order-period layout (see ``write_fact_layout``) and return them read back."""
+    write_fact_layout(df, path, sort_by, date_key)
+    return read_fact_layout(df.sparkSession, path)

@@ -87,3 +87,11 @@ def test_published_versions_are_never_overwritten(spark, scratch):
     with pytest.raises(ValueError, match="published"):
         store.stage(spark.createDataFrame([(2,)], "x int"), "silver", "t", "r1")
     assert [r["x"] for r in store.read("silver", "t").collect()] == [1]
+
+
+def test_fact_layout_returns_what_it_wrote(spark, scratch):
+    from ledgerline.sources.store import fact_layout
+
+    facts = spark.createDataFrame([(1, 20240105), (2, None)], "sale_key bigint, date_key int")
+    back = fact_layout(facts, f"{scratch}/f", ["date_key"])
+    assert sorted(tuple(r) for r in back.collect()) == [(1, 20240105), (2, None)]
