@@ -75,3 +75,37 @@ def test_latest_per_key_matches_model(spark, rows):
         if r[0] is not None and (r[0] not in best or rank(r) > rank(best[r[0]])):
             best[r[0]] = r
     assert got == Counter(best.values())
+
+
+def model_version(versions, number, d):
+    """Brute force: the version a fact resolves to, or None."""
+    mine = [v for v in versions if v[1] == number]
+    if d is None:
+        open_keys = [k for k, _, f, t in mine if t is None]
+        return min(open_keys) if open_keys else None
+    inside = [k for k, _, f, t in mine if f is not None and f <= d and (t is None or d <= t)]
+    if inside:
+        return min(inside)
+    starts = [f for _, _, f, _ in mine if f is not None]
+    if starts and d < min(starts):
+        return min(k for k, _, f, _ in mine if f == min(starts))
+    return None
+
+
+span_day = st.dates(min_value=dt.date(2019, 12, 1), max_value=dt.date(2022, 2, 1))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.one_of(st.none(), span_day),
+                          st.one_of(st.none(), span_day)), min_size=1, max_size=8),
+       st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.one_of(st.none(), span_day)), min_size=1, max_size=15))
+def test_version_lookup_matches_brute_force(spark, versions, facts):
+    from ledgerline.operators import lookup_version_key
+
+    dim_rows = [(i + 1, n, f, t) for i, (n, f, t) in enumerate(versions)]
+    fact_rows = [(i, n, d) for i, (n, d) in enumerate(facts)]
+    dim = spark.createDataFrame(dim_rows, "product_key bigint, product_number string, valid_from date, valid_to date")
+    fdf = spark.createDataFrame(fact_rows, "id int, pn string, d date")
+    got = {r["id"]: r["product_key"] for r in lookup_version_key(fdf, dim, "pn", "d").collect()}
+    expected = {i: model_version(dim_rows, n, d) for i, n, d in fact_rows}
+    assert got == {i: k for i, k in expected.items() if k is not None}
