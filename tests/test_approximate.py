@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
@@ -16,8 +19,9 @@ def _star(spark, source):
     return jobs._Star(spark, source)
 
 
-def test_distinct_customers_within_five_percent(spark, sf_mid):
-    star = _star(spark, sf_mid)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_customers_within_five_percent(spark, folder):
+    star = _star(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     approx = {(r["year"], r["month"]): (r["approx_customers"], r["lines"])
               for r in reports.approx_distinct_customers_monthly(star.facts).collect()}
     exact = {(r["y"], r["m"]): (r["c"], r["n"]) for r in star.facts.filter(F.col("date_key").isNotNull()).groupBy(
@@ -29,8 +33,9 @@ def test_distinct_customers_within_five_percent(spark, sf_mid):
         assert abs(approx[k][0] - c) <= 0.05 * c
 
 
-def test_quantiles_have_small_rank_error(spark, sf_mid):
-    star = _star(spark, sf_mid)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_have_small_rank_error(spark, folder):
+    star = _star(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     got = {r["category"]: r for r in reports.approx_amount_quantiles(star.facts, star.products).collect()}
     amounts = defaultdict(list)
     for r in star.facts.join(star.products.select("product_key", "category"), "product_key") \
@@ -49,8 +54,9 @@ def test_quantiles_have_small_rank_error(spark, sf_mid):
             assert lo <= q * n + 0.01 * n and hi >= q * n - 0.01 * n
 
 
-def test_heavy_hitters_report_exactly_the_frequent_products(spark, sf_mid):
-    sales = jobs.silver_sales(spark, sf_mid)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitters_report_exactly_the_frequent_products(spark, folder):
+    sales = jobs.silver_sales(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     got = {r["sls_prd_key"]: r["approx_lines"] for r in reports.heavy_hitter_products(sales).collect()}
     counts = {r[0]: r[1] for r in sales.filter(F.col("sls_prd_key").isNotNull()).groupBy("sls_prd_key").count().collect()}
     n = sum(counts.values())
