@@ -51,3 +51,13 @@ def test_warehouse_folder_is_the_last_resort():
 def test_scratch_paths_are_new_each_time(spark):
     a, b = session.scratch_path(spark, "x"), session.scratch_path(spark, "x")
     assert a != b and a.startswith(session.checkpoint_dir(spark).rstrip("/"))
+
+
+def test_command_line_runs_a_job(spark, sf_small, tmp_path, capsys):
+    from ledgerline.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "star_revenue" in capsys.readouterr().out
+    out = str(tmp_path / "result")
+    assert main(["calendar_coverage", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["year", "lines"]
