@@ -18,7 +18,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import component_roots
@@ -204,3 +204,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     return (named.join(kept, named["doc_id"].eqNullSafe(kept["_id"]) & (named["_text_hash"] == kept["_hash"]),
                        "left_semi")
             .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near duplicates."""
+    classes = near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return classes.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -139,10 +139,10 @@ class Index:
         if not near:
             return self.base, []
         entries = np.array([e for _, e in near])
-        weight = 1 / (1.02 - np.minimum(1, [c for c, _ in near]))
-        votes = weight * self.rows[entries]
-        # One vote of the base share keeps scores of few or distant neighbours moderate.
-        score = (float((weight * self.toxic[entries]).sum()) + self.base) / (float(votes.sum()) + 1)
+        weight = (1.02 - np.minimum(1, [c for c, _ in near])) ** -2
+        share = self.toxic[entries] / self.rows[entries]
+        # One far vote of the base share keeps scores of few or distant neighbours moderate.
+        score = (float((weight * share).sum()) + self.base) / (float(weight.sum()) + 1)
         return score, [int(self.example[e]) for e in entries[:3]]
 
 
