@@ -37,6 +37,12 @@ _SYLLABLES = ("ba", "den", "fi", "gol", "hu", "ka", "lem", "mi", "nor", "pe", "r
 _LATIN, _CYRILLIC, _GREEK = "abdefghiklmnoprstuvwz", "абдефгхиклмнопрстувжз", "αβδεφγηικλμνοπρστυωχζ"
 
 
+def _may_hold(text: Column) -> Column:
+    """Cheap test that every text with a value passes: a digit, an @ or a form of address."""
+    titles = {t for t in MALE_TITLES + FEMALE_TITLES if not any(t != u and t.startswith(u) for u in MALE_TITLES + FEMALE_TITLES)}
+    return F.coalesce(reduce(lambda found, t: found | text.contains(t), sorted(titles), text.rlike(r"[@\d]")), F.lit(False))
+
+
 def _is(kind: str, value: Column) -> Column:
     """Whether a found value is wholly of this kind."""
     shape = {"email": "@", "secret": "^[0-9A-Fa-f]{32,}$", "iban": r"^[A-Z]{2}\d{2}", "ip": r"^\d{1,3}(\.\d{1,3}){3}$",
@@ -112,7 +118,8 @@ def _applied(kind: Column, value: Column, body: Column) -> Column:
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every value found, by document and place, with its kind and its normal form."""
     cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                      F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("found"), F.split("text", PATTERN, -1).alias("gaps"))
+                      F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("found"), "text")
+    cut = cut.filter(F.size("found") > 0).withColumn("gaps", F.split("text", PATTERN, -1))
     female = F.col("before").rlike(r"(?:" + "|".join(FEMALE_TITLES) + r")\.? $")
     given = (F.col("before") != " ") & (F.col("after") == " ") & F.col("followed")
     name = F.when(given & female, "given_f").when(given, "given_m").otherwise("surname")
@@ -156,17 +163,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     NULL and empty texts stay as they are, and repeated rows change alike.  ``key`` decides
     the replacements; whoever lacks it cannot tell which value a replacement stands for.
     """
-    has = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
-    mentions = saved(_mentions(docs.filter(has)), "mentions")
+    maybe = _may_hold(F.col("text"))
+    mentions = saved(_mentions(docs.filter(maybe)), "mentions")
     bodies = surrogates(mentions, key)
     new = (mentions.join(bodies, ["kind", "norm"])
            .select("doc_id", "text_hash", F.struct("place", _applied(F.col("kind"), F.col("value"), F.col("body")).alias("new")).alias("new"))
            .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
            .agg(F.transform(F.sort_array(F.collect_set("new")), lambda m: m["new"]).alias("_new")))
-    hit = docs.filter(has)
-    joined = hit.join(new, hit["doc_id"].eqNullSafe(new["_id"]) & (F.xxhash64(hit["text"]) == new["_hash"]))
+    some = docs.filter(maybe)
+    joined = some.join(new, some["doc_id"].eqNullSafe(new["_id"]) & (F.xxhash64(some["text"]) == new["_hash"]), "left")
     text = F.array_join(F.zip_with(F.split("text", PATTERN, -1), "_new", lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-    return docs.filter(~has).unionByName(joined.withColumn("text", text).select(*docs.columns))
+    changed = joined.withColumn("text", F.when(F.col("_new").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    return docs.filter(~maybe).unionByName(changed)
 
 
 def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

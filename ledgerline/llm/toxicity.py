@@ -25,8 +25,9 @@ from ledgerline.llm.store import saved
 MAX_EXAMPLES = 20_000
 #: Terms are whole words and word beginnings of this length, for inflected and compound words.
 PREFIX = 4
-#: Terms kept at most, with at least this log-likelihood ratio against the label.
-MAX_TERMS, MIN_EVIDENCE, MIN_DOCUMENTS = 2_000, 20.0, 5
+#: Terms kept at most.  They have at least this log-likelihood ratio against the label, and
+#: at least this share of the examples that hold them carry it.
+MAX_TERMS, MIN_EVIDENCE, MIN_DOCUMENTS, MIN_SHARE = 2_000, 20.0, 5, 0.4
 NEIGHBOURS = 25
 BLOCK = 64
 _WORD = re.compile(r"[^\W\d_]+")
@@ -120,18 +121,24 @@ class Index:
         """The ``k`` entries of highest cosine (above 0), exactly; ties go to the smaller entry."""
         if not vector or not self.blocks:
             return []
-        bound = sum(w * self.largest[t] for t, w in vector)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < best[-1][0] - 1e-9:
-                break
-            cosine = np.zeros(BLOCK)
-            for t, w in vector:
-                a, b = self.start[t * self.blocks + block: t * self.blocks + block + 2]
-                cosine[self.entry[a:b] - block * BLOCK] += w * self.weight[a:b]
+        terms = np.array([t for t, _ in vector])
+        weights = np.array([w for _, w in vector])
+        bound = weights @ self.largest[terms]
+        order = np.argsort(-bound, kind="stable")
+        best, entries, at, width = np.zeros(0), np.zeros(0, np.int64), 0, 4
+        while at < len(order) and bound[order[at]] > 0 and (len(best) < k or bound[order[at]] >= best[-1] - 1e-9):
+            blocks = order[at:at + width]
+            cells = (terms[:, None] * self.blocks + blocks).ravel()
+            first, sizes = self.start[cells], self.start[cells + 1] - self.start[cells]
+            postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            place = np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(terms)), sizes) + self.entry[postings] % BLOCK
+            cosine = np.bincount(place, np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weight[postings], len(blocks) * BLOCK)
             hits = np.flatnonzero(cosine)
-            best = sorted([*best, *((round(float(cosine[i]), 9), int(block) * BLOCK + int(i)) for i in hits)], key=lambda x: (-x[0], x[1]))[:k]
-        return best
+            best = np.r_[best, np.round(cosine[hits], 9)]
+            entries = np.r_[entries, blocks[hits // BLOCK] * BLOCK + hits % BLOCK]
+            top = np.lexsort((entries, -best))[:k]
+            best, entries, at, width = best[top], entries[top], at + width, 2 * width
+        return list(zip(best.tolist(), entries.tolist(), strict=True))
 
     def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
         """Chance of the label by distance-weighted votes, and the ids of the three nearest examples."""
@@ -156,7 +163,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Index:
     spark = docs.sparkSession
     chosen = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
-    sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
+    # Copies of one text are one example, or their every word would look like a sign of the label.
+    sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "examples")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,7 +183,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Index:
     evidence = _evidence(F.col("has"), F.col("toxic"), rows, toxic_rows)
     terms = [r["term"] for r in sample.select("text", "toxic").mapInPandas(counted, "term string, has long, toxic long")
              .groupBy("term").agg(F.sum("has").alias("has"), F.sum("toxic").alias("toxic"))
-             .filter((F.col("has") >= MIN_DOCUMENTS) & (evidence >= MIN_EVIDENCE))
+             .filter((F.col("has") >= MIN_DOCUMENTS) & (evidence >= MIN_EVIDENCE) & (F.col("toxic") >= MIN_SHARE * F.col("has")))
              .orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()]
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,7 +220,10 @@ def toxicity(text, index: Index):
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         finder = Finder(index.idf)
         for batch in batches:
-            scored = [index.score(finder.counts(text)) for text in batch]
+            counts = [finder.counts(text) for text in batch]
+            alike = {frozenset(c.items()): c for c in counts}
+            by_counts = {key: index.score(c) for key, c in alike.items()}
+            scored = [by_counts[frozenset(c.items())] for c in counts]
             yield pd.DataFrame({"score": [s for s, _ in scored], "examples": [e for _, e in scored]})
 
     return of(text)
