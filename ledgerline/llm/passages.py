@@ -24,7 +24,7 @@ PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 #: Bytes of text for each bucket of hashes.
 PER_BUCKET = 12_000_000
-_LAST = np.int64(2**63 - 1)  # stands for a missing doc_id: such documents come last
+_LAST = 2**63 - 1  # stands for a missing doc_id: such documents come last
 
 
 def _runs(text: str | None, words: int) -> np.ndarray:
@@ -63,15 +63,15 @@ def _shared(texts: DataFrame, hashes: Callable[[pd.Series], tuple[np.ndarray, np
             if not sum(counts):
                 continue
             place, value = (np.concatenate([f[i] for f in found]) for i in range(2))
-            ids = batch["doc_id"].fillna(_LAST).to_numpy("int64") if batch["doc_id"].isna().any() else batch["doc_id"].to_numpy("int64")
-            doc, key = np.repeat(ids, counts), np.repeat(batch["key"].to_numpy("int64"), counts)
+            doc, key = np.repeat(batch["doc"].to_numpy("int64"), counts), np.repeat(batch["key"].to_numpy("int64"), counts)
             order = np.lexsort((key, doc, value))
             place, value, doc, key = place[order], value[order], doc[order], key[order]
             once = np.r_[True, (value[1:] != value[:-1]) | (key[1:] != key[:-1])]
             place, value, doc, key = place[once], value[once], doc[once], key[once]
             first = np.r_[True, value[1:] != value[:-1]]
             start = np.maximum.accumulate(np.where(first, np.arange(len(value)), 0))
-            settled = doc > doc[start] if later_only else ~first
+            # Without an order, the first document shares the hash as well.
+            settled = doc > doc[start] if later_only else ~first | np.r_[~first[1:], False]
             known = _by_document(key[settled], place[settled])
             yield known.assign(bucket=known["key"] % buckets, hashes=b"", ids=b"", keys=b"")
             place, value, doc, key = place[first], value[first], doc[first], key[first]
@@ -116,7 +116,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     have no words.  Documents without an id come last; rows that repeat an id do not
     remove each other's words.  Runs are judged on the input, not on what is left.
     """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // PER_BUCKET
 
@@ -146,12 +146,13 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
                     np.subtract.at(gone, starts + WINDOW, 1)
                 covered = np.cumsum(gone)[:-1] > 0
                 left = [w for w, c in zip(words, covered, strict=True) if not c] if covered.any() else words
-                rows.append((row.doc_id, len(words), len(words) - len(left), b" ".join(left).decode()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"]).astype({"doc_id": batch["doc_id"].dtype})
+                rows.append((row.doc, len(words), len(words) - len(left), b" ".join(left).decode()))
+            yield pd.DataFrame(rows, columns=["doc", "n_words", "n_removed", "kept"])
 
     shared = _collected(_shared(texts, anchors, buckets, later_only=False))
     copied = _collected(_shared(texts.join(shared, "key"), extended, buckets, later_only=True))
-    return texts.join(copied, "key", "left").mapInPandas(kept, "doc_id long, n_words long, n_removed long, kept string")
+    left = texts.join(copied, "key", "left").mapInPandas(kept, "doc long, n_words long, n_removed long, kept string")
+    return left.select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "n_words", "n_removed", "kept")
 
 
 def shared_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
