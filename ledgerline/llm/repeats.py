@@ -33,8 +33,10 @@ GRAM = 24
 REACH = WINDOW - GRAM
 COLUMNS = REACH + WINDOW
 #: Bytes of text for each bucket of anchors, and bytes that a task looks at together.
-PER_BUCKET = 4_000_000
-AT_ONCE = 1 << 20
+PER_BUCKET = 1_500_000
+AT_ONCE = 1 << 18
+#: Pieces that are packed together.
+PACKED = 20_000
 #: K-grams in this share of a sample of texts become anchors only where a window has no other.
 SAMPLE, FREQUENT = 1_000, 0.01
 _LAST = 2**63 - 1  # stands for a missing doc_id: such documents come last
@@ -114,18 +116,22 @@ def _spans(key: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pd.DataFr
     return pd.DataFrame({"key": key[first], "spans": [p.tobytes() for p in np.split(pairs, first[1:])][:len(first)]})
 
 
-def _repeated_windows(pieces: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For every piece and distance of the anchor, whether an equal window starts before.
+def _lined_up(pieces: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Bytes of pieces, which stand one after the other in ``text``, as rows with the anchors in one column."""
+    rows = np.zeros((len(pieces), COLUMNS), np.uint8)
+    lengths = pieces["windows"].astype(np.int64) + WINDOW - 1
+    shift = np.arange(len(pieces)) * COLUMNS + REACH - pieces["left"] - (np.cumsum(lengths) - lengths)
+    rows.ravel()[np.repeat(shift, lengths) + np.arange(len(text))] = text
+    return rows
 
-    ``pieces`` have the layout ``_PIECE`` and ``text`` holds their bytes one after the other.
+
+def _repeated_windows(pieces: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For every distance of the anchor and every piece, whether an equal window starts before.
+
+    ``pieces`` have the layout ``_PIECE``; ``columns`` has their bytes, lined up by anchor.
     """
     n = len(pieces)
     left, windows = pieces["left"].astype(np.int64), pieces["windows"].astype(np.int64)
-    lengths = windows + WINDOW - 1
-    columns = np.zeros((n, COLUMNS), np.uint8)
-    shift = np.arange(n) * COLUMNS + REACH - left - (np.cumsum(lengths) - lengths)
-    columns.ravel()[np.repeat(shift, lengths) + np.arange(len(text))] = text
-    columns = np.ascontiguousarray(columns.T)
     anchor = pieces["start"].astype(np.int64) + left
     by_place = np.lexsort((anchor, pieces["doc"]))
     fresh = (np.diff(pieces["doc"][by_place]) != 0) | (np.diff(anchor[by_place]) != 0)
@@ -185,7 +191,8 @@ def _sent(common: np.ndarray, buckets: int):
             bucket.sort()
             data = np.frombuffer(raw, np.uint8)
             rows = []
-            for part in np.split(own, np.flatnonzero(np.diff(bucket)) + 1):
+            cuts = np.flatnonzero(np.diff(bucket) | (np.arange(1, len(own)) % PACKED == 0)) + 1
+            for part in np.split(own, cuts):
                 pieces = np.zeros(len(part), _PIECE)
                 for name, values in (("key", key), ("doc", doc), ("gram", gram), ("start", start - begin),
                                      ("left", anchor - start), ("windows", windows)):
@@ -193,7 +200,7 @@ def _sent(common: np.ndarray, buckets: int):
                 lengths = windows[part] + WINDOW - 1
                 at = np.repeat(start[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
                 rows.append((pieces.tobytes(), packer.compress(data[at].tobytes())))
-            yield pd.DataFrame(rows, columns=["pieces", "text"]).assign(bucket=np.unique(bucket), key=0, spans=b"")
+            yield pd.DataFrame(rows, columns=["pieces", "text"]).assign(bucket=bucket[np.r_[0, cuts]], key=0, spans=b"")
 
     return of
 
@@ -204,17 +211,17 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
     known, group = group.loc[settled, ["key", "spans"]], group[~settled]
     if not len(group):
         return known
-    unpacker = zstandard.ZstdDecompressor()
-    pieces = np.frombuffer(b"".join(group["pieces"]), _PIECE)
-    text = np.frombuffer(b"".join(map(unpacker.decompress, group["text"])), np.uint8)
+    packed = [np.frombuffer(p, _PIECE) for p in group["pieces"]]
     # An anchor that stands in a single piece repeats nothing.
-    _, same, count = np.unique(pieces["gram"], return_inverse=True, return_counts=True)
-    several = count[same] > 1
-    if not several.any():
+    anchors, count = np.unique(np.concatenate([p["gram"] for p in packed]), return_counts=True)
+    several = [np.isin(p["gram"], anchors[count > 1]) for p in packed]
+    pieces = np.concatenate([p[use] for p, use in zip(packed, several, strict=True)])
+    if not len(pieces):
         return known
-    text = text[np.repeat(several, pieces["windows"].astype(np.int64) + WINDOW - 1)]
-    pieces = pieces[several]
-    distance, piece = np.nonzero(_repeated_windows(pieces, text))
+    unpack = zstandard.ZstdDecompressor().decompress
+    columns = np.concatenate([_lined_up(p, np.frombuffer(unpack(text), np.uint8))[use].T
+                              for p, use, text in zip(packed, several, group["text"], strict=True)], axis=1)
+    distance, piece = np.nonzero(_repeated_windows(pieces, columns))
     start = pieces["start"][piece].astype(np.int64) + pieces["left"][piece] - distance
     key = pieces["key"][piece]
     order = np.lexsort((start, key))
