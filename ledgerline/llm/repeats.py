@@ -7,7 +7,8 @@ match are lined up on a common anchor:
 
 * The anchor of a window is the k-gram in it with the smallest hash.  It depends on the
   window's bytes alone, so equal windows have equal anchors at equal distances.
-* Neighbouring windows with one anchor form a piece.  Pieces are shuffled by anchor.
+* Neighbouring windows with one anchor form a piece.  Pieces whose anchor stands elsewhere
+  too are shuffled by anchor.
 * Each task takes its pieces column by column, from the last to the first.  A round sorts
   them by one more symbol and updates the common prefixes of neighbours in that order.
   Neighbours with a common prefix of a whole window are equal there.
@@ -32,8 +33,9 @@ GRAM = 24
 #: Anchors lie at most this far behind the start of their window.
 REACH = WINDOW - GRAM
 COLUMNS = REACH + WINDOW
-#: Bytes of text for each bucket of anchors, and bytes that a task looks at together.
-PER_BUCKET = 1_500_000
+#: Bytes of text for each block of documents, for each bucket of anchors and for each
+#: bucket of pieces, and bytes that are hashed together.
+PER_BLOCK, PER_ANCHORS, PER_PIECES = 4_000_000, 32_000_000, 4_000_000
 AT_ONCE = 1 << 18
 #: Pieces that are packed together.
 PACKED = 20_000
@@ -159,48 +161,77 @@ def _repeated_windows(pieces: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _sent(common: np.ndarray, buckets: int):
-    """Function that cuts batches of texts into packed pieces for each bucket of anchors."""
+def _bucket(gram: np.ndarray, buckets: int) -> np.ndarray:
+    return ((gram >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            texts = [text or b"" for text in batch["text"]]
-            raw = b"".join(texts)
-            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-            start, windows, anchor, gram, whole = _pieces(raw, ends, common)
-            if not len(start):
-                continue
-            row = np.searchsorted(ends, start, "right")
-            doc = batch["doc"].to_numpy(np.int64)[row]
-            key = batch["key"].to_numpy(np.int64)[row]
-            begin = (ends - np.diff(np.r_[0, ends]))[row]
-            # Of equal pieces in a batch the earliest is sent; the others are settled here.
-            order = np.lexsort((key, anchor - begin, doc, whole))
-            start, windows, anchor, gram, whole, doc, key, begin = (
-                x[order] for x in (start, windows, anchor, gram, whole, doc, key, begin))
-            group = np.r_[True, whole[1:] != whole[:-1]]
-            earliest = np.maximum.accumulate(np.where(group, np.arange(len(group)), 0))
-            later = (doc != doc[earliest]) | (anchor - begin != (anchor - begin)[earliest])
-            if later.any():
-                settled = _spans(key[later], (start - begin)[later], windows[later])
-                yield settled.assign(bucket=settled["key"] % buckets, pieces=b"", text=b"")
-            own = np.flatnonzero(~later & (group | (key != np.roll(key, 1))))
-            bucket = ((gram[own] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            own = own[np.argsort(bucket, kind="stable")]
-            bucket.sort()
-            data = np.frombuffer(raw, np.uint8)
-            rows = []
-            cuts = np.flatnonzero(np.diff(bucket) | (np.arange(1, len(own)) % PACKED == 0)) + 1
-            for part in np.split(own, cuts):
-                pieces = np.zeros(len(part), _PIECE)
-                for name, values in (("key", key), ("doc", doc), ("gram", gram), ("start", start - begin),
-                                     ("left", anchor - start), ("windows", windows)):
-                    pieces[name] = values[part].astype(_PIECE[name])
-                lengths = windows[part] + WINDOW - 1
-                at = np.repeat(start[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                rows.append((pieces.tobytes(), packer.compress(data[at].tobytes())))
-            yield pd.DataFrame(rows, columns=["pieces", "text"]).assign(bucket=bucket[np.r_[0, cuts]], key=0, spans=b"")
+
+def _joined(texts: pd.Series) -> tuple[bytes, np.ndarray]:
+    """Texts one after the other, and where each of them ends."""
+    return b"".join(texts), np.cumsum(texts.str.len().to_numpy(np.int64))
+
+
+def _anchors(common: np.ndarray, buckets: int):
+    """Function that lists the anchors of a block of texts for each bucket, as their lower 32 bits."""
+
+    def of(block: pd.DataFrame) -> pd.DataFrame:
+        gram = np.unique(_pieces(*_joined(block["text"]), common)[3])
+        bucket = _bucket(gram, buckets)
+        first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])[:len(gram)]
+        packed = [g.tobytes() for g in np.split(gram.astype("<u4"), first[1:])][:len(first)]
+        return pd.DataFrame({"bucket": bucket[first], "block": block["block"].iloc[0], "anchors": packed})
+
+    return of
+
+
+def _in_several_blocks(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The anchors of each block that another block has too."""
+    lists = [np.frombuffer(a, "<u4") for a in bucket["anchors"]]
+    anchors, count = np.unique(np.concatenate(lists), return_counts=True)
+    several = anchors[count > 1]
+    return pd.DataFrame({"block": bucket["block"], "anchors": [a[np.isin(a, several)].tobytes() for a in lists]})
+
+
+def _cut(common: np.ndarray, buckets: int):
+    """Function that cuts a block of texts into packed pieces for each bucket, given the anchors that others have."""
+
+    def of(block: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"bucket": np.zeros(0, np.int64), "pieces": [], "text": [], "key": np.zeros(0, np.int64), "spans": []})
+        raw, ends = _joined(block["text"])
+        start, windows, anchor, gram, whole = found = _pieces(raw, ends, common)
+        low = gram.astype("<u4")
+        own, count = np.unique(low, return_counts=True)
+        wanted = np.concatenate([own[count > 1], *(np.frombuffer(a, "<u4") for a in elsewhere["anchors"])])
+        use = np.isin(low, wanted)
+        if not use.any():
+            return empty
+        start, windows, anchor, gram, whole = (x[use] for x in found)
+        row = np.searchsorted(ends, start, "right")
+        doc, key = block["doc"].to_numpy(np.int64)[row], block["key"].to_numpy(np.int64)[row]
+        begin = (ends - np.diff(np.r_[0, ends]))[row]
+        # Of equal pieces in a block the earliest is sent; the others are settled here.
+        order = np.lexsort((key, anchor - begin, doc, whole))
+        start, windows, anchor, gram, whole, doc, key, begin = (
+            x[order] for x in (start, windows, anchor, gram, whole, doc, key, begin))
+        group = np.r_[True, whole[1:] != whole[:-1]]
+        earliest = np.maximum.accumulate(np.where(group, np.arange(len(group)), 0))
+        later = (doc != doc[earliest]) | (anchor - begin != (anchor - begin)[earliest])
+        settled = _spans(key[later], (start - begin)[later], windows[later])
+        own = np.flatnonzero(~later & (group | (key != np.roll(key, 1))))
+        bucket = _bucket(gram[own], buckets)
+        own = own[np.argsort(bucket, kind="stable")]
+        bucket.sort()
+        data, pack, rows = np.frombuffer(raw, np.uint8), zstandard.ZstdCompressor(level=3).compress, []
+        cuts = np.flatnonzero(np.diff(bucket) | (np.arange(1, len(own)) % PACKED == 0)) + 1
+        for part in np.split(own, cuts):
+            pieces = np.zeros(len(part), _PIECE)
+            for name, values in (("key", key), ("doc", doc), ("gram", gram), ("start", start - begin),
+                                 ("left", anchor - start), ("windows", windows)):
+                pieces[name] = values[part].astype(_PIECE[name])
+            lengths = windows[part] + WINDOW - 1
+            at = np.repeat(start[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            rows.append((pieces.tobytes(), pack(data[at].tobytes())))
+        sent = pd.DataFrame(rows, columns=["pieces", "text"]).assign(bucket=bucket[np.r_[0, cuts]], key=0, spans=b"")
+        return pd.concat([settled.assign(bucket=settled["key"] % buckets, pieces=b"", text=b""), sent])[list(empty.columns)]
 
     return of
 
@@ -244,29 +275,31 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), raw.alias("text"))
     rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    buckets = 1 + size // PER_BUCKET
-    sent = texts.mapInPandas(_sent(frequent_grams(texts, rows), buckets),
-                             "bucket long, pieces binary, text binary, key long, spans binary")
-    found = (sent.groupBy("bucket").applyInPandas(_compared, "key long, spans binary")
-             .groupBy("key").agg(F.array_join(F.collect_list(F.hex("spans")), "").alias("spans"))
-             .withColumn("spans", F.unhex("spans")))
-
-    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text, spans in zip(batch["doc"], batch["text"], batch["spans"], strict=True):
-                gone = np.zeros(len(text) + 1, np.int64)
-                start, windows = np.frombuffer(spans or b"", "<u4").reshape(-1, 2).T.astype(np.int64)
-                np.add.at(gone, start, 1)
-                np.subtract.at(gone, start + windows + WINDOW - 1, 1)
-                covered = np.cumsum(gone) > 0
-                left = np.frombuffer(text, np.uint8)[~covered[:-1]].tobytes()
-                n_spans = int((covered & ~np.r_[False, covered[:-1]]).sum())
-                rows.append((doc, len(text), len(text) - len(left), n_spans, left))
-            yield pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    left = (texts.join(found, "key", "left").select("doc", "text", "spans")
-            .mapInPandas(kept, "doc long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    common = frequent_grams(texts, rows)
+    block = F.pmod("key", F.lit(1 + size // PER_BLOCK)).alias("block")
+    blocks = texts.select(block, "key", "doc", "text").groupBy("block")  # shuffled once, read three times
+    elsewhere = (blocks.applyInPandas(_anchors(common, 1 + size // PER_ANCHORS), "bucket long, block long, anchors binary")
+                 .groupBy("bucket").applyInPandas(_in_several_blocks, "block long, anchors binary"))
+    pieces = blocks.cogroup(elsewhere.groupBy("block")).applyInPandas(
+        _cut(common, 1 + size // PER_PIECES), "bucket long, pieces binary, text binary, key long, spans binary")
+    found = pieces.groupBy("bucket").applyInPandas(_compared, "key long, spans binary").select(block, "key", "spans")
+
+    def kept(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        spans = found.groupby("key")["spans"].agg(b"".join).to_dict()
+        rows = []
+        for key, doc, text in zip(block["key"], block["doc"], block["text"], strict=True):
+            gone = np.zeros(len(text) + 1, np.int64)
+            start, windows = np.frombuffer(spans.get(key, b""), "<u4").reshape(-1, 2).T.astype(np.int64)
+            np.add.at(gone, start, 1)
+            np.subtract.at(gone, start + windows + WINDOW - 1, 1)
+            covered = np.cumsum(gone) > 0
+            left = np.frombuffer(text, np.uint8)[~covered[:-1]].tobytes()
+            n_spans = int((covered & ~np.r_[False, covered[:-1]]).sum())
+            rows.append((doc, len(text), len(text) - len(left), n_spans, left))
+        return pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    left = blocks.cogroup(found.groupBy("block")).applyInPandas(
+        kept, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return left.select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
