@@ -44,6 +44,7 @@ SAMPLE, FREQUENT = 1_000, 0.01
 _LAST = 2**63 - 1  # stands for a missing doc_id: such documents come last
 _POSITION = np.uint64((1 << 24) - 1)
 _COMMON = np.uint64(1 << 63)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)  # anchors have small hashes; their multiples fill all buckets alike
 _PIECE = np.dtype([("key", "<i8"), ("doc", "<i8"), ("gram", "<u4"), ("start", "<u4"), ("left", "u1"), ("windows", "u1")])
 
 
@@ -105,7 +106,7 @@ def _pieces(raw: bytes, ends: np.ndarray, common: np.ndarray) -> tuple[np.ndarra
         windows = np.diff(np.r_[first, len(start)])
         start, anchor = start[first], anchor[first]
         whole = sums.hashes(start, start + windows + WINDOW - 1) + (anchor - start).astype(np.uint64)
-        for column, values in zip(out, (start + at, windows, anchor + at, gram[anchor], whole), strict=True):
+        for column, values in zip(out, (start + at, windows, anchor + at, gram[anchor] * _SPREAD, whole), strict=True):
             column.append(values)
     return tuple(np.concatenate(column) for column in out)
 
@@ -183,12 +184,16 @@ def _anchors(common: np.ndarray, buckets: int):
     return of
 
 
+def _several(lists: list[np.ndarray]) -> list[np.ndarray]:
+    """For each value of each list, whether it occurs more than once in all lists."""
+    _, same, count = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    return np.split(count[same] > 1, np.cumsum([len(x) for x in lists])[:-1])
+
+
 def _in_several_blocks(bucket: pd.DataFrame) -> pd.DataFrame:
     """The anchors of each block that another block has too."""
     lists = [np.frombuffer(a, "<u4") for a in bucket["anchors"]]
-    anchors, count = np.unique(np.concatenate(lists), return_counts=True)
-    several = anchors[count > 1]
-    return pd.DataFrame({"block": bucket["block"], "anchors": [a[np.isin(a, several)].tobytes() for a in lists]})
+    return pd.DataFrame({"block": bucket["block"], "anchors": [a[use].tobytes() for a, use in zip(lists, _several(lists), strict=True)]})
 
 
 def _cut(common: np.ndarray, buckets: int):
@@ -244,8 +249,7 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
         return known
     packed = [np.frombuffer(p, _PIECE) for p in group["pieces"]]
     # An anchor that stands in a single piece repeats nothing.
-    anchors, count = np.unique(np.concatenate([p["gram"] for p in packed]), return_counts=True)
-    several = [np.isin(p["gram"], anchors[count > 1]) for p in packed]
+    several = _several([p["gram"] for p in packed])
     pieces = np.concatenate([p[use] for p, use in zip(packed, several, strict=True)])
     if not len(pieces):
         return known
