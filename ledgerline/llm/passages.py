@@ -9,102 +9,117 @@ and these are compared in turn.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.blocks import among, bucket_of, held_elsewhere, listed, starts_of
 from ledgerline.llm.rolling import Substrings, word_bounds
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
-#: Bytes of text for each bucket of hashes.
-PER_BUCKET = 12_000_000
+#: Bytes of text for each block of documents and for each bucket of hashes.
+PER_BLOCK, PER_BUCKET = 4_000_000, 16_000_000
 _LAST = 2**63 - 1  # stands for a missing doc_id: such documents come last
 
 
-def _runs(text: str | None, words: int) -> np.ndarray:
-    """Hashes of every run of so many words."""
-    found = (text or "").encode().split()
-    if len(found) < words:
-        return np.zeros(0, np.uint64)
-    starts, ends = word_bounds(found)
-    return Substrings(b" ".join(found)).hashes(starts[:len(found) - words + 1], ends[words - 1:])
-
-
-def _places(raw: bytes | None) -> np.ndarray:
-    return np.frombuffer(raw or b"", "<u4").astype(np.int64)
-
-
-def _by_document(keys: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-    """One row for each document, with its places packed."""
-    order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order].astype("<u4")
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])[:len(keys)]
-    return pd.DataFrame({"key": keys[first], "places": [p.tobytes() for p in np.split(places, first[1:])] if len(keys) else []})
-
-
-def _shared(texts: DataFrame, hashes: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], buckets: int, later_only: bool) -> DataFrame:
-    """Places whose hash another document has too (``later_only``: one with a smaller id).
-
-    ``hashes`` gives places and hashes of a row.  Within a batch each hash is sent once,
-    for its first document; the batch's other documents are settled on the spot.  So a
-    passage that stands in a third of all documents does not fill one task.  Returns one
-    place of each such hash and document.
-    """
-    def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [hashes(row) for row in batch.itertuples(index=False)]
-            counts = [len(p) for p, _ in found]
-            if not sum(counts):
-                continue
-            place, value = (np.concatenate([f[i] for f in found]) for i in range(2))
-            doc, key = np.repeat(batch["doc"].to_numpy("int64"), counts), np.repeat(batch["key"].to_numpy("int64"), counts)
-            order = np.lexsort((key, doc, value))
-            place, value, doc, key = place[order], value[order], doc[order], key[order]
-            once = np.r_[True, (value[1:] != value[:-1]) | (key[1:] != key[:-1])]
-            place, value, doc, key = place[once], value[once], doc[once], key[once]
-            first = np.r_[True, value[1:] != value[:-1]]
-            start = np.maximum.accumulate(np.where(first, np.arange(len(value)), 0))
-            # Without an order, the first document shares the hash as well.
-            settled = doc > doc[start] if later_only else ~first | np.r_[~first[1:], False]
-            known = _by_document(key[settled], place[settled])
-            yield known.assign(bucket=known["key"] % buckets, hashes=b"", ids=b"", keys=b"")
-            place, value, doc, key = place[first], value[first], doc[first], key[first]
-            cuts = np.searchsorted(value, [(b << 64) // buckets for b in range(1, buckets)])
-            parts = [np.split(x, cuts) for x in (value, doc, key, place.astype("<u4"))]
-            rows = [(b, v.tobytes(), d.tobytes(), k.tobytes(), p.tobytes()) for b, (v, d, k, p) in enumerate(zip(*parts, strict=True)) if len(v)]
-            packed = pd.DataFrame(rows, columns=["bucket", "hashes", "ids", "keys", "places"])
-            yield packed.assign(key=0)
-
-    def compared(group: pd.DataFrame) -> pd.DataFrame:
-        is_settled = group["hashes"].str.len() == 0
-        known, group = group.loc[is_settled, ["key", "places"]], group[~is_settled]
-        value, doc, key, place = (np.frombuffer(b"".join(group[c]), t) for c, t in
-                                  (("hashes", np.uint64), ("ids", np.int64), ("keys", np.int64), ("places", "<u4")))
-        order = np.lexsort((key, doc, value))
-        value, doc, key, place = value[order], doc[order], key[order], place[order]
-        first = np.r_[True, value[1:] != value[:-1]]
-        start = np.maximum.accumulate(np.where(first, np.arange(len(value)), 0))
-        if later_only:
-            hit = doc > doc[start]
-        else:
-            several = np.flatnonzero(key != key[start])
-            hit = np.zeros(len(value), bool)
-            hit[several] = hit[start[several]] = True
-        return pd.concat([known, _by_document(key[hit], place[hit])])
-
-    rows = texts.mapInPandas(sent, "bucket long, hashes binary, ids binary, keys binary, key long, places binary")
-    return rows.groupBy("bucket").applyInPandas(compared, "key long, places binary")
-
-
-def _collected(found: DataFrame) -> DataFrame:
-    """All places of each document in one value."""
-    return found.groupBy("key").agg(F.array_join(F.collect_list(F.hex("places")), "").alias("places")).withColumn("places", F.unhex("places"))
+def _runs(words: list[bytes], *sizes: int) -> list[np.ndarray]:
+    """For each size the hashes of all runs of so many words."""
+    if len(words) < min(sizes):
+        return [np.zeros(0, np.uint64) for _ in sizes]
+    starts, ends = word_bounds(words)
+    text = Substrings(b" ".join(words))
+    return [text.hashes(starts[:max(0, len(words) - n + 1)], ends[n - 1:]) for n in sizes]
+
+
+def _covered(anchors: np.ndarray) -> np.ndarray:
+    """Positions of a document's anchors."""
+    return np.flatnonzero(np.isin(np.arange(len(anchors)) % PERIOD, COVER))
+
+
+def _anchors(buckets: int):
+    """Function that lists the anchors of a block of texts."""
+
+    def of(block: pd.DataFrame) -> pd.DataFrame:
+        runs = [_runs((text or b"").split(), ANCHOR)[0] for text in block["text"]]
+        return listed(block["block"].iloc[0], np.concatenate([r[_covered(r)] for r in runs]), buckets)
+
+    return of
+
+
+def _windows(block: pd.DataFrame, elsewhere: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows around shared anchors: rows of the block, places and hashes."""
+    runs = [_runs((text or b"").split(), ANCHOR, WINDOW) for text in block["text"]]
+    places = [_covered(anchors) for anchors, _ in runs]
+    shared = among(np.concatenate([r[0][at] for r, at in zip(runs, places, strict=True)]), elsewhere)
+    shared = np.split(shared, np.cumsum([len(at) for at in places])[:-1])
+    found = []
+    for (anchors, windows), at, use in zip(runs, places, shared, strict=True):
+        held = np.zeros(len(anchors) + 1, np.int64)
+        held[at[use] + 1] = 1
+        seen = np.cumsum(held)
+        found.append(np.flatnonzero(seen[PERIOD:] > seen[:-PERIOD]) if len(windows) else np.zeros(0, np.int64))
+    row = np.repeat(np.arange(len(block)), [len(f) for f in found])
+    return row, np.concatenate(found), np.concatenate([windows[f] for (_, windows), f in zip(runs, found, strict=True)])
+
+
+def _first_documents(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes and the smallest document of each."""
+    order = np.lexsort((doc, hashes))
+    first = order[starts_of(hashes[order])]
+    return hashes[first], doc[first]
+
+
+def _sent(buckets: int):
+    """Function that sends the windows of a block, each with its first document there."""
+
+    def of(block: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
+        row, _, hashes = _windows(block, elsewhere)
+        hashes, doc = _first_documents(block["doc"].to_numpy(np.int64)[row], hashes)
+        bucket = bucket_of(hashes, buckets)
+        first = starts_of(bucket)
+        parts = [[x.tobytes() for x in np.split(column, first[1:])][:len(first)] for column in (hashes, doc)]
+        return pd.DataFrame({"bucket": bucket[first], "block": np.repeat(block["block"].to_numpy(np.int64)[:1], len(first)),
+                             "hashes": parts[0], "docs": parts[1]})
+
+    return of
+
+
+def _in_earlier_documents(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The windows of each block that an earlier document of another block has."""
+    hashes = [np.frombuffer(h, np.uint64) for h in bucket["hashes"]]
+    docs = np.frombuffer(b"".join(bucket["docs"]), np.int64)
+    _, same = np.unique(np.concatenate(hashes), return_inverse=True)
+    least = np.full(same.max() + 1, _LAST)
+    np.minimum.at(least, same, docs)
+    later = np.split(docs > least[same], np.cumsum([len(h) for h in hashes])[:-1])
+    return pd.DataFrame({"block": bucket["block"], "hashes": [h[use].tobytes() for h, use in zip(hashes, later, strict=True)]})
+
+
+def _kept(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """What is left of a block's texts.  ``found`` has its shared anchors and its windows that stand earlier elsewhere."""
+    anchors = found[~found["earlier"]]
+    row, place, hashes = _windows(block, anchors)
+    doc = block["doc"].to_numpy(np.int64)
+    own, least = _first_documents(doc[row], hashes)
+    earlier = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(h, np.uint64) for h in found.loc[found["earlier"], "hashes"])])
+    gone = np.isin(hashes, earlier)
+    if len(own):
+        gone |= doc[row] > least[np.searchsorted(own, hashes)]
+    starts = np.split(place[gone], np.searchsorted(row[gone], np.arange(1, len(block))))
+    rows = []
+    for i, text, start in zip(doc, block["text"], starts, strict=True):
+        words = (text or b"").split()
+        left = words
+        if len(start):
+            change = np.zeros(len(words) + 1, np.int64)
+            change[start] += 1
+            np.subtract.at(change, start + WINDOW, 1)
+            left = [w for w, covered in zip(words, np.cumsum(change) > 0, strict=False) if not covered]
+        rows.append((i, len(words), len(words) - len(left), b" ".join(left).decode()))
+    return pd.DataFrame(rows, columns=["doc", "n_words", "n_removed", "kept"])
 
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
@@ -115,43 +130,20 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     n_words, n_removed, kept`` (the remaining words, joined by single spaces).  NULL texts
     have no words.  Documents without an id come last; rows that repeat an id do not
     remove each other's words.  Runs are judged on the input, not on what is left.
+
+    Blocks of documents send each hash once, with its first document, so a passage that
+    stands in a third of all documents does not fill one task.
     """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // PER_BLOCK)).alias("block")
     buckets = 1 + size // PER_BUCKET
-
-    def anchors(row) -> tuple[np.ndarray, np.ndarray]:
-        found = _runs(row.text, ANCHOR)
-        place = np.flatnonzero(np.isin(np.arange(len(found)) % PERIOD, COVER))
-        return place, found[place]
-
-    def extended(row) -> tuple[np.ndarray, np.ndarray]:
-        """Windows around the anchors that a second document has."""
-        anchor, window = _runs(row.text, ANCHOR), _runs(row.text, WINDOW)
-        held = np.isin(anchor, anchor[_places(row.places)])
-        seen = np.r_[0, np.cumsum(held)]
-        place = np.flatnonzero(seen[PERIOD:] > seen[:-PERIOD]) if len(window) else np.zeros(0, np.int64)
-        return place, window[place]
-
-    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row in batch.itertuples(index=False):
-                words = (row.text or "").encode().split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                if row.places:
-                    window = _runs(row.text, WINDOW)
-                    starts = np.flatnonzero(np.isin(window, window[_places(row.places)]))
-                    gone[starts] += 1
-                    np.subtract.at(gone, starts + WINDOW, 1)
-                covered = np.cumsum(gone)[:-1] > 0
-                left = [w for w, c in zip(words, covered, strict=True) if not c] if covered.any() else words
-                rows.append((row.doc, len(words), len(words) - len(left), b" ".join(left).decode()))
-            yield pd.DataFrame(rows, columns=["doc", "n_words", "n_removed", "kept"])
-
-    shared = _collected(_shared(texts, anchors, buckets, later_only=False))
-    copied = _collected(_shared(texts.join(shared, "key"), extended, buckets, later_only=True))
-    left = texts.join(copied, "key", "left").mapInPandas(kept, "doc long, n_words long, n_removed long, kept string")
+    blocks = docs.select(block, F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.col("text").cast("binary").alias("text")).groupBy("block")
+    elsewhere = held_elsewhere(blocks.applyInPandas(_anchors(buckets), "bucket long, block long, hashes binary"))
+    earlier = (blocks.cogroup(elsewhere.groupBy("block"))
+               .applyInPandas(_sent(buckets), "bucket long, block long, hashes binary, docs binary")
+               .groupBy("bucket").applyInPandas(_in_earlier_documents, "block long, hashes binary"))
+    found = elsewhere.withColumn("earlier", F.lit(False)).unionByName(earlier.withColumn("earlier", F.lit(True)))
+    left = blocks.cogroup(found.groupBy("block")).applyInPandas(_kept, "doc long, n_words long, n_removed long, kept string")
     return left.select(F.nullif("doc", F.lit(_LAST)).alias("doc_id"), "n_words", "n_removed", "kept")
 
 

@@ -26,6 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.blocks import among, bucket_of, held_elsewhere, listed, several
 from ledgerline.llm.rolling import Substrings
 
 WINDOW = 100
@@ -162,38 +163,14 @@ def _repeated_windows(pieces: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _bucket(gram: np.ndarray, buckets: int) -> np.ndarray:
-    return ((gram >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
 def _joined(texts: pd.Series) -> tuple[bytes, np.ndarray]:
     """Texts one after the other, and where each of them ends."""
     return b"".join(texts), np.cumsum(texts.str.len().to_numpy(np.int64))
 
 
 def _anchors(common: np.ndarray, buckets: int):
-    """Function that lists the anchors of a block of texts for each bucket, as their lower 32 bits."""
-
-    def of(block: pd.DataFrame) -> pd.DataFrame:
-        gram = np.unique(_pieces(*_joined(block["text"]), common)[3])
-        bucket = _bucket(gram, buckets)
-        first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])[:len(gram)]
-        packed = [g.tobytes() for g in np.split(gram.astype("<u4"), first[1:])][:len(first)]
-        return pd.DataFrame({"bucket": bucket[first], "block": block["block"].iloc[0], "anchors": packed})
-
-    return of
-
-
-def _several(lists: list[np.ndarray]) -> list[np.ndarray]:
-    """For each value of each list, whether it occurs more than once in all lists."""
-    _, same, count = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    return np.split(count[same] > 1, np.cumsum([len(x) for x in lists])[:-1])
-
-
-def _in_several_blocks(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The anchors of each block that another block has too."""
-    lists = [np.frombuffer(a, "<u4") for a in bucket["anchors"]]
-    return pd.DataFrame({"block": bucket["block"], "anchors": [a[use].tobytes() for a, use in zip(lists, _several(lists), strict=True)]})
+    """Function that lists the anchors of a block of texts."""
+    return lambda block: listed(block["block"].iloc[0], _pieces(*_joined(block["text"]), common)[3], buckets)
 
 
 def _cut(common: np.ndarray, buckets: int):
@@ -203,10 +180,7 @@ def _cut(common: np.ndarray, buckets: int):
         empty = pd.DataFrame({"bucket": np.zeros(0, np.int64), "pieces": [], "text": [], "key": np.zeros(0, np.int64), "spans": []})
         raw, ends = _joined(block["text"])
         start, windows, anchor, gram, whole = found = _pieces(raw, ends, common)
-        low = gram.astype("<u4")
-        own, count = np.unique(low, return_counts=True)
-        wanted = np.concatenate([own[count > 1], *(np.frombuffer(a, "<u4") for a in elsewhere["anchors"])])
-        use = np.isin(low, wanted)
+        use = among(gram, elsewhere)
         if not use.any():
             return empty
         start, windows, anchor, gram, whole = (x[use] for x in found)
@@ -222,7 +196,7 @@ def _cut(common: np.ndarray, buckets: int):
         later = (doc != doc[earliest]) | (anchor - begin != (anchor - begin)[earliest])
         settled = _spans(key[later], (start - begin)[later], windows[later])
         own = np.flatnonzero(~later & (group | (key != np.roll(key, 1))))
-        bucket = _bucket(gram[own], buckets)
+        bucket = bucket_of(gram[own], buckets)
         own = own[np.argsort(bucket, kind="stable")]
         bucket.sort()
         data, pack, rows = np.frombuffer(raw, np.uint8), zstandard.ZstdCompressor(level=3).compress, []
@@ -249,13 +223,13 @@ def _compared(group: pd.DataFrame) -> pd.DataFrame:
         return known
     packed = [np.frombuffer(p, _PIECE) for p in group["pieces"]]
     # An anchor that stands in a single piece repeats nothing.
-    several = _several([p["gram"] for p in packed])
-    pieces = np.concatenate([p[use] for p, use in zip(packed, several, strict=True)])
+    shared = several([p["gram"] for p in packed])
+    pieces = np.concatenate([p[use] for p, use in zip(packed, shared, strict=True)])
     if not len(pieces):
         return known
     unpack = zstandard.ZstdDecompressor().decompress
     columns = np.concatenate([_lined_up(p, np.frombuffer(unpack(text), np.uint8))[use].T
-                              for p, use, text in zip(packed, several, group["text"], strict=True)], axis=1)
+                              for p, use, text in zip(packed, shared, group["text"], strict=True)], axis=1)
     distance, piece = np.nonzero(_repeated_windows(pieces, columns))
     start = pieces["start"][piece].astype(np.int64) + pieces["left"][piece] - distance
     key = pieces["key"][piece]
@@ -282,8 +256,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     common = frequent_grams(texts, rows)
     block = F.pmod("key", F.lit(1 + size // PER_BLOCK)).alias("block")
     blocks = texts.select(block, "key", "doc", "text").groupBy("block")  # shuffled once, read three times
-    elsewhere = (blocks.applyInPandas(_anchors(common, 1 + size // PER_ANCHORS), "bucket long, block long, anchors binary")
-                 .groupBy("bucket").applyInPandas(_in_several_blocks, "block long, anchors binary"))
+    elsewhere = held_elsewhere(blocks.applyInPandas(_anchors(common, 1 + size // PER_ANCHORS), "bucket long, block long, hashes binary"))
     pieces = blocks.cogroup(elsewhere.groupBy("block")).applyInPandas(
         _cut(common, 1 + size // PER_PIECES), "bucket long, pieces binary, text binary, key long, spans binary")
     found = pieces.groupBy("bucket").applyInPandas(_compared, "key long, spans binary").select(block, "key", "spans")

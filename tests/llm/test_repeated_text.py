@@ -17,8 +17,10 @@ def spread(rows):
     return [(LAST if i is None else i, i, t or "") for i, t in rows]
 
 
-def test_passages_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(passages, "PER_BUCKET", 3_000)
+@pytest.mark.parametrize("size", [2_000, 10_000_000])
+def test_passages_equal_brute_force(spark, monkeypatch, size):
+    for name in ("PER_BLOCK", "PER_BUCKET"):
+        monkeypatch.setattr(passages, name, size)
     rows = spread(odd_texts())
     words = [re.findall(r"[^\x20\x09-\x0D]+", t) for *_, t in rows]
     first: dict[tuple, int] = {}
