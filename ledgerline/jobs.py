@@ -356,9 +356,8 @@ def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    # Every Parquet file of the feed that has arrived in the folder.
-    return (spark.readStream.schema(BRONZE[name]).option("maxFilesPerTrigger", 1)
-            .parquet(feed_path(source_dir, name).replace(".parquet", "*.parquet")))
+    # A stream takes folders or patterns only; this pattern matches the feed's own path alone.
+    return spark.readStream.schema(BRONZE[name]).parquet(feed_path(source_dir, name).removesuffix("t") + "[t]")
 
 
 def stream_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, lengths: Mapping[str,
         limit = lengths.get(field.name)
         if limit is not None:
             too_long = F.char_length(value) > F.lit(limit)
-            message = F.concat(F.lit(f"value too long for column {field.name} (max {limit} characters): "),
-                               F.substring(value, 1, 80))
+            message = F.concat(F.lit(f"value too long for column {field.name} (max {limit} characters): it has "),
+                               F.char_length(value).cast("string"))
             value = F.when(too_long, F.raise_error(message).cast(field.dataType)).otherwise(value)
         out.append(value.alias(field.name))
     return df.select(*out)

@@ -42,7 +42,7 @@ def raw_rules(as_of: dt.date | dt.datetime) -> dict[str, tuple[str, dict[str, Co
             "bad_order_date": parse_yyyymmdd("sls_order_dt").isNull(),
             "bad_ship_date": parse_yyyymmdd("sls_ship_dt").isNull(),
             "bad_due_date": parse_yyyymmdd("sls_due_dt").isNull(),
-            "bad_amount": a.isNull() | (a <= 0) | (a != q * F.abs(p)),
+            "bad_amount": a.isNull() | (a <= 0) | (a != q.cast("bigint") * F.abs(p.cast("bigint"))),
             "bad_price": p.isNull() | (p <= 0),
         },
         "erp_cust_az12": {
@@ -63,7 +63,7 @@ def silver_rules(as_of: dt.date | dt.datetime) -> dict[str, dict[str, Column]]:
             "bad_order_date": F.col("sls_order_dt").isNull(),
             "bad_ship_date": F.col("sls_ship_dt").isNull(),
             "bad_due_date": F.col("sls_due_dt").isNull(),
-            "bad_amount": a.isNull() | (a <= 0) | (a != q * F.abs(p)),
+            "bad_amount": a.isNull() | (a <= 0) | (a != q.cast("bigint") * F.abs(p.cast("bigint"))),
             "bad_price": p.isNull() | (p <= 0),
         },
         "erp_cust_az12": {"future_birth_date": F.col("bdate") > date_literal(as_of)},
@@ -79,7 +79,7 @@ def validate_rules(raw: dict[str, DataFrame], silver_sales: DataFrame,
     (all present): amount and price are repaired independently, so they can.
     """
     parts = [count_rule_failures(raw[table], rules, table) for table, rules in raw_rules(as_of).items()]
-    disagree = {"repair_disagrees": F.col("sls_sales") != F.col("sls_quantity") * F.col("sls_price")}
+    disagree = {"repair_disagrees": F.col("sls_sales") != F.col("sls_quantity").cast("bigint") * F.col("sls_price")}
     parts.append(count_rule_failures(silver_sales, disagree, "crm_sales_details"))
     out = parts[0]
     for part in parts[1:]:

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,17 +82,16 @@ class _AuditLog:
             futures = {name: pool.submit(self.run, name, load) for name, load in loads.items()}
         failures = [f.exception() for f in futures.values() if f.exception() is not None]
         if failures:
-            self.flush()
             raise failures[0]
         return {name: f.result() for name, f in futures.items()}
 
     def run(self, table: str, load: Callable[[], TableVersion]) -> TableVersion:
-        """Run one table load and record it; a failure is recorded, flushed and re-raised."""
+        """Run one table load and record it; a failure is recorded and re-raised."""
         started = _now()
         try:
             version = load()
         except Exception as exc:
-            self._record(table, None, "failed", str(exc)[:4000], started)
+            self._record(table, None, "failed", str(exc), started)
             raise
         self._record(table, version.row_count, "success", None, started)
         return version
@@ -102,6 +102,19 @@ class _AuditLog:
             self.rows.append((self.run_id, self.layer, table, rows, status, error, started, ended,
                               max(0, int((ended - started).total_seconds()))))
 
+    @contextmanager
+    def until_published(self) -> Iterator[None]:
+        """Write the rows at the end; if all tables loaded but a check or publishing failed, all have failed."""
+        try:
+            yield
+        except Exception as exc:
+            with self._lock:
+                if all(r[4] == "success" for r in self.rows):
+                    self.rows = [(*r[:3], None, "failed", str(exc), *r[6:]) for r in self.rows]
+            raise
+        finally:
+            self.flush()
+
     def flush(self) -> None:
         with self._lock:
             rows, self.rows = self.rows, []
@@ -142,10 +155,10 @@ def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | Non
     for name in FEED_NAMES:
         typed = feeds[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])
         loads[name] = lambda df=typed, n=name: store.stage(df, "bronze", n, run_id)
-    staged = audit.run_all(loads)
-    versions = [staged[name] for name in FEED_NAMES]
-    store.publish("bronze", versions)
-    audit.flush()
+    with audit.until_published():
+        staged = audit.run_all(loads)
+        versions = [staged[name] for name in FEED_NAMES]
+        store.publish("bronze", versions)
     return _counts(versions, store.spark)
 
 
@@ -156,11 +169,11 @@ def load_silver(store: Warehouse, as_of: dt.datetime, run_id: str | None = None)
     bronze = {name: store.read("bronze", name) for name in FEED_NAMES}
     silver = build_silver(bronze, as_of)
     audit = _AuditLog(store, run_id, "silver")
-    staged = audit.run_all({name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
-                            for name in FEED_NAMES})
-    versions = [staged[name] for name in FEED_NAMES]
-    store.publish("silver", versions)
-    audit.flush()
+    with audit.until_published():
+        staged = audit.run_all({name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
+                                for name in FEED_NAMES})
+        versions = [staged[name] for name in FEED_NAMES]
+        store.publish("silver", versions)
     return _counts(versions, store.spark)
 
 
@@ -216,17 +229,16 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
             have = spark.read.parquet(existing.path).agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
             if years is None or (have["lo"] is not None and have["lo"] <= years[0] and have["hi"] >= years[1]):
                 return store.adopt(existing, run_id)
-        lo, hi = years if years is not None else (dt.date.today().year, dt.date.today().year)
-        return store.stage(calendar_for_years(spark, lo, hi), "gold", "dim_date", run_id)
+        # Without a dated line there is no year to cover, and the calendar is empty.
+        calendar = calendar_for_years(spark, *years) if years else calendar_for_years(spark, 2000, 2000).limit(0)
+        return store.stage(calendar, "gold", "dim_date", run_id)
 
-    try:
+    with audit.until_published():
         staged = _stage_gold(store, audit, silver, as_of, run_id, calendar_version)
         tables = {name: (read_fact_layout(spark, v.path) if name == "fact_sales" else spark.read.parquet(v.path))
                   for name, v in staged.items()}
         _check_keys(tables)
         store.publish("gold", [staged[t] for t in GOLD_TABLES])
-    finally:
-        audit.flush()
     return _counts([staged[t] for t in GOLD_TABLES], spark)
 
 
@@ -270,23 +282,39 @@ def _published_by(store: Warehouse, layer: str, run_id: str, tables) -> bool:
     return all(t in current and current[t].run_id == run_id for t in tables)
 
 
+def _finish_layer(store: Warehouse, layer: str, run_id: str, tables) -> None:
+    """Register and audit a layer that a stopped run had published before it got to do so."""
+    store.register(layer)
+    fs, path = store._fs(audit_path(store))
+    seen = set()
+    if fs.exists(path):
+        seen = {r[0] for r in read_audit(store, run_id).filter(F.col("layer") == layer).select("table_name").collect()}
+    audit = _AuditLog(store, run_id, layer)
+    for table in tables:
+        if table not in seen:
+            audit.run(table, lambda t=table: store.current(layer)[t])
+    audit.flush()
+
+
 def warehouse_refresh(store: Warehouse, feeds: dict[str, DataFrame], as_of: dt.datetime,
                       run_id: str | None = None) -> DataFrame:
     """Create the databases and run the bronze, silver and gold loads in order.
 
     A layer starts only after the previous one published.  Pass the
     ``run_id`` of a stopped run to resume it: layers that run already
-    published are skipped, the rest are rebuilt.  Returns ``layer,
+    published are completed in catalog and audit log, the rest are rebuilt.  Returns ``layer,
     table_name, row_count`` for the 16 published tables.
     """
     run_id = run_id or new_run_id()
     store.create_databases()
-    if not _published_by(store, "bronze", run_id, FEED_NAMES):
-        load_bronze(store, feeds, run_id)
-    if not _published_by(store, "silver", run_id, FEED_NAMES):
-        load_silver(store, as_of, run_id)
-    if not _published_by(store, "gold", run_id, GOLD_TABLES):
-        load_gold(store, as_of, run_id)
+    loads = (("bronze", FEED_NAMES, lambda: load_bronze(store, feeds, run_id)),
+             ("silver", FEED_NAMES, lambda: load_silver(store, as_of, run_id)),
+             ("gold", GOLD_TABLES, lambda: load_gold(store, as_of, run_id)))
+    for layer, tables, load in loads:
+        if _published_by(store, layer, run_id, tables):
+            _finish_layer(store, layer, run_id, tables)
+        else:
+            load()
     rows = []
     for layer, tables in (("bronze", FEED_NAMES), ("silver", FEED_NAMES), ("gold", GOLD_TABLES)):
         current = store.current(layer)

@@ -35,7 +35,7 @@ class TooManyRejects(ValueError):
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines: header (line 1) and blank lines removed, one trailing CR dropped."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return (lines.filter(F.col("line_no") != 1)
             .select("file_name", "line_no", text.alias("line"))
             .filter(F.trim(F.col("line")) != F.lit("")))
@@ -100,7 +100,7 @@ def parse_sales_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def check_reject_limit(rejects: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS) -> None:
     """Fail when any file has more than ``max_errors`` rejected lines."""
     over = (rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejects"))
-            .filter(F.col("rejects") > max_errors).orderBy("file_name").limit(5).collect())
+            .filter(F.col("rejects") > max_errors).orderBy("file_name").collect())
     if over:
         listed = ", ".join(f"{r['file_name']} ({r['rejects']})" for r in over)
         raise TooManyRejects(f"more than {max_errors} rejected lines in: {listed}")

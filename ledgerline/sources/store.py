@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
+#: Table property that marks the catalog tables a warehouse has registered, with its root folder.
+OWNED = "ledgerline.warehouse"
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -169,20 +172,30 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
     def register(self, layer: str) -> None:
-        """Point the catalog tables of ``layer`` at their published versions."""
+        """Point the catalog tables of ``layer`` at their published versions.
+
+        Only tables that a warehouse of this library registered are replaced.  They are
+        external, so dropping one deletes no data.  A table of the same name from
+        elsewhere stays as it is, with a warning.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, v in self.current(layer).items():
             table = f"`{layer}`.`{name}`"
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            if self.spark.catalog.tableExists(f"{layer}.{name}"):
+                if OWNED not in {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
+                    warnings.warn(f"{layer}.{name} exists and is not part of a warehouse; it is left as it is", stacklevel=2)
+                    continue
+                self.spark.sql(f"DROP TABLE {table}")
+            owned = f"TBLPROPERTIES ('{OWNED}' = '{self.root}')"
             known = self._layouts.get(v.path)
             if known is None:
-                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{v.path}'")
+                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{v.path}' {owned}")
                 partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(f"{layer}.{name}"))
             else:
                 schema, partition_by = known
                 columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
                 parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{parts} LOCATION '{v.path}'")
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{parts} LOCATION '{v.path}' {owned}")
                 partitioned = bool(partition_by)
             if partitioned:
                 # Partition folders of an existing layout must be registered explicitly.

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators import latest_per_key
 from ledgerline.plans.silver import CUSTOMER_RECENCY, CUSTOMER_TIEBREAK, cleanse_customer_columns
 from ledgerline.schemas import BRONZE
-from ledgerline.sources.store import TableVersion, Warehouse
+from ledgerline.sources.store import TableVersion, Warehouse, new_run_id
 
 LAYER = "customer_upserts"
 DEFAULT_BUCKETS = 64
@@ -39,10 +39,9 @@ def _bucket_name(b: int) -> str:
 
 def _upsert(store: Warehouse, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch{batch_id:012d}"
+        # A micro-batch repeated after a restart merges to the same rows, so none is ever skipped.
+        run_id = new_run_id()
         current = store.current(LAYER)
-        if any(v.run_id >= run_id for v in current.values()):
-            return  # already published before a restart
         newest = latest_per_key(batch.select(*_RAW_COLUMNS), ["cst_id"], CUSTOMER_RECENCY, CUSTOMER_TIEBREAK)
         # Read twice below (bucket discovery, merge); kept for this batch only.
         newest = newest.withColumn("bucket", _bucket(buckets)).persist()

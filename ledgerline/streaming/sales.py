@@ -6,8 +6,8 @@
 * ``daily_revenue_query`` keeps per-day totals in the state store (one row
   per order day; no watermark, so rows arriving months late still update
   their day) and merges each micro-batch's updated days into a published,
-  versioned table.  A replayed micro-batch is recognised by its id and
-  skipped, so restarts never count a row twice.
+  versioned table.  A micro-batch that is repeated after a restart is
+  recognised by its checkpoint and number, so restarts never count a row twice.
 """
 
 from __future__ import annotations
@@ -47,10 +47,12 @@ def daily_totals(stream: DataFrame) -> DataFrame:
 
 def _merge_days(store: Warehouse):
     def merge(updated: DataFrame, batch_id: int) -> None:
-        run_id = f"batch{batch_id:012d}"
+        # Batches count from 0 for each checkpoint; the query id names the checkpoint.
+        stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        run_id = f"{stream}-batch{batch_id:012d}"
         current = store.current(DAILY_LAYER).get(DAILY_TABLE)
-        if current is not None and current.run_id >= run_id:
-            return  # this micro-batch was already published before a restart
+        if current is not None and current.run_id.startswith(f"{stream}-") and current.run_id >= run_id:
+            return  # already published before a restart
         # The updated days are read twice (to drop their old totals, then as
         # new rows); they are kept for this batch only.
         updated = updated.persist()

@@ -114,3 +114,52 @@ def test_bronze_from_csv_files_equals_bronze_from_parquet(spark, sf_small, tmp_p
         assert counts[name] == feeds[name].count()
         assert Counter(tuple(r) for r in store.read("bronze", name).collect()) == \
             Counter(tuple(r) for r in feeds[name].collect())
+
+
+def test_failed_key_check_is_recorded_whole(spark, sf_small, tmp_path, monkeypatch):
+    store = Warehouse(spark, str(tmp_path / "wh"))
+    feeds = read_feeds(spark, sf_small)
+    warehouse.load_bronze(store, feeds, "r")
+    warehouse.load_silver(store, AS_OF, "r")
+    message = "made-up key failure " * 500
+
+    def failing(tables):
+        raise warehouse.KeyCheckFailed(message)
+
+    monkeypatch.setattr(warehouse, "_check_keys", failing)
+    with pytest.raises(warehouse.KeyCheckFailed):
+        warehouse.load_gold(store, AS_OF, "r")
+    gold = warehouse.read_audit(store, "r").filter("layer = 'gold'").collect()
+    assert len(gold) == 4 and {(r["status"], r["error_message"]) for r in gold} == {("failed", message)}
+    assert not store.current("gold")
+
+
+def test_resume_after_a_stop_between_manifest_and_catalog(spark, sf_small, tmp_path, monkeypatch):
+    store = Warehouse(spark, str(tmp_path / "wh"))
+    feeds = read_feeds(spark, sf_small)
+
+    def stopped(self, layer):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stop:
+        stop.setattr(Warehouse, "register", stopped)
+        stop.setattr(warehouse._AuditLog, "flush", lambda self: None)
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.warehouse_refresh(store, feeds, AS_OF, "r")
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
+    warehouse.warehouse_refresh(Warehouse(spark, store.root), feeds, AS_OF, "r")
+    assert warehouse.read_audit(store, "r").select("layer", "table_name").distinct().count() == 16
+    assert warehouse.read_audit(store, "r").count() == 16
+    assert sum(len(spark.catalog.listTables(layer)) for layer in ("bronze", "silver", "gold")) == 16
+
+
+def test_tables_of_others_are_never_dropped(spark, sf_small, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS bronze")
+    spark.sql("DROP TABLE IF EXISTS bronze.crm_sales_details")
+    folder = str(tmp_path / "theirs")
+    spark.range(3).write.option("path", folder).saveAsTable("bronze.crm_sales_details")
+    with pytest.warns(UserWarning, match="left as it is"):
+        warehouse.load_bronze(Warehouse(spark, str(tmp_path / "wh")), read_feeds(spark, sf_small), "r")
+    assert spark.table("bronze.crm_sales_details").count() == 3
+    spark.sql("DROP TABLE bronze.crm_sales_details")

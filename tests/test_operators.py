@@ -165,3 +165,20 @@ def test_undated_facts_find_an_open_version_without_start_dates(spark):
     facts = spark.createDataFrame([("a", "P1", None), ("b", "P1", D(2020, 1, 1)), ("c", "P2", None)],
                                   "id string, pn string, d date")
     assert [tuple(r) for r in lookup_version_key(facts, dim, "pn", "d").collect()] == [("a", 1, None)]
+
+
+def test_rule_counts_stand_large_products(spark):
+    from datetime import date
+
+    from ledgerline.plans.quality import raw_rules, silver_rules
+
+    line = spark.createDataFrame([(5, 100_000, 100_000)], "sls_sales int, sls_quantity int, sls_price int")
+    for rules in (raw_rules(date(2026, 1, 1)), silver_rules(date(2026, 1, 1))):
+        assert line.select(rules["crm_sales_details"]["bad_amount"]).first()[0] is True
+
+
+def test_one_carriage_return_is_removed(spark):
+    from ledgerline.sources.csv_lines import data_lines
+
+    lines = spark.createDataFrame([("f", 2, "a,b\r"), ("f", 3, "a,b\r\r")], "file_name string, line_no long, line string")
+    assert [r["line"] for r in data_lines(lines).orderBy("line_no").collect()] == ["a,b", "a,b\r"]

@@ -86,3 +86,24 @@ def test_customer_upserts_match_batch_cleansing_in_any_order(spark, odd, tmp_pat
 def test_daily_totals_is_a_streaming_aggregate(spark, sf_small):
     stream = spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(f"{sf_small}/crm_sales_details*.parquet")
     assert daily_totals(stream).isStreaming
+
+
+def test_new_checkpoint_on_a_filled_store_loses_nothing(spark, sf_small, tmp_path):
+    raw = read_feed(spark, sf_small, "crm_cust_info")
+    landing, store = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "tables"))
+    _land(spark, raw, landing, 3)
+    customer_upsert_query(_stream(spark, landing, "crm_cust_info", 0, 2), store, str(tmp_path / "first")).awaitTermination()
+    last = spark.readStream.schema(BRONZE["crm_cust_info"]).parquet(f"{landing}/batch_002")
+    customer_upsert_query(last, store, str(tmp_path / "second")).awaitTermination()
+    assert rows(read_upserted_customers(store)) == rows(silver_customers(raw))
+
+
+def test_daily_revenue_with_a_new_checkpoint_keeps_all_days(spark, sf_small, tmp_path):
+    raw = read_feed(spark, sf_small, "crm_sales_details")
+    store = Warehouse(spark, str(tmp_path / "tables"))
+    for year in (2021, 2022):
+        folder = str(tmp_path / str(year))
+        raw.filter(F.floor(F.col("sls_order_dt") / 10000) == year).coalesce(1).write.parquet(folder)
+        stream = spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(folder)
+        daily_revenue_query(stream, store, str(tmp_path / f"checkpoint{year}")).awaitTermination()
+    assert {r[0] for r in read_daily_revenue(store).select(F.year("order_date")).distinct().collect()} == {2021, 2022}
