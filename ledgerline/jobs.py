@@ -391,6 +391,11 @@ def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- data quality ----------------------------------------------------------------------
 
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay of sales lines behind later-dated ones, per arrival batch."""
+    return reports.late_arrivals(spark.read.parquet(feed_path(source_dir, "crm_sales_arrivals")))
+
+
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated customer ids in the raw customer feed."""
     return primary_key_violations_op(read_feed(spark, source_dir, "crm_cust_info"), ["cst_id"])

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import whole_years_between
+from ledgerline.functions import parse_yyyymmdd, whole_years_between
 from ledgerline.operators import date_literal, surrogate_keys
 
 REVENUE = "decimal(20,2)"
@@ -364,3 +364,29 @@ def calendar_coverage(sales: DataFrame, first: dt.date = dt.date(2020, 1, 1),
     outside = d.isNotNull() & ((d < date_literal(first)) | (d > date_literal(last)))
     return (sales.filter(outside).groupBy(F.year(d).alias("year"))
             .agg(F.count(F.lit(1)).cast("long").alias("lines")))
+
+
+def late_arrivals(arrivals: DataFrame) -> DataFrame:
+    """How late sales lines arrive behind later-dated ones, per arrival batch.
+
+    ``arrivals`` has ``batch_at`` and ``sls_order_dt``.  A dated line's delay is the number of
+    days by which the latest order date of all earlier batches exceeds its own, or 0.
+    A stream that waits for the greatest ``max_delay_days`` loses no dated line.  Lines are
+    counted per batch and day first, so later steps handle no single lines; only one row
+    per batch is put in order.
+    """
+    days = (arrivals.select("batch_at", parse_yyyymmdd("sls_order_dt").alias("day"))
+            .groupBy("batch_at", "day").agg(F.count(F.lit(1)).alias("n")))
+    earlier = Window.orderBy("batch_at").rowsBetween(Window.unboundedPreceding, -1)
+    latest = (days.groupBy("batch_at").agg(F.max("day").alias("latest"))
+              .select("batch_at", F.max("latest").over(earlier).alias("before")))
+    delay = F.when(F.col("day").isNotNull(), F.greatest(F.coalesce(F.date_diff("before", "day"), F.lit(0)), F.lit(0)))
+    delays = days.join(latest, "batch_at").groupBy("batch_at", delay.alias("delay")).agg(F.sum("n").alias("n"))
+    batch = Window.partitionBy("batch_at")
+    dated = F.when(F.col("delay").isNotNull(), F.col("n"))
+    so_far = F.sum(dated).over(batch.orderBy(F.col("delay").asc_nulls_first()))
+    covered = delays.withColumn("covers", so_far * 100 >= F.sum(dated).over(batch) * 99)
+    return covered.groupBy("batch_at").agg(
+        F.sum("n").alias("lines"), F.coalesce(F.sum(dated), F.lit(0)).alias("dated_lines"),
+        F.coalesce(F.sum(F.when(F.col("delay") > 0, F.col("n"))), F.lit(0)).alias("late_lines"),
+        F.max("delay").alias("max_delay_days"), F.min(F.when(F.col("covers"), F.col("delay"))).alias("p99_delay_days"))

@@ -182,3 +182,15 @@ def test_one_carriage_return_is_removed(spark):
 
     lines = spark.createDataFrame([("f", 2, "a,b\r"), ("f", 3, "a,b\r\r")], "file_name string, line_no long, line string")
     assert [r["line"] for r in data_lines(lines).orderBy("line_no").collect()] == ["a,b", "a,b\r"]
+
+
+def test_late_arrivals_by_hand(spark):
+    from ledgerline.plans.reports import late_arrivals
+
+    first, second, third = "2024-01-08 02:00:00", "2024-01-15 02:00:00", "2024-01-22 02:00:00"
+    rows = [(first, 20240105), (first, 20240101), (first, 0),
+            *[(second, 20240110)] * 99, (second, 20240102), (third, None)]
+    arrivals = spark.createDataFrame(rows, "batch_at string, sls_order_dt int").selectExpr(
+        "cast(batch_at as timestamp_ntz) batch_at", "sls_order_dt")
+    got = [tuple(r)[1:] for r in late_arrivals(arrivals).orderBy("batch_at").collect()]
+    assert got == [(3, 2, 0, 0, 0), (100, 100, 1, 3, 0), (1, 0, 0, None, None)]
