@@ -472,6 +472,11 @@ def customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_plans.customer_versions(read_feed(spark, source_dir, "crm_cust_info"))
 
 
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with a key per customer version."""
+    return gold.dim_customer_history(customer_versions(spark, source_dir), AS_OF)
+
+
 def near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers under different ids that are probably the same person."""
     s = _silver(spark, source_dir)
@@ -571,6 +576,12 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cohort_retention(_Star(spark, source_dir).facts)
 
 
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of 2025 per category, forecast from the sales up to the end of 2024."""
+    star = _Star(spark, source_dir)
+    return reports.sales_forecast(star.facts, star.products, dt.date(2024, 12, 31))
+
+
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency, monetary value and quintile scores per customer."""
     s = _silver(spark, source_dir)

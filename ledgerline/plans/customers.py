@@ -117,39 +117,46 @@ def _name_key(c: Column) -> Column:
 def near_duplicate_customers(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Customers under different ids that are probably the same person.
 
-    Two match keys are built per customer, both requiring the ERP birth date:
-    the letters of first and last name (case, spaces and punctuation ignored),
-    and the Soundex codes of both names.  Every customer sharing a key with a
-    customer of smaller id is linked to the smallest id of that key group, so
-    the output grows with the number of customers, never with the square of
-    a group's size.  Output: one row per linked customer with the id it
-    probably duplicates, the rule that linked them, the shared birth date and
-    the size of the group.
+    Each customer with an ERP birth date gets one match key per rule below.  Names are
+    compared by their letters alone, so case, spaces and punctuation do not count.
+    Everyone sharing a key is linked to the smallest id with it, so the output grows with
+    the number of customers, never with the square of a group's size.
+
+    Output: one row per linked customer with the id it probably duplicates, the strongest
+    rule that links it, its own birth date and the number of customers sharing the key.
+    Customers without a birth date are linked to nobody; those lacking a name only by the
+    first rule.
     """
     births = (demographics.filter(F.col("cid").isNotNull() & F.col("bdate").isNotNull())
               .groupBy("cid").agg(F.max("bdate").alias("birth_date")))
+    first, last = (F.coalesce(_name_key(F.col(c)), F.lit("")) for c in ("cst_firstname", "cst_lastname"))
     people = (customers.filter(F.col("cst_id").isNotNull())
               .join(births, customers["cst_key"] == births["cid"], "inner")
-              .select("cst_id", "cst_firstname", "cst_lastname", "birth_date"))
-    rules = {
-        "same_name_and_birth_date": F.concat_ws("|", _name_key(F.col("cst_firstname")),
-                                                _name_key(F.col("cst_lastname"))),
-        "similar_name_and_birth_date": F.concat_ws("|", F.soundex(_name_key(F.col("cst_firstname"))),
-                                                   F.soundex(_name_key(F.col("cst_lastname")))),
-    }
-    links = None
-    for rule, key in rules.items():
-        keyed = people.select("cst_id", "birth_date", key.alias("_ll_key")).filter(F.length("_ll_key") > 1)
-        groups = (keyed.groupBy("_ll_key", "birth_date")
-                  .agg(F.min("cst_id").alias("duplicate_of"), F.count(F.lit(1)).alias("group_size"))
-                  .filter(F.col("group_size") > 1))
-        found = (keyed.join(groups, ["_ll_key", "birth_date"])
-                 .filter(F.col("cst_id") != F.col("duplicate_of"))
-                 .select("cst_id", "duplicate_of", F.lit(rule).alias("rule"), "birth_date",
-                         F.col("group_size").cast("long")))
-        links = found if links is None else links.unionByName(found)
-    # A customer linked by both rules keeps the strongest (first) rule.
-    strength = F.when(F.col("rule") == "same_name_and_birth_date", 0).otherwise(1)
-    best = latest_per_key(links.withColumn("_ll_rank", -strength), ["cst_id"], ["_ll_rank"],
-                          ["duplicate_of", "rule", "birth_date", "group_size"])
-    return best.drop("_ll_rank")
+              .select("cst_id", "birth_date", first.alias("first"), last.alias("last")))
+    born, year, month, day = F.col("birth_date"), F.year("birth_date"), F.month("birth_date"), F.day("birth_date")
+    sound = {c: F.soundex(c) for c in ("first", "last")}
+    # A Soundex code without its letter is alike for Catherine and Katherine.
+    digits = {c: F.substring(sound[c], 2, 3) for c in sound}
+    rules = [  # strongest first
+        ("same_name_and_birth_date", ["first", "last", born]),
+        ("swapped_names_and_birth_date", [F.least("first", "last"), F.greatest("first", "last"), born]),
+        ("similar_name_and_birth_date", [sound["first"], sound["last"], born]),
+        ("other_initial_and_birth_date", [digits["first"], "last", born]),
+        ("other_initial_and_birth_date", ["first", digits["last"], born]),
+        ("same_name_and_swapped_day_and_month", ["first", "last", year, F.least(month, day), F.greatest(month, day)]),
+        ("same_name_and_other_day", ["first", "last", year, month]),
+        ("same_name_and_other_month", ["first", "last", year, day]),
+        ("same_name_and_other_year", ["first", "last", month, day]),
+    ]
+    keys = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(rule).alias("rule"),
+                              F.concat_ws("|", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in parts]).alias("key"))
+                     for i, (rule, parts) in enumerate(rules)])
+    named = (F.length("first") > 0) & (F.length("last") > 0)
+    keyed = (people.filter((F.length("first") > 0) | (F.length("last") > 0))
+             .select("cst_id", "birth_date", F.inline(F.when(named, keys).otherwise(F.slice(keys, 1, 1)))))
+    groups = (keyed.groupBy("rank", "key")
+              .agg(F.min("cst_id").alias("duplicate_of"), F.count(F.lit(1)).cast("long").alias("group_size"))
+              .filter(F.col("group_size") > 1))
+    best = (keyed.join(groups, ["rank", "key"]).filter(F.col("cst_id") != F.col("duplicate_of"))
+            .groupBy("cst_id").agg(F.min(F.struct("rank", "duplicate_of", "rule", "birth_date", "group_size")).alias("link")))
+    return best.select("cst_id", "link.duplicate_of", "link.rule", "link.birth_date", "link.group_size")

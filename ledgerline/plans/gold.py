@@ -56,6 +56,28 @@ def dim_customer(customers: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def dim_customer_history(versions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Customer dimension with one row and key per version of a customer.
+
+    ``versions`` is the history that ``customer_versions`` returns.  Keys run 1..n by
+    numeric customer id, then version, so they do not depend on how the input is split.
+    A fact finds the record valid on its order date by ``customer_id`` and the inclusive
+    range from ``valid_from`` to ``valid_to`` (NULL while open).
+    """
+    keyed = surrogate_keys(versions, "customer_version_key", [F.col("cst_id"), F.col("version")])
+    return keyed.select(
+        "customer_version_key",
+        F.col("cst_id").cast("string").alias("customer_id"),
+        "version",
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"),
+        F.col("cst_gndr").alias("gender"),
+        "valid_from", "valid_to", "is_current",
+        timestamp_literal(as_of).alias("last_modified_date"),
+    )
+
+
 def dim_product(products: DataFrame, categories: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Product dimension: one row per product version that has a category.
 

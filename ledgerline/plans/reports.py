@@ -9,12 +9,14 @@ one row per key and period instead of one row per sale.  Revenue is the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_yyyymmdd, whole_years_between
 from ledgerline.operators import date_literal, surrogate_keys
+from ledgerline.session import checkpoint_dir
 
 REVENUE = "decimal(20,2)"
 
@@ -234,22 +236,74 @@ def approx_amount_quantiles(facts: DataFrame, products: DataFrame, accuracy: int
                     F.col("_ll_q")[2].cast("decimal(10,2)").alias("p99")))
 
 
+def _month_number(date_key: str = "date_key") -> Column:
+    """Months since year 0, so that differences count whole months."""
+    return _year(date_key) * 12 + _month(date_key) - 1
+
+
 def cohort_retention(facts: DataFrame) -> DataFrame:
-    """Customers of each first-purchase month still buying N whole months later."""
+    """Customers of each first-purchase month still buying N whole months later.
+
+    The facts are read and shuffled once: each customer's set of active months is no longer
+    than the calendar, and a cohort's size is its number of customers active in month 0.
+    """
     active = (facts.filter(F.col("date_key").isNotNull())
-              .select("customer_key", F.trunc(_order_date(), "month").alias("activity_month"))
-              .distinct())
-    cohorts = active.groupBy("customer_key").agg(F.min("activity_month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("long").alias("cohort_size"))
-    months = F.months_between("activity_month", "cohort_month").cast("int")
-    counted = (active.join(cohorts, "customer_key")
-               .groupBy("cohort_month", months.alias("months_since"))
-               .agg(F.count(F.lit(1)).cast("long").alias("active_customers")))
-    return (counted.join(sizes, "cohort_month")
-            .select("cohort_month", "months_since", "cohort_size", "active_customers",
+              .groupBy("customer_key").agg(F.collect_set(_month_number()).alias("months")))
+    first = F.array_min("months")
+    counted = (active.select(first.alias("cohort"), F.explode(F.transform("months", lambda m: m - first)).alias("months_since"))
+               .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).cast("long").alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return (counted.withColumn("cohort_size", size)
+            .select(F.make_date((F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+                    "months_since", "cohort_size", "active_customers",
                     (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention")))
 
 
+def _forecasts(revenue: Callable[[int], Column], lead: int, age: int) -> list[Column]:
+    """Candidate forecasts for ``lead`` months ahead, made when the month ``age`` months back was the last known one."""
+    same = [revenue(age + 12 * year + 11 - (lead - 1) % 12) for year in range(3)]
+    level = sum((revenue(age + i) for i in range(12)), F.lit(0.0)) / 12
+    return [same[0], (same[0] + same[1]) / 2, (same[0] + same[1] + same[2]) / 3, (same[0] + level) / 2, level]
+
+
+def sales_forecast(facts: DataFrame, products: DataFrame, last_known: dt.date, horizon: int = 12) -> DataFrame:
+    """Monthly revenue of each category forecast for the months after ``last_known``, beside the actual revenue.
+
+    Candidates are the revenue of the same month in the last one, two or three years, the
+    mean of the last twelve months, and a blend.  The one that would have forecast the last
+    twelve known months best, over all categories, is used.  Facts after ``last_known`` only
+    enter ``actual_revenue``.  Categories without a fact up to that day have no rows; facts
+    without a date are left out; months without revenue count as 0.
+    """
+    known = last_known.year * 12 + last_known.month - 1
+    day = last_known.year * 10000 + last_known.month * 100 + last_known.day
+    dated = facts.filter((F.col("date_key") <= day) | (_month_number() > known))
+    checkpoint_dir(facts.sparkSession)
+    # One row per category; its map has at most one entry per month of the calendar.
+    history = (_category_year_month(dated, products)
+               .groupBy("category", (F.lit(known) - F.col("year") * 12 - F.col("month") + 1).alias("age"))
+               .agg(_revenue_or_zero("revenue").alias("revenue"))
+               .groupBy("category").agg(F.max("age").alias("oldest"),
+                                        F.map_from_entries(F.collect_list(F.struct("age", "revenue"))).alias("months"))
+               .filter(F.col("oldest") >= 0).checkpoint())
+
+    def actual(age: int) -> Column:
+        return F.coalesce(F.try_element_at("months", F.lit(age)), F.lit(0)).cast(REVENUE)
+
+    def revenue(age: int) -> Column:
+        return actual(age).cast("double")
+
+    trials = [_forecasts(revenue, lead, 12) for lead in range(1, 13)]
+    misses = [sum((F.abs(trial[i] - revenue(12 - lead)) for lead, trial in enumerate(trials, 1)), F.lit(0.0))
+              for i in range(len(trials[0]))]
+    totals = history.agg(*[F.coalesce(F.sum(miss.cast(REVENUE)), F.lit(0)) for miss in misses]).first()
+    best = min(range(len(totals)), key=lambda i: totals[i])
+    months = [F.struct(F.lit(dt.date((known + lead) // 12, (known + lead) % 12 + 1, 1)).alias("month"),
+                       actual(-lead).alias("actual_revenue"),
+                       _forecasts(revenue, lead, 0)[best].alias("forecast_revenue")) for lead in range(1, horizon + 1)]
+    return history.select("category", F.inline(F.array(*months)))
+
+
 def _known_customer_lines(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ids = customers.select(F.col("cst_id").alias("_ll_cid")).filter(F.col("_ll_cid").isNotNull()).distinct()
     return (sales.filter(F.col("sls_order_dt").isNotNull())

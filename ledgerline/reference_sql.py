@@ -533,6 +533,12 @@ SELECT cst_id, CAST(row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_d
   lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) IS NULL AS is_current
 FROM cleansed"""
 
+DIM_CUSTOMER_HISTORY = f"""SELECT row_number() OVER (ORDER BY cst_id, version) AS customer_version_key,
+  CAST(cst_id AS VARCHAR) AS customer_id, version, cst_firstname AS first_name, cst_lastname AS last_name,
+  cst_marital_status AS marital_status, cst_gndr AS gender, valid_from, valid_to, is_current,
+  TIMESTAMP '2026-01-01 00:00:00' AS last_modified_date
+FROM ({CUSTOMER_VERSION_HISTORY})"""
+
 # -- reports -----------------------------------------------------------------------------------
 
 STAR_REVENUE = _with(*_STAR, DIM_DATE_CTE) + """SELECT d.year, p.category, CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS revenue,

@@ -90,6 +90,22 @@ def test_near_duplicates_link_same_person_under_two_ids(spark):
     assert got == {2: (1, "same_name_and_birth_date"), 3: (1, "similar_name_and_birth_date")}
 
 
+def test_near_duplicates_allow_one_slip_in_name_or_date(spark):
+    # Made-up customers for the test: each pair is one person typed in twice, the last two are others.
+    rows = [(1, "Catherine", "Berg", (1990, 5, 1)), (2, "Katherine", "Berg", (1990, 5, 1)),
+            (3, "Omar", "Lind", (1985, 3, 9)), (4, "Lind", "Omar", (1985, 3, 9)),
+            (5, "Rosa", "Falk", (1979, 2, 11)), (6, "Rosa", "Falk", (1979, 11, 2)),
+            (7, "Ivo", "Stern", (1966, 7, 20)), (8, "Ivo", "Stern", (1966, 7, 21)),
+            (9, "Ivo", "Stern", (1971, 8, 2)), (10, None, "Berg", (1990, 5, 1)), (11, "Rosa", "Falk", None)]
+    customers = spark.createDataFrame([(i, f"K{i}", a, b) for i, a, b, _ in rows],
+                                      "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string")
+    demo = spark.createDataFrame([(f"K{i}", dt.date(*d) if d else None, "n/a") for i, _, _, d in rows],
+                                 "cid string, bdate date, gen string")
+    got = {r["cst_id"]: (r["duplicate_of"], r["rule"]) for r in customer_plans.near_duplicate_customers(customers, demo).collect()}
+    assert got == {2: (1, "other_initial_and_birth_date"), 4: (3, "swapped_names_and_birth_date"),
+                   6: (5, "same_name_and_swapped_day_and_month"), 8: (7, "same_name_and_other_day")}
+
+
 def test_facts_plus_drops_reconcile(spark, odd):
     star = _star(spark, odd)
     from ledgerline.plans.quality import dropped_sales_report

@@ -32,6 +32,7 @@ CASES = {
     "silver_locations": ref.SILVER_LOCATIONS,
     "silver_categories": ref.SILVER_CATEGORIES,
     "dim_customer": ref.DIM_CUSTOMER,
+    "dim_customer_history": ref.DIM_CUSTOMER_HISTORY,
     "dim_product": ref.DIM_PRODUCT,
     "dim_date": ref.DIM_DATE,
     "fact_sales": ref.FACT_SALES,
