@@ -24,11 +24,49 @@ PHRASES = (
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 )
-#: (label, opening words of the usual notice); they may stand with small changes.
+#: (label, short notice by the licence's name); a changed word may name another licence or
+#: version, so these count only word for word.
+NAMES = (
+    ("apache-2.0", "apache license version 2 0"),
+    ("apache-2.0", "apache license v2 0"),
+    ("apache-2.0", "apache license 2 0"),
+    ("apache-2.0", "apache 2 0 license"),
+    ("apache-2.0", "license identifier apache 2 0"),
+    ("bsd", "under the bsd license"),
+    ("bsd", "under a bsd license"),
+    ("bsd", "of the bsd license"),
+    ("bsd", "bsd style license"),
+    ("bsd", "2 clause bsd"),
+    ("bsd", "3 clause bsd"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("cc-by-nc-4.0", "cc by nc 4 0"),
+    ("cc-by-nc-4.0", "creative commons attribution noncommercial 4 0"),
+    ("cc-by-nc-4.0", "creative commons attribution non commercial 4 0"),
+    ("gpl-3.0", "gnu general public license version 3"),
+    ("gpl-3.0", "gnu general public license v3"),
+    ("gpl-3.0", "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3.0", "gnu gpl v3"),
+    ("gpl-3.0", "gnu gpl version 3"),
+    ("gpl-3.0", "license identifier gpl 3 0"),
+    ("mit", "under the mit license"),
+    ("mit", "under an mit license"),
+    ("mit", "under mit license"),
+    ("mit", "of the mit license"),
+    ("mit", "mit licensed"),
+    ("mit", "license identifier mit"),
+    ("mpl-2.0", "mozilla public license version 2 0"),
+    ("mpl-2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license 2 0"),
+    ("mpl-2.0", "license identifier mpl 2 0"),
+)
+#: (label, opening words of the full text or of the usual long notice); they may stand with small changes.
 NOTICES = (
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
+    ("cc-by-nc-4.0", "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions "
+                     "of this creative commons attribution noncommercial 4 0 international public license"),
     ("gpl-3.0", "this work is licensed under the gnu general public license version 3"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
@@ -61,18 +99,20 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Dat
 
 
 def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
-                  notices: Sequence[tuple[str, str]] = NOTICES, coverage: float = 0.8, drift: int = 3) -> DataFrame:
+                  notices: Sequence[tuple[str, str]] = NOTICES, coverage: float = 0.8, drift: int = 3,
+                  names: Sequence[tuple[str, str]] = NAMES) -> DataFrame:
     """Licence phrases and notices of every document.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row per input
     row: ``doc_id, n_words, spans``, the spans sorted by start as ``start, stop, label,
     phrase, coverage`` (word positions from 0, ``stop`` exclusive).  Phrases count only
-    as exact runs of words, each place by itself.  Notices need ``coverage`` of their
-    word pairs in order, over diagonals at most ``drift`` words apart.  NULL and empty
-    texts have no words and no spans; repeated rows and ids are scanned one by one.
-    Phrases and notices have two words or more.
+    as exact runs of words, each place by itself, and so do ``names``, the short notices.
+    Other notices need ``coverage`` of their word pairs in order, over diagonals at most
+    ``drift`` words apart.  A name within a longer notice has a span of its own.  NULL and
+    empty texts have no words and no spans; repeated rows and ids are scanned one by one.
+    Phrases, names and notices have two words or more.
     """
-    templates = [*phrases, *notices]
+    templates = [*phrases, *names, *notices]
     table = _templates(docs.sparkSession, templates)
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
     pairs = words.select("row", "doc_id", F.size("words").alias("n_words"),
@@ -86,12 +126,12 @@ def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
              .groupBy("row", "doc_id", "n_words", "template", "label", "pairs_in_all",
                       (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
-    phrase = F.col("template") < len(phrases)
-    # Diagonals of a notice that lie near each other form one span; a phrase's stay apart.
+    phrase, exact = F.col("template") < len(phrases), F.col("template") < len(phrases) + len(names)
+    # Diagonals of a long notice that lie near each other form one span; those of exact runs stay apart.
     by_diagonal = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(by_diagonal)
-    span = (votes.filter(F.col("template").isNull() | ~phrase | (F.col("votes") == F.col("pairs_in_all")))
-            .withColumn("opens", F.when(phrase | gap.isNull() | (gap > drift), 1).otherwise(0))
+    span = (votes.filter(F.col("template").isNull() | ~exact | (F.col("votes") == F.col("pairs_in_all")))
+            .withColumn("opens", F.when(exact | gap.isNull() | (gap > drift), 1).otherwise(0))
             .withColumn("span", F.sum("opens").over(by_diagonal))
             .groupBy("row", "doc_id", "n_words", "template", "label", "pairs_in_all", "span")
             .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
