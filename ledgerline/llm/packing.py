@@ -46,6 +46,30 @@ def load_encoder(vocabulary: dict) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+class AddedTokens:
+    """Finds the tokens that a vocabulary adds to its merges; each is one id wherever it stands."""
+
+    def __init__(self, added: list[dict]):
+        self.tokens = {x["content"]: x for x in added if x["content"]}
+        # Of two tokens at one place, the longer counts.
+        self.pattern = regex.compile("|".join(map(regex.escape, sorted(self.tokens, key=len, reverse=True))))
+
+    def split(self, text: str) -> Iterator[tuple[str, bytes]]:
+        """The text between added tokens, each part with the id that follows it (none after the last)."""
+        at = 0
+        for found in self.pattern.finditer(text) if any(content in text for content in self.tokens) else ():
+            token, (start, stop) = self.tokens[found[0]], found.span()
+            if token.get("single_word") and regex.search(r"\w", text[max(0, start - 1):start] + text[stop:stop + 1]):
+                continue
+            if token.get("lstrip"):
+                start = at + len(text[at:start].rstrip())
+            if token.get("rstrip"):
+                stop = regex.compile(r"\s*").match(text, stop).end()
+            yield text[at:start], np.array([token["id"]], "<u4").tobytes()
+            at = stop
+        yield text[at:], b""
+
+
 class _Chunks(dict):
     """Token ids (as bytes) of text chunks that begin with a space."""
 
@@ -68,7 +92,7 @@ _JOINING = regex.compile(r"\s \s")
 
 
 def token_ids(text: str, chunks: _Chunks) -> bytes:
-    """Ids of a text.  No token crosses a single space, so chunks between spaces are looked up."""
+    """Ids of a text without added tokens.  No token crosses a single space, so chunks between spaces are looked up."""
     if not text:
         return b""
     if _JOINING.search(text):
@@ -90,12 +114,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str | None = None, size: i
     vocabulary = {"added_tokens": vocabulary["added_tokens"], "model": {"vocab": vocabulary["model"]["vocab"]}}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _Chunks(load_encoder(vocabulary))
+        chunks, added = _Chunks(load_encoder(vocabulary)), AddedTokens(vocabulary["added_tokens"])
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = token_ids(text or "", chunks) + end
+                ids = b"".join([token_ids(part, chunks) + token for part, token in added.split(text or "")]) + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % size or size, total + 1, size)]
                 rows += [(doc_id, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerline.llm.packing import SIZE, pack, plan_sequences, tokenized_pieces
+from ledgerline.llm.packing import SIZE, AddedTokens, pack, plan_sequences, tokenized_pieces
 from tests.llm.rows import documents, odd_texts
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -18,7 +18,8 @@ needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKE
 
 @needs_tokenizer
 def test_pieces_hold_the_tokenizers_ids(spark):
-    rows = [*odd_texts(), (90, "  two  spaces \n\n and others 12345 don't  "), (91, "日本語 🙂 \r\n x"), (92, "a \n b\t c   ")]
+    rows = [*odd_texts(), (90, "  two  spaces \n\n and others 12345 don't  "), (91, "日本語 🙂 \r\n x"), (92, "a \n b\t c   "),
+            (93, "a <|endoftext|> b"), (94, "<|endoftext|><|endoftext|>  x  <|endoftext|>\n"), (95, "<|endoftext <|endoftext|>|>")]
     tokenizer, want = Tokenizer.from_file(TOKENIZER), defaultdict(list)
     for i, text in rows:
         want[i].append([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0])
@@ -34,6 +35,13 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert {i: sorted(v) for i, v in got.items()} == {i: sorted(v) for i, v in want.items()}
 
 
+def test_added_tokens_follow_their_flags():
+    added = [{"id": 1, "content": "<a>", "lstrip": True}, {"id": 2, "content": "<a>b", "rstrip": True}, {"id": 3, "content": "end", "single_word": True}]
+    parts = [(text, int.from_bytes(token, "little")) for text, token in AddedTokens(added).split("x  <a> <a>b  y bend end")]
+    assert parts == [("x", 1), (" ", 2), ("y bend ", 3), ("", 0)]
+    assert list(AddedTokens([]).split("x")) == [("x", b"")]
+
+
 def test_places_leave_no_gap_and_waste_little(spark):
     rng = np.random.default_rng(3)
     lengths = np.minimum(SIZE, rng.lognormal(6, 1, 4_000).astype(int) + 1).tolist()
