@@ -18,8 +18,17 @@ from ledgerline.llm.store import saved
 #: Forms of address before a name.
 MALE_TITLES = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "Господин", "г-н")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña", "Госпожа", "г-жа")
-_TITLES = r"(?<![\p{L}-])(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? "
-_NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+OTHER_TITLES = ("Dr", "Doctor", "Doktor", "Docteur", "Doctora", "Dra", "Prof", "Professor", "Professeur", "Profesor", "Mx", "Доктор", "Профессор")
+TITLES = MALE_TITLES + FEMALE_TITLES + OTHER_TITLES
+_TITLES = r"(?<![\p{L}-])(?:" + "|".join(TITLES) + r")\.? "
+#: A first name or an initial.
+_FIRST = r"\p{Lu}(?:\.|[\p{L}'’-]{1,30})"
+#: A capitalised word without the English genitive ending.
+_NAME = r"\p{Lu}\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"
+_NAME_WORD = rf"(?<![\p{{L}}'’-]){_NAME}"
+#: Phone numbers in groups; in pairs with a country code and without; in one piece with a country code and without.
+_PHONES = (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}", r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d{2}){4}",
+           r"0\d(?:[ .-]\d{2}){4}", r"\+\d{8,15}", r"(?<![\p{L}_]|\d[.,])[02-9]\d{9}(?![\p{L}_]|[.,]\d)")
 
 #: Kinds of values and their patterns; at one place the first that fits counts.
 PATTERNS = {
@@ -28,8 +37,8 @@ PATTERNS = {
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])(?<=\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d)",
-    "name": rf"(?=\p{{Lu}})(?:(?<={_TITLES})|(?<={_TITLES}{_NAME} )){_NAME}",
+    "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
+    "name": rf"(?=\p{{Lu}}['’-]?\p{{L}})(?:(?<={_TITLES})|(?<={_TITLES}{_FIRST} ))(?!(?:{'|'.join(TITLES)})(?!\p{{L}})){_NAME}",
 }
 PATTERN = "|".join(PATTERNS.values())
 
@@ -39,7 +48,7 @@ _LATIN, _CYRILLIC, _GREEK = "abdefghiklmnoprstuvwz", "абдефгхиклмно
 
 def _may_hold(text: Column) -> Column:
     """Cheap test that every text with a value passes: a digit, an @ or a form of address."""
-    titles = {t for t in MALE_TITLES + FEMALE_TITLES if not any(t != u and t.startswith(u) for u in MALE_TITLES + FEMALE_TITLES)}
+    titles = {t for t in TITLES if not any(t != u and t.startswith(u) for u in TITLES)}
     return F.coalesce(reduce(lambda found, t: found | text.contains(t), sorted(titles), text.rlike(r"[@\d]")), F.lit(False))
 
 
@@ -50,6 +59,10 @@ def _is(kind: str, value: Column) -> Column:
     return value.rlike(shape)
 
 
+def _is_name(kind: Column) -> Column:
+    return kind.isin("given_f", "given_m", "given_x", "surname")
+
+
 def _letters(hexed: Column) -> Column:
     return F.translate(hexed, "0123456789abcdef", "bcdfghjklmnpqrst")
 
@@ -103,11 +116,11 @@ def _body(key: str, kind: Column, norm: Column, attempt: Column) -> Column:
 def _applied(kind: Column, value: Column, body: Column) -> Column:
     """The replacement in the format of the value that it stands for."""
     # Digits and letters of the body fill the places of the value's own; a country code stays.
-    code = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)).otherwise("")
+    code = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-]|\d{10}$)", 0)).otherwise("")
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     nth = lambda i: F.length(F.regexp_replace(F.substring(rest, F.lit(1), i + 1), r"[^0-9A-Za-z]", ""))
     spaced = F.concat(code, F.array_join(F.transform(F.split(rest, ""), lambda c, i: F.when(
-        c.rlike("^[0-9A-Za-z]$"), F.substring(body, nth(i), F.lit(1))).otherwise(c)), ""))
+        c.rlike("^[0-9A-Za-z]$"), F.substring(body, (nth(i) - 1) % F.length(body) + 1, F.lit(1))).otherwise(c)), ""))
     shouted = (value == F.upper(value)) & (value != F.lower(value)) & (F.length(value) > 1)
     return (F.when(kind.isin("phone", "card", "iban"), F.upper(spaced))
             .when(kind == "ip", body)
@@ -122,7 +135,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     cut = cut.filter(F.size("found") > 0).withColumn("gaps", F.split("text", PATTERN, -1))
     female = F.col("before").rlike(r"(?:" + "|".join(FEMALE_TITLES) + r")\.? $")
     given = (F.col("before") != " ") & (F.col("after") == " ") & F.col("followed")
-    name = F.when(given & female, "given_f").when(given, "given_m").otherwise("surname")
+    other = F.col("before").rlike(r"(?:" + "|".join(OTHER_TITLES) + r")\.? $")
+    name = F.when(given & female, "given_f").when(given & other, "given_x").when(given, "given_m").otherwise("surname")
     kind = reduce(lambda found, k: found.when(_is(k, F.col("value")), k), list(PATTERNS)[1:-1],
                   F.when(_is("email", F.col("value")), "email")).otherwise(name)
     last = F.size("found") - 1
@@ -133,7 +147,19 @@ def _mentions(docs: DataFrame) -> DataFrame:
     digits = F.regexp_replace("value", r"\D", "")
     norm = (F.when(F.col("kind") == "phone", F.right(digits, F.lit(10))).when(F.col("kind") == "card", digits)
             .when(F.col("kind") == "iban", F.regexp_replace("value", " ", "")).otherwise(F.lower("value")))
-    return each.select("doc_id", "text_hash", "place", "value", "kind", norm.alias("norm"))
+    each = each.select("doc_id", "text_hash", "place", "value", "kind", norm.alias("norm"))
+    # A name that stands as a first name once is one in the whole text.
+    same = Window.partitionBy("doc_id", "text_hash", "norm")
+    return each.withColumn("kind", F.when(_is_name(F.col("kind")), F.min(F.when(_is_name(F.col("kind")), F.col("kind"))).over(same)).otherwise(F.col("kind")))
+
+
+def _renamed(text: Column, names: Column) -> Column:
+    """The text with every further mention of known names replaced; ``names`` holds ``norm`` and ``body``."""
+    def new(word: Column) -> Column:
+        body = F.get(F.filter(names, lambda n: n["norm"] == F.lower(word)), F.lit(0))["body"]
+        return F.coalesce(_applied(F.lit("surname"), word, body), word)
+    words = F.transform(F.regexp_extract_all(text, F.lit(_NAME_WORD), F.lit(0)), new)
+    return F.array_join(F.zip_with(F.split(text, _NAME_WORD, -1), words, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit("")))), "")
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -159,7 +185,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with e-mail and IP addresses, phone, card and account numbers, secrets and names replaced.
 
     Reads ``doc_id`` and ``text``; all columns are kept and only ``text`` changes.  Names
-    are found behind a form of address; their replacements keep its gender and the script.
+    are found behind a form of address, and then wherever else they stand capitalised in the
+    same text; their replacements keep the gender of the address and the script.
     NULL and empty texts stay as they are, and repeated rows change alike.  ``key`` decides
     the replacements; whoever lacks it cannot tell which value a replacement stands for.
     """
@@ -167,12 +194,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = saved(_mentions(docs.filter(maybe)), "mentions")
     bodies = surrogates(mentions, key)
     new = (mentions.join(bodies, ["kind", "norm"])
-           .select("doc_id", "text_hash", F.struct("place", _applied(F.col("kind"), F.col("value"), F.col("body")).alias("new")).alias("new"))
+           .select("doc_id", "text_hash", F.struct("place", _applied(F.col("kind"), F.col("value"), F.col("body")).alias("new")).alias("new"),
+                   F.when(_is_name(F.col("kind")) & (F.length("norm") > 1), F.struct("norm", "body")).alias("name"))
            .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-           .agg(F.transform(F.sort_array(F.collect_set("new")), lambda m: m["new"]).alias("_new")))
+           .agg(F.transform(F.sort_array(F.collect_set("new")), lambda m: m["new"]).alias("_new"),
+                F.collect_set("name").alias("_names")))
     some = docs.filter(maybe)
     joined = some.join(new, some["doc_id"].eqNullSafe(new["_id"]) & (F.xxhash64(some["text"]) == new["_hash"]), "left")
-    text = F.array_join(F.zip_with(F.split("text", PATTERN, -1), "_new", lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+    gaps = F.split("text", PATTERN, -1)
+    gaps = F.when(F.size("_names") > 0, F.transform(gaps, lambda gap: _renamed(gap, F.col("_names")))).otherwise(gaps)
+    text = F.array_join(F.zip_with(gaps, "_new", lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     changed = joined.withColumn("text", F.when(F.col("_new").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
     return docs.filter(~maybe).unionByName(changed)
 

@@ -31,3 +31,26 @@ def test_distinct_values_stay_distinct(spark):
     rows = [(i, f"Mr Karl{chr(97 + i % 26)}{chr(97 + i // 26)} Test said") for i in range(300)]
     names = [r["text"].split()[1] for r in replace_personal_data(documents(spark, rows), "k").collect()]
     assert len(set(names)) == len(rows)
+
+
+def test_further_mentions_get_the_same_name(spark):
+    rows = [(1, "Mr. John Smith called. Later Smith said that John Smith agreed. SMITH's smith left."), (2, "Dr. Anna Weber and Prof. Dr. J. O'Neil met; Weber's plan, O'Neil's idea."),
+            (3, "John Smith is not known here.")]
+    text = {r["doc_id"]: r["text"] for r in replace_personal_data(documents(spark, rows), "k").collect()}
+    first, last = re.match(r"Mr\. (\w+) (\w+) called", text[1]).groups()
+    assert {first, last}.isdisjoint({"John", "Smith"})
+    assert text[1] == f"Mr. {first} {last} called. Later {last} said that {first} {last} agreed. {last.upper()}'s smith left."
+    first, last, other = re.match(r"Dr\. (\w+) (\w+) and Prof\. Dr\. J\. (\w+) met", text[2]).groups()
+    assert {first, last, other}.isdisjoint({"Anna", "Weber", "O"})
+    assert text[2].endswith(f"; {last}'s plan, {other}'s idea.")
+    assert text[3] == rows[2][1]
+
+
+def test_phone_numbers_in_pairs_and_in_one_piece(spark):
+    numbers = ["01 23 45 67 89", "+33 6 12 34 56 78", "5551234567", "+15551234567", "+123456789012345"]
+    others = ["0.5551234567", "1700000000", "id_5551234567"]
+    text = [r["text"] for r in replace_personal_data(documents(spark, [f"call {n} now" for n in numbers + others]), "k").orderBy("doc_id").collect()]
+    for number, new in zip(numbers, text, strict=False):
+        assert number not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {number} now")
+    assert text[2][5:15] == text[3][7:17]
+    assert text[len(numbers):] == [f"call {n} now" for n in others]
