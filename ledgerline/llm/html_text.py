@@ -8,7 +8,9 @@ nearest decided neighbours.
 from __future__ import annotations
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,12 +39,23 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_ENDING = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
                "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"])}
 #: Words in class, id and role that name what is not main text.
-_FRAME_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|adv|advert\w*|adsense|adslot|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|"
+_FRAME_WORDS = (
+    r"(?:ads?|adv|advert\w*|adsense|adslot|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|"
     r"footer|sidebar|cookies?|consent|gdpr|notice|alert|newsletter|subscri\w+|signup|login|comments?|commentlist|disqus|"
     r"repl(?:y|ies)|respond|share|sharing|social|related|recommended|popup|modal|toolbar|pagination|complementary|"
-    r"contentinfo|search|widget|skip-link|paywall)(?![a-z])", re.I)
-_HEADER_NAME = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])", re.I)
+    r"contentinfo|search|widgets?|skip-link|paywall)")
+_HEADER_WORDS = r"(?:header|masthead|topbar)"
+#: Words that may stand beside these in one name; others ('no-sidebar', 'comments-open') tell of something else.
+_PLAIN = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|wrap|wrapper|container|area|list|block|box|section|inner|"
+          r"links?|buttons?|bar|items?|unit|slot|form|post|entry|article|\d+)")
+
+
+def _naming(words: str) -> re.Pattern:
+    """Finds whole names made of the words and plain ones."""
+    return re.compile(rf"(?<!\S)(?:{_PLAIN}[-_]+)*{words}(?:[-_]+(?:{words}|{_PLAIN}))*(?!\S)", re.I)
+
+
+_FRAME_NAME, _HEADER_NAME = _naming(_FRAME_WORDS), _naming(_HEADER_WORDS)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
@@ -52,6 +65,8 @@ _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
 
 SHORT, LONG = 70, 200  #: characters
 FEW_STOPS, MANY_STOPS = 0.15, 0.3  #: shares of the words
+KNOWN_STOPS = 0.05  #: share of a page's words below which its language counts as unknown
+MOST_TEXT = 0.5  #: share of a page's characters that no name alone can drop
 MOST_LINKS = 0.5  #: share of the characters
 
 
@@ -59,8 +74,10 @@ MOST_LINKS = 0.5  #: share of the characters
 class Block:
     """A run of text between block elements."""
 
-    framed: bool
-    in_article: bool
+    framed: bool = False
+    article: int = 0  #: number of the innermost article; 0 outside
+    names: tuple[int, ...] = ()  #: numbers of the elements around it whose names tell of a frame
+    data: bool = False  #: in a table or preformatted
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     text: str = ""
@@ -69,8 +86,8 @@ class Block:
 def _blocks(page: str) -> list[Block]:
     """Blocks with text, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, framed, in an article
-    current, links, at = Block(False, False), 0, 0
+    stack: list[tuple] = []  # element, then the first fields of its blocks
+    current, links, at, number = Block(), 0, 0, 0
 
     def close(depth: int) -> None:
         del stack[depth:]
@@ -79,7 +96,7 @@ def _blocks(page: str) -> list[Block]:
         nonlocal current
         if current.parts:
             blocks.append(current)
-        current = Block(*(stack[-1][1:] if stack else (False, False)))
+        current = Block(*(stack[-1][1:] if stack else ()))
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -109,50 +126,76 @@ def _blocks(page: str) -> list[Block]:
                 if name in SELF_ENDING.get(stack[i][0], ()):
                     close(i)
                     break
-            framed, in_article = stack[-1][1:] if stack else (False, False)
-            outer = name not in ("html", "body") and name not in ARTICLES or name == "article"
-            framed = (framed or name in FRAMES or name == "head" or hidden or name == "header" and not in_article
-                      or outer and bool(_FRAME_NAME.search(named)) or not in_article and outer and bool(_HEADER_NAME.search(named)))
-            stack.append((name, framed, in_article or name in ARTICLES))
+            framed, article, names, data = stack[-1][1:] if stack else (False, 0, (), False)
+            number += 1
+            framed = framed or name in FRAMES or name == "head" or hidden or name == "header" and not article
+            if name not in ("html", "body", "main") and (_FRAME_NAME.search(named) or not article and _HEADER_NAME.search(named)):
+                names = (*names, number)
+            stack.append((name, framed, number if name in ARTICLES else article, names, data or name in ("pre", "table")))
         begin()
     current.parts.append(page[at:])
     begin()
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
+    held: Counter = Counter()
+    for block in blocks:
+        if not block.framed:
+            held.update(dict.fromkeys((0, *block.names), len(block.text)))
+    for block in blocks:
+        block.framed = block.framed or any(held[n] <= MOST_TEXT * held[0] for n in block.names)
     return [b for b in blocks if b.text]
 
 
-def _label(block: Block, has_article: bool) -> bool | None:
-    """First pass: main text, frame, or undecided (None)."""
-    if block.framed or has_article and not block.in_article:
-        return False
-    if block.in_article:
-        return True
-    if len(" ".join(html.unescape("".join(block.linked)).split())) > MOST_LINKS * len(block.text):
+def _stops(text: str) -> tuple[int, int]:
+    """Stop words and all words of a text."""
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _label(block: Block, stops: float, known: bool) -> bool | None:
+    """First pass: main text, frame, or undecided (None); ``known`` tells whether the page's stop words are."""
+    if block.framed or len(" ".join(html.unescape("".join(block.linked)).split())) > MOST_LINKS * len(block.text):
         return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if len(block.text) < SHORT:
         return None
-    if stops >= MANY_STOPS or len(block.text) >= LONG and stops >= FEW_STOPS:
+    if not known or stops >= MANY_STOPS or len(block.text) >= LONG and stops >= FEW_STOPS:
         return True
-    return None if stops >= FEW_STOPS else False
+    # Code, tables and whatever an article holds need no stop words.
+    return None if stops >= FEW_STOPS or block.data or block.article else False
+
+
+def _nearest(labels: list[bool | None]) -> list[bool | None]:
+    """Labels with the undecided ones taken from the nearest decided; of two at one distance, main text wins."""
+    near: list[tuple[float, bool | None]] = [(math.inf, None)] * len(labels)
+    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
+        distance, last = math.inf, None
+        for i in order:
+            distance, last = (0, labels[i]) if labels[i] is not None else (distance + 1, last)
+            if distance < near[i][0] or distance == near[i][0] and last:
+                near[i] = distance, last
+    return [label for _, label in near]
 
 
 def main_text(page: str | None) -> str:
     """Main text of a page, one block a line; empty if there is none."""
     blocks = _blocks(page or "")
-    has_article = any(b.in_article and not b.framed for b in blocks)
-    labels = [_label(b, has_article) for b in blocks]
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    kept = []
-    for i, (block, label) in enumerate(zip(blocks, labels, strict=True)):
-        if label is None:
-            # Of two neighbours at one distance, main text wins; a page of undecided blocks is all text.
-            label = max(((-abs(i - j), labels[j]) for j in decided), default=(0, True))[1]
-        if label:
-            kept.append(block.text)
-    return "\n".join(kept)
+    counts = [(0, 0) if b.framed else _stops(b.text) for b in blocks]
+    known = sum(s for s, _ in counts) >= KNOWN_STOPS * sum(n for _, n in counts)
+    labels = [_label(b, s / max(1, n), known) for b, (s, n) in zip(blocks, counts, strict=True)]
+    # Undecided blocks of an article follow their neighbours in it, and are text if none is decided.
+    articles: dict[int, list[int]] = defaultdict(list)
+    for i, block in enumerate(blocks):
+        if block.article and not block.framed:
+            articles[block.article].append(i)
+    for places in articles.values():
+        for i, label in zip(places, _nearest([labels[i] for i in places]), strict=True):
+            labels[i] = label is not False
+    # Beside an article with text, undecided blocks are frame; elsewhere a page of undecided blocks is all text.
+    if any(labels[i] for places in articles.values() for i in places):
+        labels = [bool(label) for label in labels]
+    else:
+        labels = _nearest(labels)
+    return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label is not False)
 
 
 def page_text(column):

@@ -59,3 +59,22 @@ def test_main_text_of_pages(spark):
     assert main_text(plain).endswith("with them.\nShort.") and "One" not in main_text(plain)
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "just text")], "page_id long, html string")
     assert [r[0] for r in pages.select(page_text(F.col("html"))).collect()][:2] == ["", ""]
+
+
+STORY = "It was the end of the day and he was to be with them. " * 5
+
+
+def test_story_outside_of_article_elements_is_kept():
+    teaser = "<article><h2><a href=x>Another story of the day</a></h2><p>Short.</p></article>"
+    assert main_text(f"<div><p>{STORY}</p></div>{teaser * 3}") == STORY.strip()
+
+
+def test_names_of_layouts_drop_no_text():
+    for name in ("site-content no-sidebar", "content has-sidebar", "post-12 comments-open", "category-social", "sidebar"):
+        assert main_text(f'<div class="{name}"><p>{STORY}</p></div><div class="site-footer">Imprint</div>') == STORY.strip()
+
+
+def test_texts_without_known_stop_words_are_kept():
+    russian, code = "Вечером старый рыбак вернулся домой и долго смотрел на тёмную воду. " * 4, "x = compute(y); print(x); " * 10
+    assert main_text(f"<nav>Меню</nav><p>{russian}</p><p>Конец.</p>") == f"{russian.strip()}\nКонец."
+    assert main_text(f"<p>{STORY}</p><pre>{code}</pre><p>{STORY}</p>").split("\n")[1] == code.strip()
