@@ -52,12 +52,18 @@ from ledgerline.operators import (
     validity_intervals as validity_intervals_op,
 )
 from ledgerline.plans import customers as customer_plans
-from ledgerline.plans import gold, quality, reports, segments, silver, warehouse
-from ledgerline.schemas import BRONZE, GOLD, GOLD_CUSTOMER_LENGTHS
+from ledgerline.plans import gold, increments, quality, reports, segments, silver, warehouse
+from ledgerline.schemas import BRONZE, GOLD, GOLD_LENGTHS
 from ledgerline.session import scratch_path
-from ledgerline.sources import csv_lines, incremental
-from ledgerline.sources.feeds import feed_path, read_feed, read_feeds, read_sales_csv_lines
-from ledgerline.sources.store import Warehouse, full_refresh as publish_full_refresh, read_fact_layout, write_fact_layout
+from ledgerline.sources import incremental
+from ledgerline.sources.feeds import feed_path, read_feed, read_feed_export_lines, read_feeds, read_sales_csv_lines
+from ledgerline.sources.store import (
+    Warehouse,
+    full_refresh as publish_full_refresh,
+    load_if_empty as publish_if_empty,
+    read_fact_layout,
+    write_fact_layout,
+)
 from ledgerline.streaming import customers as customer_stream
 from ledgerline.streaming import sales as sales_stream
 
@@ -236,6 +242,12 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_product(silver_products(spark, source_dir), silver_categories(spark, source_dir), AS_OF)
 
 
+def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day from the first to the last order date."""
+    ordered = silver_sales(spark, source_dir).agg(F.min("sls_order_dt").alias("first"), F.max("sls_order_dt").alias("last"))
+    return gold.days_between(ordered, "first", "last")
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar covering every order year."""
     return gold.dim_date(silver_sales(spark, source_dir))
@@ -272,7 +284,7 @@ def conform_to_schema(spark: SparkSession, source_dir: str) -> DataFrame:
                                                 "gender", "create_date")])
     sources = {"customer_id": "cst_id", "first_name": "cst_firstname", "last_name": "cst_lastname",
                "marital_status": "cst_marital_status", "gender": "cst_gndr", "create_date": "cst_create_date"}
-    return conform_to_schema_op(silver_customers(spark, source_dir), schema, GOLD_CUSTOMER_LENGTHS, sources)
+    return conform_to_schema_op(silver_customers(spark, source_dir), schema, GOLD_LENGTHS["dim_customer"], sources)
 
 
 def audit_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,7 +339,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark)
     run_id = "audit-run"
     warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), AS_OF, run_id)
-    return warehouse.load_audit(store, run_id).drop("run_id")
+    return warehouse.load_audit(store, run_id).drop("run_id", "error_condition", "error_state")
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,23 +348,62 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed rows parsed from the CSV export lines (rejects quarantined)."""
-    rows, _ = csv_lines.csv_ingest(read_sales_csv_lines(spark, source_dir))
-    return rows
+    """Typed rows that the CSV export lines put into the bronze sales table (rejects quarantined)."""
+    return incremental.incremental_sales_load(_fresh_store(spark), read_sales_csv_lines(spark, source_dir))
 
 
 def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export lines that do not parse, with file, line number, text and reason."""
-    _, rejects = csv_lines.parse_sales_csv(read_sales_csv_lines(spark, source_dir))
-    return rejects
+    store = _fresh_store(spark)
+    incremental.incremental_sales_load(store, read_sales_csv_lines(spark, source_dir))
+    return incremental.read_rejects(store)
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export files loaded batch by batch, resuming after a stop."""
-    store = Warehouse(spark, scratch_path(spark, "incremental"))
+    """Export files loaded into the bronze sales table in two runs, the first stopped early."""
+    store = _fresh_store(spark)
     lines = read_sales_csv_lines(spark, source_dir)
     incremental.incremental_sales_load(store, lines, batch_files=3, max_batches=1)
-    return incremental.incremental_sales_load(store, lines, batch_files=2)
+    return incremental.incremental_sales_load(store, lines)
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table after new sales exports were carried into a loaded warehouse in two runs."""
+    store = _fresh_store(spark)
+    warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), AS_OF)
+    lines = read_sales_csv_lines(spark, source_dir)
+    increments.incremental_fact_load(store, lines, AS_OF, batch_files=3, max_batches=1)
+    return increments.incremental_fact_load(store, lines, AS_OF)
+
+
+def csv_warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.datetime = AS_OF,
+                       run_id: str | None = None) -> DataFrame:
+    """Row and reject counts of the whole warehouse loaded from CSV exports of all feeds into ``root``."""
+    store = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    return warehouse.csv_warehouse_load(store, read_feed_export_lines(spark, source_dir), as_of, run_id)
+
+
+def remove_old_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions and bytes removed per table after two refreshes, with the rows still readable."""
+    store = _fresh_store(spark)
+    for _ in range(2):
+        warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), AS_OF)
+    return warehouse.remove_old_versions(store)
+
+
+def load_if_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar after the order years and then the years 2020 to 2025 were offered to it."""
+    store = _fresh_store(spark)
+    for calendar in (dim_date(spark, source_dir), gold.calendar_for_years(spark, 2020, 2025)):
+        publish_if_empty(store, calendar, "gold", "dim_date")
+    return store.read("gold", "dim_date")
+
+
+def fact_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored facts of the customer and of the product version with the greatest keys."""
+    facts = fact_layout(spark, source_dir)
+    keys = facts.agg(F.max("customer_key").alias("customer"), F.max("product_key").alias("product")).first()
+    return gold.fact_lookup(facts, keys["customer"], keys["product"])
 
 
 def _stream_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -361,12 +412,12 @@ def _stream_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stream_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver sales built by the streaming cleanser, read back."""
+    """The silver sales table filled by the streaming cleanser."""
     root = scratch_path(spark, "stream-sales")
-    query = sales_stream.sales_ingest_query(_stream_feed(spark, source_dir, "crm_sales_details"),
-                                            f"{root}/silver_sales", f"{root}/_checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/silver_sales")
+    store = Warehouse(spark, f"{root}/tables")
+    sales_stream.sales_ingest_query(_stream_feed(spark, source_dir, "crm_sales_details"), store,
+                                    f"{root}/_checkpoint").awaitTermination()
+    return store.read("silver", "crm_sales_details")
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,13 +431,13 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver customers built by the streaming upsert, read back."""
+    """The silver customer table kept by the streaming upsert."""
     root = scratch_path(spark, "stream-customers")
     store = Warehouse(spark, f"{root}/tables")
     query = customer_stream.customer_upsert_query(_stream_feed(spark, source_dir, "crm_cust_info"),
                                                   store, f"{root}/_checkpoint")
     query.awaitTermination()
-    return customer_stream.read_upserted_customers(store)
+    return store.read("silver", "crm_cust_info")
 
 
 # -- data quality ----------------------------------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import date_key
 from ledgerline.operators import (
     bounded_broadcast,
+    date_literal,
     lookup_key,
     lookup_version_key,
     surrogate_keys,
@@ -132,10 +133,15 @@ def calendar(days: DataFrame, column: str = "full_date") -> DataFrame:
     )
 
 
+def days_between(bounds: DataFrame, first: str, last: str) -> DataFrame:
+    """One row ``full_date`` per day from ``first`` to ``last`` of each row, both included; none if either is NULL."""
+    return bounds.filter(F.col(first) <= F.col(last)).select(F.explode(F.sequence(first, last)).alias("full_date"))
+
+
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("full_date"))
+    return days_between(spark.range(1).select(date_literal(start).alias("first"), date_literal(end).alias("last")),
+                        "first", "last")
 
 
 def dim_date(sales: DataFrame, date_col: str = "sls_order_dt") -> DataFrame:
@@ -144,10 +150,9 @@ def dim_date(sales: DataFrame, date_col: str = "sls_order_dt") -> DataFrame:
     The year bounds come from one aggregate over the date column (pruned to
     that column at the scan); the days are generated from them.
     """
-    bounds = sales.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
-    days = bounds.select(F.explode(F.sequence(F.make_date(F.year("lo"), F.lit(1), F.lit(1)),
-                                              F.make_date(F.year("hi"), F.lit(12), F.lit(31)))).alias("full_date"))
-    return calendar(days)
+    years = sales.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).select(
+        F.make_date(F.year("lo"), F.lit(1), F.lit(1)).alias("first"), F.make_date(F.year("hi"), F.lit(12), F.lit(31)).alias("last"))
+    return calendar(days_between(years, "first", "last"))
 
 
 def calendar_for_years(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
@@ -183,14 +188,14 @@ def fact_lines(sales: DataFrame, customers: DataFrame, products: DataFrame, as_o
 FACT_ORDER = ("date_key", "customer_key", "product_key", "quantity", "unit_price", "total_amount")
 
 
-def number_facts(lines: DataFrame) -> DataFrame:
-    """Add ``sale_key`` 1..n to fact rows in ``FACT_ORDER`` (NULL dates first).
+def number_facts(lines: DataFrame, start: int = 1) -> DataFrame:
+    """Add ``sale_key`` from ``start`` on, without gaps, to fact rows in ``FACT_ORDER`` (NULL dates first).
 
     The rows come back range-partitioned and sorted by that order, so the
     fact layout can be written without another shuffle.
     """
     order = [F.col(c).asc_nulls_first() for c in FACT_ORDER]
-    return surrogate_keys(lines, "sale_key", order).select(*FACT_COLUMNS)
+    return surrogate_keys(lines, "sale_key", order, start).select(*FACT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -202,9 +207,16 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, as_o
     return number_facts(fact_lines(sales, customers, products, as_of))
 
 
-def build_gold(silver: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:
-    """The two keyed dimensions and the calendar from silver tables (facts built separately)."""
-    customers = dim_customer(silver["crm_cust_info"], as_of)
-    products = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], as_of)
-    return {"dim_customer": customers, "dim_product": products,
-            "dim_date": dim_date(silver["crm_sales_details"])}
+def fact_lookup(facts: DataFrame, customer_key: int | None, product_key: int | None) -> DataFrame:
+    """All facts of one customer and all of one product version, told apart by ``lookup``.
+
+    A fact with both keys appears under each; a key without facts gives none.
+    On stored facts each filter reaches the scan, where the key ranges and Bloom
+    filters of the files (see ``sources.store``) skip those without the key.
+    """
+    columns = [c for c in FACT_COLUMNS if c not in ("sale_key", "created_date")]
+
+    def found(lookup: str, key: str, value: int | None) -> DataFrame:
+        return facts.filter(F.col(key) == F.lit(value)).select(F.lit(lookup).alias("lookup"), *columns)
+
+    return found("customer", "customer_key", customer_key).unionByName(found("product", "product_key", product_key))

@@ -40,8 +40,8 @@ CUSTOMER_RECENCY = ("cst_create_date",)
 CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def cleanse_customer_columns(df: DataFrame) -> DataFrame:
-    """Trim names and decode marital status and gender of raw customer rows."""
+def cleanse_customer_columns(df: DataFrame, *keep: str) -> DataFrame:
+    """Trim names and decode marital status and gender of raw customer rows; ``keep`` names further columns."""
     return df.select(
         "cst_id",
         "cst_key",
@@ -50,6 +50,7 @@ def cleanse_customer_columns(df: DataFrame) -> DataFrame:
         decode_code("cst_marital_status", MARITAL_CODES).alias("cst_marital_status"),
         decode_code("cst_gndr", GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
+        *keep,
     )
 
 

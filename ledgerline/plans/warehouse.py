@@ -18,20 +18,22 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import primary_key_violations
+from ledgerline.operators import conform_to_schema, primary_key_violations
 from ledgerline.plans.gold import calendar_for_years, dim_customer, dim_product, fact_lines, number_facts
 from ledgerline.plans.silver import build_silver
-from ledgerline.schemas import BRONZE, FEED_NAMES
+from ledgerline.schemas import BRONZE, FEED_NAMES, GOLD, GOLD_LENGTHS
+from ledgerline.sources.csv_lines import DEFAULT_MAX_ERRORS, check_reject_limit, parse_feed_lines
+from ledgerline.sources.incremental import LOADED_FILES, REJECTS, REJECTS_SCHEMA
 from ledgerline.sources.store import (
     TableVersion,
     Warehouse,
     new_run_id,
     order_period_columns,
-    read_fact_layout,
     write_fact_layout,
 )
 
@@ -45,15 +47,37 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("started_at", T.TimestampNTZType()),
     T.StructField("ended_at", T.TimestampNTZType()),
     T.StructField("duration_seconds", T.LongType()),
+    T.StructField("error_condition", T.StringType()),
+    T.StructField("error_state", T.StringType()),
 ])
 
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 FACT_SORT = ["date_key", "customer_key", "product_key"]
+#: Quarantine of the lines that a load from exports of all feeds rejected.
+FEED_REJECTS = "feed_export_rejects"
 
 
 class KeyCheckFailed(RuntimeError):
     """Raised when a gold table breaks a primary or foreign key; nothing is published."""
 
+    condition, sql_state = "KEY_CHECK_FAILED", "23000"
+
+
+def error_code(error: BaseException | None) -> tuple[str, str]:
+    """The condition (Spark's name of the error) and the SQL state of a failed load.
+
+    The first error of the chain of causes that has a condition decides; errors
+    from outside Spark give their class name and the state of a general error.
+    """
+    cause = error
+    while cause is not None:
+        if hasattr(cause, "sql_state"):
+            return cause.condition, cause.sql_state
+        if isinstance(cause, PySparkException) and cause.getCondition():
+            return cause.getCondition(), cause.getSqlState() or "HY000"
+        cause = cause.__cause__
+    return type(error).__name__, "HY000"
+
 
 def audit_path(store: Warehouse) -> str:
     return f"{store.root}/audit/load_log"
@@ -91,16 +115,19 @@ class _AuditLog:
         try:
             version = load()
         except Exception as exc:
-            self._record(table, None, "failed", str(exc), started)
+            self.record(table, None, started, exc)
             raise
-        self._record(table, version.row_count, "success", None, started)
+        self.record(table, version.row_count, started)
         return version
 
-    def _record(self, table, rows, status, error, started) -> None:
+    def record(self, table: str, rows: int | None, started: dt.datetime, error: Exception | None = None) -> None:
+        """Add the row of one table load that ends now."""
         ended = _now()
+        outcome = ("success", None) if error is None else ("failed", str(error))
+        code = (None, None) if error is None else error_code(error)
         with self._lock:
-            self.rows.append((self.run_id, self.layer, table, rows, status, error, started, ended,
-                              max(0, int((ended - started).total_seconds()))))
+            self.rows.append((self.run_id, self.layer, table, rows, *outcome, started, ended,
+                              max(0, int((ended - started).total_seconds())), *code))
 
     @contextmanager
     def until_published(self) -> Iterator[None]:
@@ -110,7 +137,7 @@ class _AuditLog:
         except Exception as exc:
             with self._lock:
                 if all(r[4] == "success" for r in self.rows):
-                    self.rows = [(*r[:3], None, "failed", str(exc), *r[6:]) for r in self.rows]
+                    self.rows = [(*r[:3], None, "failed", str(exc), *r[6:9], *error_code(exc)) for r in self.rows]
             raise
         finally:
             self.flush()
@@ -158,7 +185,42 @@ def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | Non
     with audit.until_published():
         staged = audit.run_all(loads)
         versions = [staged[name] for name in FEED_NAMES]
-        store.publish("bronze", versions)
+        # The sales table starts anew, so exports appended to it before are to be loaded again.
+        store.publish("bronze", versions, drop=(LOADED_FILES, REJECTS))
+    return _counts(versions, store.spark)
+
+
+def load_bronze_from_exports(store: Warehouse, lines: DataFrame, run_id: str | None = None,
+                             max_errors: int = DEFAULT_MAX_ERRORS) -> DataFrame:
+    """Load the six bronze tables from the lines of CSV exports and publish them together.
+
+    ``lines`` has ``file_name, line_no, feed, line``.  All lines are parsed and
+    written in one pass, a folder per feed, and those folders are the tables.
+    Rejected lines go to the quarantine table ``bronze.feed_export_rejects``; a
+    file with more than ``max_errors`` of them fails the load.  Returns
+    ``table_name, row_count`` per table.
+    """
+    run_id = run_id or new_run_id()
+    store.create_databases()
+    audit, started = _AuditLog(store, run_id, "bronze"), _now()
+    parsed = parse_feed_lines(lines).withColumn("rejected", F.col("reason").isNotNull())
+    counts = {name: F.count_if((F.col("feed") == name) & ~F.col("rejected")) for name in FEED_NAMES}
+    seen: dict[str, int] = {}
+    with audit.until_published():
+        try:
+            written = store.stage(parsed, "bronze", FEED_REJECTS, run_id, ["rejected", "feed"], metrics=counts, observed=seen)
+            rejects = store.written(FEED_REJECTS, f"{written.path}/rejected=true", written.row_count - sum(seen.values()),
+                                    run_id, T.StructType([*REJECTS_SCHEMA.fields, T.StructField("feed", T.StringType())]))
+            check_reject_limit(store.read_version(rejects), max_errors)
+        except Exception as exc:
+            for name in FEED_NAMES:
+                audit.record(name, None, started, exc)
+            raise
+        versions = [store.written(name, f"{written.path}/rejected=false/feed={name}", seen[name], run_id, BRONZE[name])
+                    for name in FEED_NAMES]
+        for v in versions:
+            audit.record(v.table_name, v.row_count, started)
+        store.publish("bronze", [*versions, rejects], drop=(LOADED_FILES, REJECTS))
     return _counts(versions, store.spark)
 
 
@@ -170,8 +232,10 @@ def load_silver(store: Warehouse, as_of: dt.datetime, run_id: str | None = None)
     silver = build_silver(bronze, as_of)
     audit = _AuditLog(store, run_id, "silver")
     with audit.until_published():
-        staged = audit.run_all({name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id))
-                                for name in FEED_NAMES})
+        read = store.current("bronze")
+        staged = audit.run_all({
+            name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id, sources=read[n].paths))
+            for name in FEED_NAMES})
         versions = [staged[name] for name in FEED_NAMES]
         store.publish("silver", versions)
     return _counts(versions, store.spark)
@@ -182,14 +246,19 @@ def _calendar_years(sales: DataFrame) -> tuple[int, int] | None:
     return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
 
 
-def _check_keys(staged: dict[str, DataFrame]) -> None:
+PRIMARY_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim_date": "date_key",
+                "fact_sales": "sale_key"}
+
+
+def _check_keys(staged: dict[str, DataFrame], changed: tuple[str, ...] = GOLD_TABLES) -> None:
     """Fail unless every primary key is non-NULL and unique and every fact key has its dimension row.
 
-    All checks run in one job: each contributes one small count row.
+    All checks run in one job: each contributes one small count row.  Tables
+    not in ``changed`` were checked when they were published.
     """
     checks = []
-    for table, key in (("dim_customer", "customer_key"), ("dim_product", "product_key"),
-                       ("dim_date", "date_key"), ("fact_sales", "sale_key")):
+    for table in changed:
+        key = PRIMARY_KEYS[table]
         bad = primary_key_violations(staged[table].select(key), [key])
         checks.append(bad.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(f"{table}.{key} is NULL or repeated").alias("problem"), "n"))
@@ -226,7 +295,7 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
         years = _calendar_years(sales)
         existing = store.current("gold").get("dim_date")
         if existing is not None:
-            have = spark.read.parquet(existing.path).agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
+            have = store.read_version(existing).agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
             if years is None or (have["lo"] is not None and have["lo"] <= years[0] and have["hi"] >= years[1]):
                 return store.adopt(existing, run_id)
         # Without a dated line there is no year to cover, and the calendar is empty.
@@ -235,46 +304,47 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
 
     with audit.until_published():
         staged = _stage_gold(store, audit, silver, as_of, run_id, calendar_version)
-        tables = {name: (read_fact_layout(spark, v.path) if name == "fact_sales" else spark.read.parquet(v.path))
-                  for name, v in staged.items()}
-        _check_keys(tables)
+        _check_keys({name: store.read_version(v) for name, v in staged.items()})
         store.publish("gold", [staged[t] for t in GOLD_TABLES])
     return _counts([staged[t] for t in GOLD_TABLES], spark)
 
 
 def _stage_gold(store: Warehouse, audit: _AuditLog, silver: dict[str, DataFrame], as_of: dt.datetime, run_id: str,
                 calendar_version: Callable[[], TableVersion]) -> dict[str, TableVersion]:
-    spark = store.spark
     sales = silver["crm_sales_details"]
+    dimensions = {
+        "dim_customer": lambda: dim_customer(silver["crm_cust_info"], as_of),
+        "dim_product": lambda: dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], as_of),
+    }
+
+    def dimension(name: str) -> Callable[[], TableVersion]:
+        # A text longer than its column allows fails the load.
+        return lambda: store.stage(conform_to_schema(dimensions[name](), GOLD[name], GOLD_LENGTHS[name]), "gold", name, run_id)
+
     # The three dimensions are independent; the facts need the first two.
     staged: dict[str, TableVersion] = audit.run_all({
-        "dim_customer": lambda: store.stage(dim_customer(silver["crm_cust_info"], as_of), "gold", "dim_customer",
-                                            run_id),
-        "dim_product": lambda: store.stage(dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], as_of),
-                                           "gold", "dim_product", run_id),
-        "dim_date": calendar_version,
-    })
-
-    customers = spark.read.parquet(staged["dim_customer"].path)
-    products = spark.read.parquet(staged["dim_product"].path)
-
-    def facts_version() -> TableVersion:
-        numbered = number_facts(fact_lines(sales, customers, products, as_of))
-        path = store.version_path("gold", "fact_sales", run_id)
-        write_fact_layout(numbered, path, FACT_SORT, presorted=True)
-        store.remember_layout(path, order_period_columns(numbered).schema, ("order_year", "order_month"))
-        rows = spark.read.parquet(path).count()
-        return TableVersion("fact_sales", path, rows, run_id)
-
-    staged["fact_sales"] = audit.run("fact_sales", facts_version)
+        **{name: dimension(name) for name in dimensions}, "dim_date": calendar_version})
+    customers, products = (store.read_version(staged[name]) for name in dimensions)
+    read = store.current("silver")["crm_sales_details"].paths
+    staged["fact_sales"] = audit.run("fact_sales", lambda: write_facts(
+        store, fact_lines(sales, customers, products, as_of), run_id, sources=read))
     return staged
 
 
+def write_facts(store: Warehouse, lines: DataFrame, run_id: str, first_key: int = 1,
+                sources: tuple[str, ...] = ()) -> TableVersion:
+    """Number fact lines from ``first_key`` on and write them by order month, unpublished."""
+    numbered = number_facts(lines, first_key)
+    path = store.version_path("gold", "fact_sales", run_id)
+    write_fact_layout(numbered, path, FACT_SORT, presorted=True)
+    rows = numbered.count()
+    return store.written("fact_sales", path, rows, run_id, order_period_columns(numbered).schema, sources,
+                         partitioned=True)
+
+
 def read_gold_table(store: Warehouse, table: str) -> DataFrame:
     """A published gold table (facts without their partition columns)."""
-    if table == "fact_sales":
-        return read_fact_layout(store.spark, store.current("gold")["fact_sales"].path)
-    return store.read("gold", table)
+    return store.read("gold", table).drop("order_year", "order_month")
 
 
 def _published_by(store: Warehouse, layer: str, run_id: str, tables) -> bool:
@@ -288,7 +358,8 @@ def _finish_layer(store: Warehouse, layer: str, run_id: str, tables) -> None:
     fs, path = store._fs(audit_path(store))
     seen = set()
     if fs.exists(path):
-        seen = {r[0] for r in read_audit(store, run_id).filter(F.col("layer") == layer).select("table_name").collect()}
+        done = read_audit(store, run_id).filter((F.col("layer") == layer) & (F.col("status") == "success"))
+        seen = {r[0] for r in done.select("table_name").collect()}
     audit = _AuditLog(store, run_id, layer)
     for table in tables:
         if table not in seen:
@@ -296,18 +367,11 @@ def _finish_layer(store: Warehouse, layer: str, run_id: str, tables) -> None:
     audit.flush()
 
 
-def warehouse_refresh(store: Warehouse, feeds: dict[str, DataFrame], as_of: dt.datetime,
-                      run_id: str | None = None) -> DataFrame:
-    """Create the databases and run the bronze, silver and gold loads in order.
-
-    A layer starts only after the previous one published.  Pass the
-    ``run_id`` of a stopped run to resume it: layers that run already
-    published are completed in catalog and audit log, the rest are rebuilt.  Returns ``layer,
-    table_name, row_count`` for the 16 published tables.
-    """
+def _refresh(store: Warehouse, load_bronze_layer: Callable[[str], DataFrame], as_of: dt.datetime,
+             run_id: str | None) -> DataFrame:
     run_id = run_id or new_run_id()
     store.create_databases()
-    loads = (("bronze", FEED_NAMES, lambda: load_bronze(store, feeds, run_id)),
+    loads = (("bronze", FEED_NAMES, lambda: load_bronze_layer(run_id)),
              ("silver", FEED_NAMES, lambda: load_silver(store, as_of, run_id)),
              ("gold", GOLD_TABLES, lambda: load_gold(store, as_of, run_id)))
     for layer, tables, load in loads:
@@ -315,8 +379,54 @@ def warehouse_refresh(store: Warehouse, feeds: dict[str, DataFrame], as_of: dt.d
             _finish_layer(store, layer, run_id, tables)
         else:
             load()
-    rows = []
+    return store.spark.createDataFrame(
+        [(layer, t, store.current(layer)[t].row_count) for layer, tables, _ in loads for t in tables],
+        "layer string, table_name string, row_count bigint")
+
+
+def warehouse_refresh(store: Warehouse, feeds: dict[str, DataFrame], as_of: dt.datetime,
+                      run_id: str | None = None) -> DataFrame:
+    """Create the databases and run the bronze, silver and gold loads in order.
+
+    A layer starts only after the previous one published.  Pass the
+    ``run_id`` of a stopped run to resume it: layers that run already
+    published are completed in catalog and audit log, the rest are rebuilt.  Returns ``layer,
+    table_name, row_count`` for the 16 published tables.
+    """
+    return _refresh(store, lambda run: load_bronze(store, feeds, run), as_of, run_id)
+
+
+def csv_warehouse_load(store: Warehouse, lines: DataFrame, as_of: dt.datetime, run_id: str | None = None,
+                       max_errors: int = DEFAULT_MAX_ERRORS) -> DataFrame:
+    """Load bronze, silver and gold from CSV exports of all six feeds.
+
+    Like ``warehouse_refresh``, but bronze comes from export lines (see
+    ``load_bronze_from_exports``).  The result has the column
+    ``rejected_lines`` besides: lines left out of a bronze table, 0 elsewhere.
+    """
+    counts = _refresh(store, lambda run: load_bronze_from_exports(store, lines, run, max_errors), as_of, run_id)
+    rejected = (store.read("bronze", FEED_REJECTS).groupBy(F.lit("bronze").alias("layer"), F.col("feed").alias("table_name"))
+                .agg(F.count(F.lit(1)).alias("rejected_lines")))
+    return (counts.join(rejected, ["layer", "table_name"], "left")
+            .select("layer", "table_name", "row_count", F.coalesce("rejected_lines", F.lit(0).cast("bigint")).alias("rejected_lines")))
+
+
+def remove_old_versions(store: Warehouse, keep: int = 1) -> DataFrame:
+    """Free the storage of superseded table versions; returns one row per warehouse table.
+
+    Run it with the ``Warehouse`` object that did the loads: only versions this
+    object wrote are deleted (see ``Warehouse.remove_old_versions``), whichever
+    load, export or stream wrote them.  ``row_count`` is counted by reading the
+    table afterwards.  The audit table is never touched.
+    """
+    removed = {(r.layer, r.table_name): r for r in store.remove_old_versions(keep)}
+    rows = None
     for layer, tables in (("bronze", FEED_NAMES), ("silver", FEED_NAMES), ("gold", GOLD_TABLES)):
-        current = store.current(layer)
-        rows += [(layer, t, current[t].row_count) for t in tables]
-    return store.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+        for table in tables:
+            r = removed[layer, table]
+            counted = store.read(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count",
+                F.lit(r.versions_removed).cast("bigint").alias("versions_removed"),
+                F.lit(r.bytes_freed).cast("bigint").alias("bytes_freed"))
+            rows = counted if rows is None else rows.unionByName(counted)
+    return rows

@@ -66,40 +66,20 @@ SALES_CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Raw lines of CSV exports of all feeds; ``feed`` names the table a line belongs to.
+FEED_EXPORT_LINES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 # The sales feed as parsed from CSV exports: the source line plus the nine fields.
 SALES_CSV_ROWS = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + list(BRONZE["crm_sales_details"].fields)
 )
 
-SILVER = {
-    "crm_cust_info": BRONZE["crm_cust_info"],
-    "crm_prd_info": T.StructType([
-        T.StructField("prd_id", T.LongType()),
-        T.StructField("cat_id", T.StringType()),
-        T.StructField("prd_key", T.StringType()),
-        T.StructField("prd_nm", T.StringType()),
-        T.StructField("prd_cost", T.IntegerType()),
-        T.StructField("prd_line", T.StringType()),
-        T.StructField("prd_start_dt", T.DateType()),
-        T.StructField("prd_end_dt", T.DateType()),
-    ]),
-    "crm_sales_details": T.StructType([
-        T.StructField("sls_ord_num", T.StringType()),
-        T.StructField("sls_prd_key", T.StringType()),
-        T.StructField("sls_cust_id", T.LongType()),
-        T.StructField("sls_order_dt", T.DateType()),
-        T.StructField("sls_ship_dt", T.DateType()),
-        T.StructField("sls_due_dt", T.DateType()),
-        T.StructField("sls_sales", T.IntegerType()),
-        T.StructField("sls_quantity", T.IntegerType()),
-        T.StructField("sls_price", T.IntegerType()),
-    ]),
-    "erp_cust_az12": BRONZE["erp_cust_az12"],
-    "erp_loc_a101": BRONZE["erp_loc_a101"],
-    "erp_px_cat_g1v2": BRONZE["erp_px_cat_g1v2"],
-}
-
 MONEY = T.DecimalType(10, 2)
 
 GOLD = {
@@ -149,13 +129,10 @@ GOLD = {
     ]),
 }
 
-# Declared character limits of the gold customer dimension, per column.
-GOLD_CUSTOMER_LENGTHS = {
-    "customer_id": 50,
-    "first_name": 100,
-    "last_name": 100,
-    "marital_status": 20,
-    "gender": 20,
+# Declared character limits of the text columns of the gold dimensions.
+GOLD_LENGTHS = {
+    "dim_customer": {"customer_id": 50, "first_name": 100, "last_name": 100, "marital_status": 20, "gender": 20},
+    "dim_product": {"product_id": 50, "product_name": 200, "category": 100, "sub_category": 100},
 }
 
 # Character limit of every text column of the bronze feeds.

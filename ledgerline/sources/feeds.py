@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerline.session import checkpoint_dir
 
-from ledgerline.schemas import BRONZE, FEED_NAMES, SALES_CSV_LINES
+from ledgerline.schemas import BRONZE, FEED_EXPORT_LINES, FEED_NAMES, SALES_CSV_LINES
 
 # Column holding the raw text of a CSV row that does not fit the declared schema.
 CORRUPT_RECORD = "_corrupt_record"
@@ -44,6 +44,11 @@ def read_sales_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _typed(spark.read.schema(SALES_CSV_LINES).parquet(feed_path(source_dir, "crm_sales_csv")), SALES_CSV_LINES)
 
 
+def read_feed_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines of the CSV exports of all feeds: ``file_name, line_no, feed, line``."""
+    return _typed(spark.read.schema(FEED_EXPORT_LINES).parquet(feed_path(source_dir, "feed_exports")), FEED_EXPORT_LINES)
+
+
 def read_csv_feed(spark: SparkSession, path: str, name: str, max_errors: int = 10) -> tuple[DataFrame, DataFrame]:
     """Read feed ``name`` from comma-separated files with one header line.
 

@@ -1,8 +1,9 @@
 """Streaming sales: continuous cleansing into silver, and daily revenue kept current.
 
 * ``sales_ingest_query`` applies the silver sales projection to every arriving
-  row and appends it with Spark's file sink, whose commit log makes each
-  micro-batch land exactly once across restarts.
+  row and appends it to the silver sales table.  Each micro-batch is published
+  under its checkpoint and number, in the same step that makes its rows
+  visible, so a batch repeated after a restart is recognised and adds nothing.
 * ``daily_revenue_query`` keeps per-day totals in the state store (one row
   per order day; no watermark, so rows arriving months late still update
   their day) and merges each micro-batch's updated days into a published,
@@ -17,23 +18,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans.silver import silver_sales_columns
-from ledgerline.sources.store import TableVersion, Warehouse
+from ledgerline.sources.store import Warehouse
 
 DAILY_TABLE = "daily_revenue"
 DAILY_LAYER = "serving"
+SILVER_SALES = "crm_sales_details"
 
 
-def sales_ingest_query(stream: DataFrame, sink_path: str, checkpoint_path: str,
+def _batch_run(store: Warehouse, batch_id: int) -> tuple[str, str]:
+    """The stream a micro-batch belongs to and the run id of the batch.
+
+    Batches count from 0 for each checkpoint; the query id names the checkpoint.
+    """
+    stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return stream, f"{stream}-batch{batch_id:012d}"
+
+
+def _append_sales(store: Warehouse):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _, run_id = _batch_run(store, batch_id)
+        current = store.current("silver").get(SILVER_SALES)
+        if current is None or run_id not in {p.run_id for p in current.parts}:
+            staged = store.stage(silver_sales_columns(batch), "silver", SILVER_SALES, run_id)
+            store.publish("silver", [store.appended("silver", staged)])
+    return append
+
+
+def sales_ingest_query(stream: DataFrame, store: Warehouse, checkpoint_path: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start cleansing the raw sales ``stream`` into Parquet at ``sink_path``.
+    """Start cleansing the raw sales ``stream`` into ``silver.crm_sales_details`` of ``store``.
 
     With ``available_now`` the query processes what has arrived and stops;
-    otherwise it runs on ``processing_time`` triggers.
+    otherwise it runs on ``processing_time`` triggers.  Every micro-batch is one
+    folder of the table; a full load of the table puts its own rows in their place.
     """
-    writer = (silver_sales_columns(stream).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint_path)
+              .foreachBatch(_append_sales(store)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(sink_path)
+    return writer.start()
 
 
 def daily_totals(stream: DataFrame) -> DataFrame:
@@ -47,9 +69,7 @@ def daily_totals(stream: DataFrame) -> DataFrame:
 
 def _merge_days(store: Warehouse):
     def merge(updated: DataFrame, batch_id: int) -> None:
-        # Batches count from 0 for each checkpoint; the query id names the checkpoint.
-        stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-        run_id = f"{stream}-batch{batch_id:012d}"
+        stream, run_id = _batch_run(store, batch_id)
         current = store.current(DAILY_LAYER).get(DAILY_TABLE)
         if current is not None and current.run_id.startswith(f"{stream}-") and current.run_id >= run_id:
             return  # already published before a restart
@@ -60,10 +80,9 @@ def _merge_days(store: Warehouse):
             if current is None:
                 merged = updated
             else:
-                previous = store.spark.read.parquet(current.path)
+                previous = store.read_version(current)
                 merged = previous.join(updated.select("order_date"), "order_date", "left_anti").unionByName(updated)
-            version = store.stage(merged, DAILY_LAYER, DAILY_TABLE, run_id)
-            store.publish(DAILY_LAYER, [TableVersion(DAILY_TABLE, version.path, version.row_count, run_id)])
+            store.publish(DAILY_LAYER, [store.stage(merged, DAILY_LAYER, DAILY_TABLE, run_id)])
         finally:
             updated.unpersist()
     return merge
