@@ -447,6 +447,11 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrivals(spark.read.parquet(feed_path(source_dir, "crm_sales_arrivals")))
 
 
+def quality_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule failures of each arriving sales load beside those of the load before."""
+    return quality.quality_history(_fresh_store(spark), spark.read.parquet(feed_path(source_dir, "crm_sales_arrivals")), AS_OF)
+
+
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated customer ids in the raw customer feed."""
     return primary_key_violations_op(read_feed(spark, source_dir, "crm_cust_info"), ["cst_id"])

@@ -18,13 +18,14 @@ from ledgerline.operators import (
 )
 from ledgerline.schemas import BRONZE_TEXT_LENGTH
 from ledgerline.sources.csv_lines import CSV_FIELDS, NUMBER_TYPES, csv_fields, integer_value
+from ledgerline.sources.store import Warehouse, new_run_id
 
 
 def _has_outer_space(c: Column) -> Column:
     return c.startswith(" ") | c.endswith(" ")
 
 
-def raw_rules(as_of: dt.date | dt.datetime) -> dict[str, tuple[str, dict[str, Column]]]:
+def raw_rules(as_of: dt.date | dt.datetime) -> dict[str, dict[str, Column]]:
     """Named failure predicates on the raw feeds, grouped by table.
 
     Each predicate is true for a failing row: exactly the conditions that the
@@ -102,6 +103,35 @@ def quality_monitor(raw: dict[str, DataFrame], silver: dict[str, DataFrame],
                     (F.col("after_value") - F.col("before_value")).alias("change")))
 
 
+HISTORY_LAYER, HISTORY_TABLE = "monitoring", "sales_load_checks"
+
+
+def quality_history(store: Warehouse, arrivals: DataFrame, as_of: dt.date | dt.datetime) -> DataFrame:
+    """Rule failures of each sales load beside those of the load before.
+
+    ``arrivals`` holds raw sales lines with ``batch_at``, the time their load
+    arrived.  Loads not seen before are counted in one pass and their counts, five
+    rows per load, join a lasting table; the comparison reads only that table.  A
+    load offered again adds nothing.  Returns ``batch_at, rule, checked, failures``
+    and the same counts of the previous load (NULL for the first).
+    """
+    known = store.current(HISTORY_LAYER).get(HISTORY_TABLE)
+    if known is not None:
+        arrivals = arrivals.join(store.read_version(known).select("batch_at").distinct(), "batch_at", "left_anti")
+    rules = raw_rules(as_of)["crm_sales_details"]
+    counted = arrivals.groupBy("batch_at").agg(
+        F.count(F.lit(1)).alias("checked"),
+        F.array(*[F.struct(F.lit(rule).alias("rule"), F.count_if(failed).alias("failures"))
+                  for rule, failed in rules.items()]).alias("counts"))
+    added = store.stage(counted.select("batch_at", "checked", F.inline("counts")), HISTORY_LAYER, HISTORY_TABLE, new_run_id())
+    if added.row_count or known is None:
+        store.publish(HISTORY_LAYER, [store.appended(HISTORY_LAYER, added)])
+    before = Window.partitionBy("rule").orderBy("batch_at")
+    return store.read(HISTORY_LAYER, HISTORY_TABLE).select(
+        "batch_at", "rule", "checked", "failures", F.lag("checked").over(before).alias("previous_checked"),
+        F.lag("failures").over(before).alias("previous_failures"))
+
+
 def _counts_as_values(df: DataFrame, rules: dict[str, Column], table: str) -> DataFrame:
     counted = count_rule_failures(df, rules, table)
     rows = counted.select(F.concat(F.lit("row_count:"), F.col("table_name")).alias("rule"),

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import conform_to_schema, primary_key_violations
 from ledgerline.plans.gold import calendar_for_years, dim_customer, dim_product, fact_lines, number_facts
+from ledgerline.plans.quality import raw_rules
 from ledgerline.plans.silver import build_silver
 from ledgerline.schemas import BRONZE, FEED_NAMES, GOLD, GOLD_LENGTHS
 from ledgerline.sources.csv_lines import DEFAULT_MAX_ERRORS, check_reject_limit, parse_feed_lines
@@ -164,6 +165,29 @@ def load_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
     return read_audit(store, run_id)
 
 
+QUALITY_SCHEMA = "run_id string, table_name string, rule string, checked bigint, failures bigint"
+
+
+def _quality_path(store: Warehouse) -> str:
+    return f"{store.root}/audit/quality_log"
+
+
+def compare_runs(store: Warehouse, before: str, after: str) -> DataFrame:
+    """Rule failures of the raw feeds in two bronze loads, from the counts taken while they were written.
+
+    Returns ``table_name, rule, checked_before, failures_before, checked_after, failures_after``; no
+    table is read again.
+    """
+    log = store.spark.read.schema(QUALITY_SCHEMA).parquet(_quality_path(store))
+
+    def run(run_id: str, suffix: str) -> DataFrame:
+        # A resumed run can have loaded a table more than once; its last rows agree with the first.
+        return log.filter(F.col("run_id") == run_id).groupBy("table_name", "rule").agg(
+            F.max("checked").alias(f"checked_{suffix}"), F.max("failures").alias(f"failures_{suffix}"))
+
+    return run(before, "before").join(run(after, "after"), ["table_name", "rule"], "full")
+
+
 def _counts(versions: list[TableVersion], spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(v.table_name, v.row_count) for v in versions],
                                  "table_name string, row_count bigint")
@@ -172,21 +196,26 @@ def _counts(versions: list[TableVersion], spark: SparkSession) -> DataFrame:
 def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
     """Load the six raw feeds into typed bronze tables and publish them together.
 
-    Values are stored unchanged under the declared bronze schema.  Returns
-    ``table_name, row_count`` per table.
+    Values are stored unchanged under the declared bronze schema.  Failures of
+    the quality rules are counted while the tables are written and kept per run
+    (see ``compare_runs``).  Returns ``table_name, row_count`` per table.
     """
     run_id = run_id or new_run_id()
     store.create_databases()
     audit = _AuditLog(store, run_id, "bronze")
-    loads = {}
+    loads, failures = {}, {name: {} for name in FEED_NAMES}
+    rules = raw_rules(dt.date.today())
     for name in FEED_NAMES:
+        checks = {rule: F.count_if(failed) for rule, failed in rules.get(name, {}).items()}
         typed = feeds[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])
-        loads[name] = lambda df=typed, n=name: store.stage(df, "bronze", n, run_id)
+        loads[name] = lambda df=typed, n=name, c=checks: store.stage(df, "bronze", n, run_id, metrics=c, observed=failures[n])
     with audit.until_published():
         staged = audit.run_all(loads)
         versions = [staged[name] for name in FEED_NAMES]
         # The sales table starts anew, so exports appended to it before are to be loaded again.
         store.publish("bronze", versions, drop=(LOADED_FILES, REJECTS))
+    quality = [(run_id, name, rule, staged[name].row_count, n) for name in FEED_NAMES for rule, n in failures[name].items()]
+    store.spark.createDataFrame(quality, QUALITY_SCHEMA).coalesce(1).write.mode("append").parquet(_quality_path(store))
     return _counts(versions, store.spark)
 
 

@@ -13,7 +13,7 @@ The load time of the jobs is 2026-01-01 00:00:00.
 
 from __future__ import annotations
 
-from ledgerline.schemas import BRONZE
+from ledgerline.schemas import BRONZE, BRONZE_TEXT_LENGTH
 
 _AS_OF_DATE = "DATE '2026-01-01'"
 _AS_OF_TS = "TIMESTAMP '2026-01-01 00:00:00'"
@@ -339,6 +339,51 @@ PARSED_SALES_CSV_ROWS = _with(_CSV_SPLIT_CTE, _CSV_TYPED_CTE) + "SELECT file_nam
     (f"CASE WHEN trim({n}_raw, ' ') = '' THEN NULL ELSE {n}_value END AS {n}" if n in _CSV_NUMBER_TYPES
      else f"nullif({n}_raw, '') AS {n}") for n in _CSV_FIELDS) + f" FROM csv_typed WHERE n_fields = 9 AND {_CSV_GOOD}"
 
+_SALES_WITH_EXPORTS_CTE = f"""sales_with_exports AS (SELECT {", ".join(_CSV_FIELDS)} FROM crm_sales_details
+UNION ALL SELECT {", ".join(_CSV_FIELDS)} FROM ({PARSED_SALES_CSV_ROWS}))"""
+
+# Facts of the sales feed and the sales exports together, without their numbers.
+FACTS_WITH_EXPORTS = _with(_SALES_WITH_EXPORTS_CTE, *[
+    c.replace("FROM crm_sales_details", "FROM sales_with_exports") for c in _STAR]) + """SELECT customer_key, product_key,
+  date_key, quantity, unit_price, total_amount, created_date FROM facts"""
+
+_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "date": "DATE", "timestamp_ntz": "TIMESTAMP", "string": "VARCHAR"}
+_FORMS = {"bigint": "[+-]?[0-9]+", "int": "[+-]?[0-9]+", "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+          "timestamp_ntz": "[0-9]{4}-[0-9]{2}-[0-9]{2}"}
+
+
+def _export_field(i: int, kind: str) -> tuple[str, str]:
+    """Value of the field at position ``i`` of an export line, and the test it must pass."""
+    raw = f"fields[{i + 1}]"
+    if kind == "string":
+        return f"nullif({raw}, '')", f"length({raw}) <= {BRONZE_TEXT_LENGTH}"
+    text = f"trim({raw}, ' ')"
+    value = f"CASE WHEN regexp_full_match({text}, '{_FORMS[kind]}') THEN TRY_CAST({text} AS {_DUCK_TYPES[kind]}) END"
+    return value, f"({text} = '' OR ({value}) IS NOT NULL)"
+
+
+_EXPORT_LINES_CTE = """export_lines AS (
+  SELECT feed, string_split(regexp_replace(line, '\\r$', ''), ',') AS fields FROM feed_exports
+  WHERE line_no <> 1 AND trim(regexp_replace(line, '\\r$', ''), ' ') <> '')"""
+
+
+def _export_feed_cte(name: str) -> str:
+    typed = [(f.name, *_export_field(i, f.dataType.simpleString())) for i, f in enumerate(BRONZE[name].fields)]
+    return (f"{name} AS (SELECT " + ", ".join(f"{value} AS {column}" for column, value, _ in typed)
+            + f" FROM export_lines WHERE feed = '{name}' AND len(fields) = {len(typed)} AND "
+            + " AND ".join(test for _, _, test in typed) + ")")
+
+
+# The rows of every warehouse table loaded from exports of all feeds: the counts above over the
+# parsed exports in place of the feeds, and the lines each feed loses.
+WAREHOUSE_ROW_COUNTS_FROM_EXPORTS = _with(
+    _EXPORT_LINES_CTE, *[_export_feed_cte(name) for name in BRONZE],
+    "row_counts AS (" + WAREHOUSE_ROW_COUNTS + ")",
+    "line_counts AS (SELECT feed, count(*) AS n FROM export_lines GROUP BY feed)",
+) + """SELECT layer, table_name, row_count,
+  CASE WHEN layer = 'bronze' THEN coalesce(n, 0) - row_count ELSE 0 END AS rejected_lines
+FROM row_counts LEFT JOIN line_counts ON feed = table_name"""
+
 # -- streaming results -------------------------------------------------------------------------
 
 DAILY_REVENUE = _with(SILVER_SALES_CTE) + """SELECT sls_order_dt AS order_date, count(*) AS lines,
@@ -682,3 +727,23 @@ REVENUE_BY_GENDER_AND_MARITAL_STATUS = _with(*_STAR) + """SELECT c.gender, c.mar
   CAST(coalesce(sum(f.total_amount), 0) AS DECIMAL(20,2)) AS revenue, count(*) AS lines,
   count(DISTINCT f.customer_key) AS customers
 FROM facts f JOIN dim_customer c ON f.customer_key = c.customer_key GROUP BY 1, 2"""
+
+FAILURES_PER_SALES_LOAD = f"""WITH checks AS (SELECT batch_at, unnest([
+    {{'rule': 'bad_order_date', 'failed': ({_parsed("sls_order_dt")}) IS NULL}},
+    {{'rule': 'bad_ship_date', 'failed': ({_parsed("sls_ship_dt")}) IS NULL}},
+    {{'rule': 'bad_due_date', 'failed': ({_parsed("sls_due_dt")}) IS NULL}},
+    {{'rule': 'bad_amount', 'failed': sls_sales IS NULL OR sls_sales <= 0
+      OR sls_sales <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))}},
+    {{'rule': 'bad_price', 'failed': sls_price IS NULL OR sls_price <= 0}}]) AS c FROM crm_sales_arrivals),
+  loads AS (SELECT batch_at, c.rule AS rule, count(*) AS checked, count(*) FILTER (WHERE c.failed) AS failures
+    FROM checks GROUP BY ALL)
+SELECT *, lag(checked) OVER w AS previous_checked, lag(failures) OVER w AS previous_failures
+FROM loads WINDOW w AS (PARTITION BY rule ORDER BY batch_at)"""
+
+DAYS_FROM_FIRST_TO_LAST_ORDER = _with(SILVER_SALES_CTE) + """SELECT CAST(unnest(generate_series(min(sls_order_dt),
+  max(sls_order_dt), INTERVAL 1 DAY)) AS DATE) AS full_date FROM silver_sales"""
+
+FACTS_OF_GREATEST_KEYS = _with(*_STAR) + """SELECT 'customer' AS lookup, customer_key, product_key, date_key, quantity,
+  unit_price, total_amount FROM facts WHERE customer_key = (SELECT max(customer_key) FROM facts)
+UNION ALL SELECT 'product', customer_key, product_key, date_key, quantity, unit_price, total_amount
+FROM facts WHERE product_key = (SELECT max(product_key) FROM facts)"""

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 FEEDS = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-         "erp_px_cat_g1v2", "crm_sales_csv")
+         "erp_px_cat_g1v2", "crm_sales_csv", "crm_sales_arrivals", "feed_exports")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -63,7 +63,7 @@ def test_incremental_load_survives_stops_and_changing_batches(spark, sf_small, t
 
     monkeypatch.setattr(store, "publish", stopped)
     with pytest.raises(KeyboardInterrupt):
-        incremental.load_next_batch(store, lines, 2)
+        incremental.incremental_sales_load(store, lines, batch_files=2)
     monkeypatch.undo()
 
     loaded = incremental.incremental_sales_load(Warehouse(spark, root), lines, batch_files=2)

@@ -156,7 +156,7 @@ def test_resume_after_a_stop_between_manifest_and_catalog(spark, sf_small, tmp_p
 
 def test_tables_of_others_are_never_dropped(spark, sf_small, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS bronze")
-    spark.sql("DROP TABLE IF EXISTS bronze.crm_sales_details")
+    spark.sql("DROP VIEW IF EXISTS bronze.crm_sales_details")
     folder = str(tmp_path / "theirs")
     spark.range(3).write.option("path", folder).saveAsTable("bronze.crm_sales_details")
     with pytest.warns(UserWarning, match="left as it is"):

@@ -82,6 +82,11 @@ CASES = {
     "repeat_purchase_rate": ref.REPEAT_PURCHASE_RATE,
     "product_pairs": ref.PRODUCT_PAIRS_IN_THREE_ORDERS,
     "age_band_revenue": ref.AGE_BAND_REVENUE,
+    "quality_history": ref.FAILURES_PER_SALES_LOAD,
+    "date_spine": ref.DAYS_FROM_FIRST_TO_LAST_ORDER,
+    "load_if_empty": ref.DIM_DATE,
+    "fact_lookup": ref.FACTS_OF_GREATEST_KEYS,
+    "csv_warehouse_load": ref.WAREHOUSE_ROW_COUNTS_FROM_EXPORTS,
     "revenue_by_segment": ref.REVENUE_BY_GENDER_AND_MARITAL_STATUS,
 }
 
@@ -94,3 +99,11 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference(spark, sf_small, name):
     assert_same(getattr(jobs, name)(spark, sf_small), duck(sf_small), CASES[name], name)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_facts_with_exports_match_reference(spark, folder, request):
+    source = request.getfixturevalue(folder)
+    facts = jobs.incremental_fact_load(spark, source)
+    assert sorted(r[0] for r in facts.select("sale_key").collect()) == list(range(1, facts.count() + 1))
+    assert_same(facts.drop("sale_key"), duck(source), ref.FACTS_WITH_EXPORTS, "incremental_fact_load")

@@ -10,7 +10,7 @@ from ledgerline.plans.silver import silver_customers, silver_sales
 from ledgerline.schemas import BRONZE
 from ledgerline.sources.feeds import read_feed
 from ledgerline.sources.store import Warehouse
-from ledgerline.streaming import customer_upsert_query, daily_revenue_query, read_upserted_customers, sales_ingest_query
+from ledgerline.streaming import customer_upsert_query, daily_revenue_query, sales_ingest_query
 from ledgerline.streaming.sales import daily_totals, read_daily_revenue
 
 
@@ -37,12 +37,12 @@ def test_sales_ingest_restarts_without_loss_or_duplicates(spark, sf_small, tmp_p
     raw = read_feed(spark, sf_small, "crm_sales_details")
     landing = str(tmp_path / "landing")
     _land(spark, raw, landing, 4)
-    sink, ckpt = str(tmp_path / "silver_sales"), str(tmp_path / "ckpt")
+    sink, ckpt = Warehouse(spark, str(tmp_path / "tables")), str(tmp_path / "ckpt")
     sales_ingest_query(_stream(spark, landing, "crm_sales_details", 0, 2), sink, ckpt).awaitTermination()
     # Restart with nothing new: nothing is added.
     sales_ingest_query(_stream(spark, landing, "crm_sales_details", 2, 2), sink, ckpt).awaitTermination()
     sales_ingest_query(_stream(spark, landing, "crm_sales_details", 2, 4), sink, ckpt).awaitTermination()
-    assert rows(spark.read.parquet(sink)) == rows(silver_sales(raw))
+    assert rows(Warehouse(spark, sink.root).read("silver", "crm_sales_details")) == rows(silver_sales(raw))
 
 
 def test_daily_revenue_counts_late_rows_once(spark, sf_small, tmp_path):
@@ -80,7 +80,7 @@ def test_customer_upserts_match_batch_cleansing_in_any_order(spark, odd, tmp_pat
     store, ckpt = Warehouse(spark, str(tmp_path / "tables")), str(tmp_path / "ckpt")
     customer_upsert_query(_stream(spark, landing, "crm_cust_info", 0, 3), store, ckpt, buckets=8).awaitTermination()
     customer_upsert_query(_stream(spark, landing, "crm_cust_info", 3, 5), store, ckpt, buckets=8).awaitTermination()
-    assert rows(read_upserted_customers(Warehouse(spark, store.root))) == rows(silver_customers(raw))
+    assert rows(Warehouse(spark, store.root).read("silver", "crm_cust_info")) == rows(silver_customers(raw))
 
 
 def test_daily_totals_is_a_streaming_aggregate(spark, sf_small):
@@ -95,7 +95,7 @@ def test_new_checkpoint_on_a_filled_store_loses_nothing(spark, sf_small, tmp_pat
     customer_upsert_query(_stream(spark, landing, "crm_cust_info", 0, 2), store, str(tmp_path / "first")).awaitTermination()
     last = spark.readStream.schema(BRONZE["crm_cust_info"]).parquet(f"{landing}/batch_002")
     customer_upsert_query(last, store, str(tmp_path / "second")).awaitTermination()
-    assert rows(read_upserted_customers(store)) == rows(silver_customers(raw))
+    assert rows(store.read("silver", "crm_cust_info")) == rows(silver_customers(raw))
 
 
 def test_daily_revenue_with_a_new_checkpoint_keeps_all_days(spark, sf_small, tmp_path):
