@@ -24,7 +24,7 @@ MIN_LENGTH, MIN_COUNT = 5, 3
 TIMES = 2  #: how much more frequent the form of a word has to be
 BLOCK = 2048  #: words whose vectors are multiplied together
 BINS = 32  #: letters are counted by code point modulo this; a-z all differ
-SHARES = 3  #: groups of letters whose counts, with the length, define a block
+TOGETHER = 1000  #: words for which their length alone would be enough to define blocks
 
 
 def lower_ascii(text: Column) -> Column:
@@ -77,12 +77,12 @@ def _multiplied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "near_n": np.r_[np.asarray(other_counts)[j], np.asarray(counts)[i]]})
 
 
-def _moves() -> list[tuple[int, ...]]:
+def _moves(shares: int) -> list[tuple[int, ...]]:
     """How length and shares can differ between two words one edit apart, each pair of blocks once."""
     moves = []
-    for s in product((-1, 0, 1), repeat=SHARES):
+    for s in product((-1, 0, 1), repeat=shares):
         # A replaced letter can leave one share and join another; a new one joins at most one.
-        if sum(map(abs, s)) <= 2 and abs(sum(s)) <= 1 and s >= (0,) * SHARES:
+        if sum(map(abs, s)) <= 2 and abs(sum(s)) <= 1 and s >= (0,) * shares:
             moves.append((0, *s))
         if min(s) >= 0 and sum(s) <= 1:
             moves.append((1, *s))
@@ -93,14 +93,16 @@ def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs of words one edit apart: ``word, near, near_n``.  ``words`` has distinct ``word`` and ``n``."""
     # The rest of the letters need no share of their own: the length tells their number.
     letters = [chr(c) for c in [*range(ord("a"), ord("z") + 1), *range(ord("À"), ord("ÿ") + 1)]]
-    groups = ["".join(letters[g::SHARES + 1]) for g in range(SHARES)]
+    # Every further share divides blocks by about four, so they do not grow with the vocabulary.
+    n_shares = 1 + int(np.log(1 + words.count() / TOGETHER) / np.log(4))
+    groups = ["".join(letters[g::n_shares + 1]) for g in range(n_shares)]
     shares = [F.length("word") - F.length(F.translate("word", group, "")) for group in groups]
     place = F.array(F.length("word"), *shares)
     keyed = words.select("word", "n", place.alias("place"))
     chunks = 1 + F.floor(F.count("*").over(Window.partitionBy("place")) / BLOCK)
     blocks = saved(keyed.withColumn("chunk", F.pmod(F.xxhash64("word"), chunks)).groupBy("place", "chunk").agg(
         F.collect_list("word").alias("words"), F.collect_list("n").alias("counts")), "words")
-    moves = F.explode(F.array(*[F.array(*map(F.lit, s)) for s in _moves()]))
+    moves = F.explode(F.array(*[F.array(*map(F.lit, s)) for s in _moves(n_shares)]))
     left = blocks.select("*", moves.alias("move")).select(
         "words", "counts", "chunk", F.col("place").alias("own"), F.zip_with("place", "move", lambda a, b: a + b).alias("place"))
     right = blocks.select("place", F.col("chunk").alias("other"), F.col("words").alias("others"), F.col("counts").alias("other_counts"))
