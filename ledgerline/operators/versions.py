@@ -101,14 +101,15 @@ def version_segments(dim: DataFrame, number: str, key: str, valid_from: str, val
 def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_date: str,
                        number: str = "product_number", key: str = "product_key",
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
     """Replace ``fact_number`` by the key of the version valid on ``fact_date``.
 
     A fact matches when ``fact_number`` equals a dimension ``number`` exactly.
     Its version is the one whose interval holds the date (smallest key if
     several do); a NULL date takes the open version (NULL ``valid_to``,
     smallest key); a date before every version takes the earliest.  Facts
-    with no such version, and unmatched or NULL numbers, are left out.
+    with no such version, and unmatched or NULL numbers, are left out, or
+    kept with a NULL key if ``how`` is ``left``.
     Never returns more rows than ``facts`` has.
     """
     # The segments are small (about one per version) and are read twice, so
@@ -149,5 +150,5 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
     inside = (d.isNull()
               | ((F.col(_SEG_FROM).isNull() | (F.col(_SEG_FROM) <= d))
                  & (F.col(_SEG_TO).isNull() | (d <= F.col(_SEG_TO)))))
-    joined = probe.join(lookup, (probe[fact_number] == lookup["_ll_number"]) & (probe[_BUCKET] == lookup[_BUCKET]) & inside)
+    joined = probe.join(lookup, (probe[fact_number] == lookup["_ll_number"]) & (probe[_BUCKET] == lookup[_BUCKET]) & inside, how)
     return joined.select(*[lookup[key] if c == key else probe[c] for c in columns])

@@ -207,42 +207,27 @@ def dropped_sales_report(sales: DataFrame, customers: DataFrame, products: DataF
     ``unknown_product`` (NULL or unmatched product number), and
     ``no_valid_version`` (the product number exists but no version covers the
     order date).  Lines are first reduced to one row per (customer, product,
-    order date) with their line count and amount, and that reduced table
-    follows exactly the joins the fact build uses; so facts plus the lines
-    reported here equal the silver lines.
+    order date) with their line count and amount.  That reduced table meets the
+    same lookups as the fact build, but keeps what finds no match; so one scan
+    explains every line, and facts plus the lines reported here equal the silver
+    lines.
     """
     grouped = (sales.groupBy("sls_cust_id", "sls_prd_key", "sls_order_dt")
                .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("amount")))
     ids = (customers.select(canonical_id(F.col("customer_id")).alias("_ll_id"))
            .filter(F.col("_ll_id").isNotNull()).distinct())
     numbers = products.select(F.col("product_number").alias("_ll_pn")).filter(F.col("_ll_pn").isNotNull()).distinct()
-    known_customer = grouped.join(ids, grouped["sls_cust_id"] == ids["_ll_id"], "left_semi")
-    unknown_customer = grouped.join(ids, grouped["sls_cust_id"] == ids["_ll_id"], "left_anti")
-    unknown_product = known_customer.join(numbers, known_customer["sls_prd_key"] == numbers["_ll_pn"], "left_anti")
-    candidates = known_customer.join(numbers, known_customer["sls_prd_key"] == numbers["_ll_pn"], "left_semi")
-    probe = candidates.withColumn("_ll_number", F.col("sls_prd_key"))
-    resolved = lookup_version_key(probe, products, "sls_prd_key", "sls_order_dt")
-    # Reduced rows are unique per (customer, product, date); those absent
-    # from the resolved ones found no version.
-    found = resolved.select("sls_cust_id", F.col("_ll_number").alias("sls_prd_key"), "sls_order_dt")
-    keys = ["sls_cust_id", "sls_prd_key", "sls_order_dt"]
-    unresolved = candidates.join(found, _null_safe_on(candidates, found, keys), "left_anti")
-    parts = [unknown_customer.withColumn("reason", F.lit("unknown_customer")),
-             unknown_product.withColumn("reason", F.lit("unknown_product")),
-             unresolved.withColumn("reason", F.lit("no_valid_version"))]
-    return (_union([p.select("reason", "lines", "amount") for p in parts])
+    known = (grouped.join(ids, grouped["sls_cust_id"] == ids["_ll_id"], "left")
+             .join(numbers, grouped["sls_prd_key"] == numbers["_ll_pn"], "left")
+             .select("_ll_id", "_ll_pn", "sls_prd_key", "sls_order_dt", "lines", "amount"))
+    resolved = lookup_version_key(known, products, "sls_prd_key", "sls_order_dt", how="left")
+    reason = (F.when(F.col("_ll_id").isNull(), "unknown_customer").when(F.col("_ll_pn").isNull(), "unknown_product")
+              .when(F.col("product_key").isNull(), "no_valid_version"))
+    return (resolved.select(reason.alias("reason"), "lines", "amount").filter(F.col("reason").isNotNull())
             .groupBy("reason")
             .agg(F.sum("lines").cast("long").alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount")))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def version_overlaps(products: DataFrame) -> DataFrame:
     """Product numbers whose versions overlap or that do not have exactly one open version.
 

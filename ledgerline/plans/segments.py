@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import date_literal
+from ledgerline.session import checkpoint_dir
 
 
 def rfm_measures(sales: DataFrame, customers: DataFrame, as_of: dt.date | dt.datetime) -> DataFrame:
@@ -33,7 +34,9 @@ def rfm_measures(sales: DataFrame, customers: DataFrame, as_of: dt.date | dt.dat
 def customer_segments(sales: DataFrame, customers: DataFrame, as_of: dt.date | dt.datetime,
                       k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster customers on log-scaled, standardised RFM measures; segment 1 spends least."""
-    measures = rfm_measures(sales, customers, as_of)
+    # Scaling, clustering and the result each read the measures; one row per customer is kept for them.
+    checkpoint_dir(sales.sparkSession)
+    measures = rfm_measures(sales, customers, as_of).checkpoint(eager=True)
     logged = measures.select(
         "*",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("_ll_r"),
