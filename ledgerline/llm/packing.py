@@ -25,6 +25,8 @@ SIZE = 2048
 END = 0  #: id that closes every document
 #: The usual split of byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A configuration is used once more if at least this part of a repeat is left.
+PART = 0.3
 #: Chunks whose ids a task remembers.
 REMEMBERED = 400_000
 #: Pieces of one length that are numbered together.
@@ -136,8 +138,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str | None = None, size: i
 def _configurations(sizes: np.ndarray, demand: np.ndarray, size: int) -> list[tuple[np.ndarray, int]]:
     """How often to fill a sequence with which few sizes: column generation over the sizes.
 
-    Returns patterns (copies of each size) with whole repeats; what rounding leaves is
-    packed later.
+    Returns patterns (copies of each size) with their repeats.
     """
     k = len(sizes)
     basis = np.diag((size // sizes).astype(float))
@@ -162,7 +163,11 @@ def _configurations(sizes: np.ndarray, demand: np.ndarray, size: int) -> list[tu
         ratio = np.where(step > 1e-9, repeats / np.where(step > 1e-9, step, 1), np.inf)
         basis[:, int(ratio.argmin())] = column
     repeats = np.linalg.solve(basis, demand)
-    return [(basis[:, i].astype(int), int(repeats[i] + 1e-6)) for i in range(k) if repeats[i] >= 1]
+    # Whole repeats first; then what rounding left, the larger parts first, once each.
+    whole = np.floor(repeats + 1e-6).astype(int)
+    rest = [i for i in np.argsort(whole - repeats, kind="stable") if repeats[i] - whole[i] > PART]
+    return ([(basis[:, i].astype(int), int(whole[i])) for i in range(k) if whole[i]]
+            + [(basis[:, i].astype(int), 1) for i in rest])
 
 
 def plan_sequences(counts: dict[int, int], size: int = SIZE, groups: int = 32) -> list[tuple]:
@@ -183,7 +188,8 @@ def plan_sequences(counts: dict[int, int], size: int = SIZE, groups: int = 32) -
     open_by_room: dict[int, list] = defaultdict(list)  # free room -> [(repeats, filling)]
     large = np.flatnonzero(left[size // 8:])[::-1] + size // 8
     total = int(left[large].sum())
-    if total >= 8 * groups:
+    if total:
+        groups = min(groups, total)
         group = (np.cumsum(left[large]) - left[large]) * groups // total
         tops = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         sizes, demand = large[tops], np.add.reduceat(left[large], tops).astype(float)

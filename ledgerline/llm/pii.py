@@ -33,7 +33,7 @@ _PHONES = (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?
 #: Kinds of values and their patterns; at one place the first that fits counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])(?<=\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -93,20 +93,21 @@ def _body(key: str, kind: Column, norm: Column, attempt: Column) -> Column:
     hexed = F.concat(keyed(0), keyed(1))
     byte = lambda i: F.conv(F.substring(hexed, 2 * i + 1, 2), 16, 10).cast("int")
     syllable = lambda i: F.element_at(F.array(*map(F.lit, _SYLLABLES)), byte(i) % len(_SYLLABLES) + 1)
-    # Later attempts add syllables, so that names never run out.
-    more = F.when(attempt > 0, F.concat(syllable(4), F.when(attempt > 3, syllable(5)).otherwise(""))).otherwise("")
+    # Each attempt adds two syllables to a name and a digit to a host, so that there are ever more of them to draw.
+    more = F.array_join(F.transform(F.sequence(F.lit(0), 2 * attempt), lambda i: F.when(i > 0, F.element_at(
+        F.array(*map(F.lit, _SYLLABLES)), F.conv(F.substring(hexed, 2 * i + 21, F.lit(2)), 16, 10).cast("int") % len(_SYLLABLES) + 1)).otherwise("")), "")
     stem = F.concat(syllable(0), syllable(1), more)
     latin = (F.when(kind == "given_f", F.concat(stem, F.lit("na"))).when(kind == "given_m", F.concat(stem, F.lit("rt")))
              .otherwise(F.concat(stem, syllable(2), syllable(3))))
     name = (F.when(norm.rlike(r"\p{IsCyrillic}"), F.translate(latin, _LATIN, _CYRILLIC))
             .when(norm.rlike(r"\p{IsGreek}"), F.translate(latin, _LATIN, _GREEK)).otherwise(latin))
     local = _refilled(F.substring_index(norm, "@", 1), _digits(hexed), _letters(hexed))
-    host = F.concat(F.lit("@mail"), F.substring(_digits(F.reverse(hexed)), 1, 3), F.lit(".example."),
+    host = F.concat(F.lit("@mail"), F.substring(_digits(F.reverse(hexed)), F.lit(1), 3 + attempt), F.lit(".example."),
                     F.element_at(F.array(F.lit("com"), F.lit("net"), F.lit("org")), byte(9) % 3 + 1))
     numbers = F.concat(F.substring(norm, 1, 1), F.substring(_digits(hexed), F.lit(2), F.length(norm) - 1))
     return (F.when(kind == "email", F.concat(local, host))
             .when(kind == "ip", F.concat_ws(".", byte(0) % 223 + 1, byte(1), byte(2), byte(3)))
-            .when(kind == "secret", F.substring(hexed, F.lit(1), F.length(norm)))
+            .when(kind == "secret", F.substring(F.repeat(hexed, (F.length(norm) / 128).cast("int") + 1), F.lit(1), F.length(norm)))
             .when(kind == "iban", F.concat(F.substring(norm, 1, 2), _refilled(F.substring(norm, 3, 64), _digits(hexed), _letters(hexed))))
             .when(kind == "card", _checked(numbers))
             .when(kind == "phone", F.substring(_digits(hexed), F.lit(1), F.length(norm)))

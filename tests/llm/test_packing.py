@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -59,6 +59,20 @@ def test_places_leave_no_gap_and_waste_little(spark):
     assert len(sequences) <= 1.01 * sum(lengths) / SIZE + 1
 
 
+def test_few_pieces_are_planned_like_many():
+    rng, lengths = np.random.default_rng(1), []
+    while len(lengths) < 240:  # eighty sequences of three pieces that fill them
+        a, b = rng.integers(450, 900, 2)
+        lengths += [a, b, SIZE - a - b] if 450 <= SIZE - a - b <= 900 else []
+    plan = plan_sequences(dict(Counter(map(int, lengths))))
+    assert sum(times for times, _ in plan) <= 84
+    packed = Counter()
+    for times, filling in plan:
+        assert sum(n * copies for n, copies in filling) <= SIZE
+        packed += Counter({n: copies * times for n, copies in filling})
+    assert packed == Counter(lengths)
+
+
 def test_plan_of_nothing_and_of_full_pieces(spark):
     assert plan_sequences({}) == []
     assert plan_sequences({SIZE: 5}) == [(5, ((SIZE, 1),))]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from ledgerline.llm.pii import replace_personal_data
+from pyspark.sql import functions as F
+
+from ledgerline.llm.pii import replace_personal_data, surrogates
 from tests.llm.rows import documents
 
 
@@ -54,3 +56,17 @@ def test_phone_numbers_in_pairs_and_in_one_piece(spark):
         assert number not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {number} now")
     assert text[2][5:15] == text[3][7:17]
     assert text[len(numbers):] == [f"call {n} now" for n in others]
+
+
+def test_more_values_than_one_round_can_name(spark):
+    values = spark.range(70_000).select(F.lit("given_f").alias("kind"), F.concat(F.lit("q"), "id").alias("norm"))
+    addresses = spark.range(60_000).select(F.lit("email").alias("kind"), F.concat(F.lit("a@x"), "id", F.lit(".example")).alias("norm"))
+    drawn = surrogates(values.unionByName(addresses), "k")
+    assert drawn.count() == drawn.select("kind", "body").distinct().count() == 130_000
+
+
+def test_secrets_of_any_length(spark):
+    secrets = ["0a" * 16, "3F" * 100, "7b" * 2_000]
+    text = [r["text"] for r in replace_personal_data(documents(spark, [f"key {s}." for s in secrets]), "k").orderBy("doc_id").collect()]
+    for secret, new in zip(secrets, text, strict=True):
+        assert re.fullmatch(r"key [0-9A-Fa-f]+\.", new) and len(new) == len(secret) + 5 and secret not in new
