@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,17 @@ PREFIX = 4
 #: at least this share of the examples that hold them carry it.
 MAX_TERMS, MIN_EVIDENCE, MIN_DOCUMENTS, MIN_SHARE = 2_000, 20.0, 5, 0.4
 NEIGHBOURS = 25
+#: Added to distances before they weigh votes, and the weight that an equal example then has.
+FLOOR = 0.02
+NEAREST = FLOOR ** -2
 BLOCK = 64
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode())
+
+
 def term_counts(text: str | None) -> Counter:
     """Whole words (ending in ``$``) and word beginnings of a text, with their counts."""
     words = Counter(_WORD.findall((text or "").lower()))
@@ -83,9 +91,15 @@ def _evidence(has, toxic, rows: int, toxic_rows: int):
 
 
 class Index:
-    """Inverted index over example vectors; examples with equal vectors are one entry with several votes."""
+    """Inverted index over example vectors; examples with equal vectors are one entry with several votes.
+
+    An example without any of the terms has no vector.  ``copies`` has such examples by the hash of their text
+    (``doc_id`` and label), so that at least a copy of one finds it.
+    """
 
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float]):
+    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float],
+                 copies: dict[int, tuple[int, int]] | None = None):
+        self.copies = copies or {}
         self.idf = idf
         self.term = {t: i for i, t in enumerate(sorted(idf))}
         votes: dict[tuple, list] = defaultdict(lambda: [0, 0, None])
@@ -140,13 +154,16 @@ class Index:
             best, entries, at, width = best[top], entries[top], at + width, 2 * width
         return list(zip(best.tolist(), entries.tolist(), strict=True))
 
-    def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
+    def score(self, counts: dict[str, int], text: str | None = None) -> tuple[float, list[int]]:
         """Chance of the label by distance-weighted votes, and the ids of the three nearest examples."""
         near = self.nearest(self.vector(counts))
         if not near:
-            return self.base, []
+            copied = self.copies.get(text_hash(text)) if text and not counts else None
+            if copied is None:
+                return self.base, []
+            return (NEAREST * copied[1] + self.base) / (NEAREST + 1), [copied[0]]
         entries = np.array([e for _, e in near])
-        weight = (1.02 - np.minimum(1, [c for c, _ in near])) ** -2
+        weight = (1 + FLOOR - np.minimum(1, [c for c, _ in near])) ** -2
         share = self.toxic[entries] / self.rows[entries]
         # One far vote of the base share keeps scores of few or distant neighbours moderate.
         score = (float((weight * share).sum()) + self.base) / (float(weight.sum()) + 1)
@@ -202,10 +219,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Index:
         finder = Finder(terms)
         for batch in batches:
             kept = [finder.counts(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"].astype("int64"), "terms": [list(k) for k in kept], "counts": [list(k.values()) for k in kept]})
+            plain = [text_hash(text).to_bytes(8) if text and not k else None for text, k in zip(batch["text"], kept, strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"].astype("int64"), "terms": [list(k) for k in kept],
+                                "counts": [list(k.values()) for k in kept], "plain": plain})
 
-    examples = sample.mapInPandas(vectors, "doc_id long, toxic long, terms array<string>, counts array<long>").toLocalIterator()
-    return Index([(r["doc_id"], r["toxic"], dict(zip(r["terms"], r["counts"], strict=True))) for r in examples], idf)
+    examples = sample.mapInPandas(vectors, "doc_id long, toxic long, terms array<string>, counts array<long>, plain binary").collect()
+    return Index([(r["doc_id"], r["toxic"], dict(zip(r["terms"], r["counts"], strict=True))) for r in examples], idf,
+                 {int.from_bytes(r["plain"]): (r["doc_id"], r["toxic"]) for r in examples if r["plain"] is not None})
 
 
 def toxicity(text, index: Index):
@@ -213,7 +233,7 @@ def toxicity(text, index: Index):
 
     ``score`` is the chance that the text is toxic (0 to 1) and ``examples`` holds the ids
     of the nearest labelled examples.  NULL, empty and unrelated texts get the share of
-    toxic examples that hold none of the terms.
+    toxic examples that hold none of the terms, unless they equal one of those.
     """
 
     @F.pandas_udf("score double, examples array<long>")
@@ -221,9 +241,9 @@ def toxicity(text, index: Index):
         finder = Finder(index.idf)
         for batch in batches:
             counts = [finder.counts(text) for text in batch]
-            alike = {frozenset(c.items()): c for c in counts}
+            alike = {frozenset(c.items()): c for c in counts if c}
             by_counts = {key: index.score(c) for key, c in alike.items()}
-            scored = [by_counts[frozenset(c.items())] for c in counts]
+            scored = [by_counts[frozenset(c.items())] if c else index.score(c, text) for c, text in zip(counts, batch, strict=True)]
             yield pd.DataFrame({"score": [s for s, _ in scored], "examples": [e for _, e in scored]})
 
     return of(text)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import benchmark_matches, drop_contaminated
 from ledgerline.llm.html_text import main_text, page_text
 from ledgerline.llm.sketches import version_likeness
-from ledgerline.llm.toxicity import drop_toxic, fit, toxicity
+from ledgerline.llm.toxicity import NEIGHBOURS, Index, drop_toxic, fit, toxicity
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -26,6 +28,29 @@ def test_toxic_texts_score_high(spark):
     assert drop_toxic(docs, labels.limit(0)).count() == len(rows)
 
 
+def test_copies_of_any_toxic_example_are_toxic(spark):
+    odd = [prose(5_000 + i, 30) for i in range(3)]  # toxic by label, without a word that tells
+    rows = [(i, prose(i, 40) + (" grolnak vexfoul" if i % 4 == 0 else "")) for i in range(200)] + [(i + j, t) for i, t in enumerate(odd, 900) for j in (0, 50)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(900 + i, 1) for i in range(3)], "doc_id long, toxic int")
+    index = fit(documents(spark, rows), labels)
+    scores = {r[0]: r[1] for r in documents(spark, rows).select("doc_id", toxicity(F.col("text"), index)["score"]).collect()}
+    assert all((scores[i] >= 0.5) == (i % 4 == 0 or i >= 900) for i, _ in rows if i < 200 or i >= 900)
+
+
+def test_nearest_examples_are_the_nearest():
+    rng = np.random.default_rng(2)
+    idf = {f"t{i}": 1 + i / 7 for i in range(40)}
+    draw = lambda: {f"t{i}": int(rng.integers(1, 9)) for i in rng.choice(40, rng.integers(1, 7), replace=False)}
+    index = Index([(i, i % 2, draw()) for i in range(500)], idf)
+    table = np.zeros((len(index.rows), 40))
+    table[index.entry, np.repeat(np.arange(40), np.diff(index.start[::index.blocks]))] = index.weight
+    for _ in range(50):
+        vector = index.vector(draw())
+        cosine = np.round(table[:, [t for t, _ in vector]] @ np.array([w for _, w in vector]), 9)
+        best = sorted(((-c, e) for e, c in enumerate(cosine) if c > 0))[:NEIGHBOURS]
+        assert [c for c, _ in index.nearest(vector)] == pytest.approx([-c for c, _ in best], abs=1e-8)
+
+
 def test_items_in_long_documents_are_found(spark):
     items = [(i, prose(1_000 + i, 9 + 3 * i)) for i in range(20)] + [(50, None), (51, ""), (52, "???")]
     rows = [(i, prose(i, 800) + " " + items[i][1].upper() + " " + prose(-i, 800)) for i in range(20)] + odd_texts()[:5]
