@@ -58,14 +58,19 @@ def _naming(words: str) -> re.Pattern:
 _FRAME_NAME, _HEADER_NAME = _naming(_FRAME_WORDS), _naming(_HEADER_WORDS)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+#: A tag ends at the first > outside a quoted value; quotes elsewhere mean nothing.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
-    |<({SKIPPED})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?][^>]*>""", re.I | re.S | re.X)
+    |<({SKIPPED})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)
+    |<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})>
+    |<[!?][^>]*+>""", re.I | re.S | re.X)
+_UNFINISHED = re.compile(r"<[/!?a-z]", re.I)
+#: What short blocks beside an article begin with.
+_CLOSING = re.compile(r"""(?:©|\(c\)|copyright\b|all\ rights\ reserved|related\ (?:stories|articles|posts|news)|you\ may\ (?:also\ )?like|
+    read\ (?:more|next)\b|share\ this|more\ from)""", re.I | re.X)
 
 SHORT, LONG = 70, 200  #: characters
 FEW_STOPS, MANY_STOPS = 0.15, 0.3  #: shares of the words
-KNOWN_STOPS = 0.05  #: share of a page's words below which its language counts as unknown
 MOST_TEXT = 0.5  #: share of a page's characters that no name alone can drop
 MOST_LINKS = 0.5  #: share of the characters
 
@@ -76,7 +81,7 @@ class Block:
 
     framed: bool = False
     article: int = 0  #: number of the innermost article; 0 outside
-    names: tuple[int, ...] = ()  #: numbers of the elements around it whose names tell of a frame
+    name: int = 0  #: number of the innermost element around it whose name tells of a frame; 0 for none
     data: bool = False  #: in a table or preformatted
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
@@ -84,13 +89,20 @@ class Block:
 
 
 def _blocks(page: str) -> list[Block]:
-    """Blocks with text, in page order."""
+    """Blocks with text, in page order; the page is read once."""
     blocks: list[Block] = []
     stack: list[tuple] = []  # element, then the first fields of its blocks
+    opened: Counter = Counter()  # elements in the stack by name
+    outer = {0: 0}  # the next named element around each named one
     current, links, at, number = Block(), 0, 0, 0
+    # Behind the last > no tag can end; what is begun there is left out.
+    end = page.rfind(">") + 1
+    unfinished = _UNFINISHED.search(page, end)
+    page = page[:unfinished.start() if unfinished else len(page)]
 
     def close(depth: int) -> None:
-        del stack[depth:]
+        while len(stack) > depth:
+            opened[stack.pop()[0]] -= 1
 
     def begin() -> None:
         nonlocal current
@@ -98,7 +110,7 @@ def _blocks(page: str) -> list[Block]:
             blocks.append(current)
         current = Block(*(stack[-1][1:] if stack else ()))
 
-    for token in _TOKEN.finditer(page):
+    for token in _TOKEN.finditer(page, 0, end):
         if token.start() > at:
             current.parts.append(page[at:token.start()])
             if links:
@@ -118,31 +130,36 @@ def _blocks(page: str) -> list[Block]:
             continue
         links = 0 if name in BLOCKS else links
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                close(depth)
+            if opened[name]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
         elif name not in VOID:
             for i in range(len(stack) - 1, max(-1, len(stack) - 4), -1):
                 if name in SELF_ENDING.get(stack[i][0], ()):
                     close(i)
                     break
-            framed, article, names, data = stack[-1][1:] if stack else (False, 0, (), False)
+            framed, article, inner, data = stack[-1][1:] if stack else (False, 0, 0, False)
             number += 1
             framed = framed or name in FRAMES or name == "head" or hidden or name == "header" and not article
             if name not in ("html", "body", "main") and (_FRAME_NAME.search(named) or not article and _HEADER_NAME.search(named)):
-                names = (*names, number)
-            stack.append((name, framed, number if name in ARTICLES else article, names, data or name in ("pre", "table")))
+                outer[number], inner = inner, number
+            stack.append((name, framed, number if name in ARTICLES else article, inner, data or name in ("pre", "table")))
+            opened[name] += 1
         begin()
     current.parts.append(page[at:])
     begin()
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    held: Counter = Counter()
+    held: Counter = Counter()  # characters in each named element, and in the page under 0
     for block in blocks:
         if not block.framed:
-            held.update(dict.fromkeys((0, *block.names), len(block.text)))
+            held[block.name] += len(block.text)
+    for n in sorted(outer, reverse=True)[:-1]:  # inner elements have higher numbers
+        held[outer[n]] += held[n]
+    frames = {0: False}
+    for n in sorted(outer)[1:]:
+        frames[n] = frames[outer[n]] or held[n] <= MOST_TEXT * held[0]
     for block in blocks:
-        block.framed = block.framed or any(held[n] <= MOST_TEXT * held[0] for n in block.names)
+        block.framed = block.framed or frames[block.name]
     return [b for b in blocks if b.text]
 
 
@@ -157,8 +174,8 @@ def _label(block: Block, stops: float, known: bool) -> bool | None:
     if block.framed or len(" ".join(html.unescape("".join(block.linked)).split())) > MOST_LINKS * len(block.text):
         return False
     if len(block.text) < SHORT:
-        return None
-    if not known or stops >= MANY_STOPS or len(block.text) >= LONG and stops >= FEW_STOPS:
+        return False if not block.article and _CLOSING.match(block.text) else None
+    if not known and not block.name or stops >= MANY_STOPS or len(block.text) >= LONG and stops >= FEW_STOPS:
         return True
     # Code, tables and whatever an article holds need no stop words.
     return None if stops >= FEW_STOPS or block.data or block.article else False
@@ -177,11 +194,19 @@ def _nearest(labels: list[bool | None]) -> list[bool | None]:
 
 
 def main_text(page: str | None) -> str:
-    """Main text of a page, one block a line; empty if there is none."""
+    """Main text of a page, one block a line; empty if there is none.
+
+    Time and memory grow in proportion to the page, also where tags are broken or never closed.
+    """
     blocks = _blocks(page or "")
     counts = [(0, 0) if b.framed else _stops(b.text) for b in blocks]
-    known = sum(s for s, _ in counts) >= KNOWN_STOPS * sum(n for _, n in counts)
-    labels = [_label(b, s / max(1, n), known) for b, (s, n) in zip(blocks, counts, strict=True)]
+    # A language is known if it gives some paragraph its stop words; few shared ones do not.
+    shares = [s / max(1, n) for s, n in counts]
+    known = any(s >= FEW_STOPS and len(b.text) >= SHORT for b, s in zip(blocks, shares, strict=True))
+    first = [_label(b, s, known) for b, s in zip(blocks, shares, strict=True)]
+    # A terse paragraph between two of main text is main text.
+    labels = [label or (label is False and not b.framed and len(b.text) >= SHORT and before is after is True and not b.linked) or label
+              for b, label, before, after in zip(blocks, first, [None, *first], [*first[1:], None], strict=False)]
     # Undecided blocks of an article follow their neighbours in it, and are text if none is decided.
     articles: dict[int, list[int]] = defaultdict(list)
     for i, block in enumerate(blocks):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -103,3 +104,29 @@ def test_texts_without_known_stop_words_are_kept():
     russian, code = "Вечером старый рыбак вернулся домой и долго смотрел на тёмную воду. " * 4, "x = compute(y); print(x); " * 10
     assert main_text(f"<nav>Меню</nav><p>{russian}</p><p>Конец.</p>") == f"{russian.strip()}\nКонец."
     assert main_text(f"<p>{STORY}</p><pre>{code}</pre><p>{STORY}</p>").split("\n")[1] == code.strip()
+
+
+def test_stories_in_other_languages_and_terse_ones_are_kept():
+    portuguese = "O velho pescador voltou para casa ao anoitecer e ficou muito tempo olhando a água escura do porto. " * 3
+    swedish = "Den gamle fiskaren kom hem på kvällen och såg länge ut över det mörka vattnet i hamnen. " * 3
+    terse = "Results: Smith first, Jones second, Brown third, Miller fourth, Baker fifth, Cooper sixth, Fisher seventh."
+    for story in (portuguese, swedish):
+        page = f"<nav><a href=x>Menu</a></nav><div>{story}</div><div>{story}</div><footer>Imprint</footer>"
+        assert main_text(page) == f"{story.strip()}\n{story.strip()}"
+    assert main_text(f"<div>{STORY}</div><div>{terse}</div><div>{STORY}</div>") == f"{STORY.strip()}\n{terse}\n{STORY.strip()}"
+    assert main_text(f"<div>{STORY}</div><p>Related stories you may like</p><p>© 2024 The Example</p>") == STORY.strip()
+
+
+def test_broken_tags_leave_no_markup():
+    assert main_text(f'<div title="12" screen"><p>{STORY}</p></div><p class="x') == STORY.strip()
+    assert main_text(f"<div title='a>b' data-x=1><p>{STORY}</p></div><div") == STORY.strip()
+
+
+@pytest.mark.parametrize("tag", ["<div ", "<div>", '<div class="sidebar">', "<p a='", '<b "', "</p>", "<div></p>", "<!-- ", "<script"])
+def test_time_grows_with_the_page(tag):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text(tag * n + f"<p>{STORY}</p>")
+        return time.process_time() - start
+
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.01)  # a square would be a hundredfold
