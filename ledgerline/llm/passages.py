@@ -9,6 +9,8 @@ and these are compared in turn.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 #: Bytes of text for each block of documents and for each bucket of hashes.
 PER_BLOCK, PER_BUCKET = 4_000_000, 16_000_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = 2**63 - 1  # stands for a missing doc_id: such documents come last
 
 
@@ -62,7 +65,22 @@ def _windows(block: pd.DataFrame, elsewhere: pd.DataFrame) -> tuple[np.ndarray,
         seen = np.cumsum(held)
         found.append(np.flatnonzero(seen[PERIOD:] > seen[:-PERIOD]) if len(windows) else np.zeros(0, np.int64))
     row = np.repeat(np.arange(len(block)), [len(f) for f in found])
-    return row, np.concatenate(found), np.concatenate([windows[f] for (_, windows), f in zip(runs, found, strict=True)])
+    hashes = [windows[f] ^ _word_sums(text, f) if len(f) else windows[f]
+              for text, (_, windows), f in zip(block["text"], runs, found, strict=True)]
+    return row, np.concatenate(found), np.concatenate(hashes)
+
+
+def _word_sums(text: bytes, places: np.ndarray) -> np.ndarray:
+    """A second hash of the windows at some places, of another kind: from checksums of the words.
+
+    Texts can be made up whose polynomial hashes are equal; they differ in this one.
+    """
+    words = np.array([crc32(w) for w in text.split()], np.uint64)
+    sums = np.zeros(len(places), np.uint64)
+    for i in range(WINDOW):
+        sums = (sums ^ words[places + i]) * _ODD
+        sums ^= sums >> np.uint64(31)
+    return sums
 
 
 def _first_documents(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

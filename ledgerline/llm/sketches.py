@@ -2,8 +2,9 @@
 
 A text is a set of paragraph digests.  An invertible Bloom lookup sketch adds every
 digest to three cells; the cells of two versions are subtracted, which cancels what they
-share, and peeling recovers the digests that differ.  When peeling gets stuck the sketch
-was too small for the difference, and both are built again with more cells.
+share, and peeling recovers the digests that differ.  A document's fingerprint is such a
+sketch, so stored ones can be compared without the texts (``differing_digests``).  When peeling
+gets stuck the sketch was too small for the difference, and both are built again with more cells.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.rolling import Substrings
 
-#: Cells of the fingerprint that is returned.
+#: Cells of a fingerprint.
 CELLS = 12
+_CELL = np.dtype([("sum", "<u8"), ("check", "<u8"), ("count", "<i4")])
 #: Long paragraphs are also cut after about every fifth word, chosen by its hash.
 CUT = np.uint64(5)
-#: and in any case after so many words of the line.
+#: and in any case after so many words since such a cut, so that an added word moves few cuts.
 LONGEST = 8
 #: Documents that are compared with their neighbours in one task group.
 PER_GROUP = 1_000
@@ -55,9 +57,10 @@ def paragraph_digests(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             hashes = Substrings(joined)
             lines = np.cumsum(data == 10)
             opens = np.r_[True, lines[starts[1:]] != lines[starts[:-1]]]
+            chosen = hashes.hashes(starts, ends) % CUT == 0
             number = np.arange(len(starts))
-            number -= np.maximum.accumulate(np.where(opens, number, 0))  # of the word in its line
-            last = np.r_[opens[1:], True] | (hashes.hashes(starts, ends) % CUT == 0) | (number % LONGEST == LONGEST - 1)
+            number -= np.maximum.accumulate(np.where(opens | np.r_[True, chosen[:-1]], number, 0))
+            last = np.r_[opens[1:], True] | chosen | (number % LONGEST == LONGEST - 1)
             first = np.r_[True, last[:-1]]
             bounds = np.cumsum([len(t) + 1 for t in texts[at:stop]])
             owners.append(np.searchsorted(bounds, starts[first], "right") + at)
@@ -77,19 +80,43 @@ def _cells(keys: np.ndarray, base: np.ndarray, third: np.ndarray) -> Iterator[np
 
 
 def fingerprint(digests: np.ndarray) -> str:
-    """The small sketch of a text as a string: digest sums and counts of its cells."""
-    sums, counts = np.zeros(CELLS, np.uint64), np.zeros(CELLS, "<u2")
+    """The sketch of a text in ``CELLS`` cells as a string: sums of digests and of their check sums, and counts."""
+    cells = np.zeros(CELLS, _CELL)
     for cell in _cells(digests, np.zeros(len(digests), np.int64), np.full(len(digests), CELLS // 3)):
-        np.bitwise_xor.at(sums, cell, digests)
-        counts += np.bincount(cell, minlength=CELLS).astype("<u2")
-    return base64.b64encode(sums.astype("<u8").tobytes() + counts.tobytes()).decode()
+        np.bitwise_xor.at(cells["sum"], cell, digests)
+        np.bitwise_xor.at(cells["check"], cell, _mixed(digests, 3))
+        cells["count"] += np.bincount(cell, minlength=CELLS).astype("<i4")
+    return base64.b64encode(cells.tobytes()).decode()
+
+
+def differing_digests(left: str, right: str) -> tuple[set[int], set[int]] | None:
+    """Paragraph digests that only one of two fingerprinted texts has; None if they differ in too many."""
+    a, b = (np.frombuffer(base64.b64decode(f), _CELL) for f in (left, right))
+    rest = a.copy()
+    for part in ("sum", "check"):
+        rest[part] ^= b[part]
+    rest["count"] -= b["count"]
+    only: dict[int, set[int]] = {1: set(), -1: set()}
+    while True:
+        pure = np.flatnonzero((np.abs(rest["count"]) == 1) & (rest["check"] == _mixed(rest["sum"], 3)))
+        if not len(pure):
+            return (only[1], only[-1]) if rest.tobytes() == bytes(rest.nbytes) else None
+        key, sign = rest["sum"][pure[:1]].copy(), int(rest["count"][pure[0]])
+        only[sign].add(int(key[0]))
+        for cell in _cells(key, np.zeros(1, np.int64), np.full(1, CELLS // 3)):
+            rest["sum"][cell] ^= key
+            rest["check"][cell] ^= _mixed(key, 3)
+            rest["count"][cell] -= sign
 
 
 def _differences(pair: np.ndarray, sign: np.ndarray, keys: np.ndarray, pairs: int) -> np.ndarray:
-    """Digests that only one version of each pair has, counted by subtracting and peeling sketches."""
+    """Digests that only one version of each pair has, counted by subtracting and peeling sketches.
+
+    The first sketches are the fingerprints; pairs that differ in more than they can tell get larger ones.
+    """
     differing = np.zeros(pairs, np.int64)
     size = np.bincount(pair, minlength=pairs)
-    third = 3 + size // 12
+    third = np.full(pairs, CELLS // 3)
     todo = size > 0
     while todo.any():
         use = todo[pair]
@@ -116,7 +143,7 @@ def _differences(pair: np.ndarray, sign: np.ndarray, keys: np.ndarray, pairs: in
         stuck = np.bincount(owner[(counts != 0) | (sums != 0)], minlength=pairs) > 0
         differing[todo & ~stuck] = recovered[todo & ~stuck]
         todo &= stuck
-        third = np.where(todo, 3 * third, third)
+        third = np.where(todo, np.maximum(3 * third, 3 + size // 12), third)
     return differing
 
 

@@ -55,6 +55,14 @@ def test_repeats_equal_brute_force(spark, monkeypatch, size):
     assert Counter((*r[:4], bytes(r[4])) for r in got) == want
 
 
+def test_words_made_to_collide_are_told_apart(spark):
+    # Two made-up words of 1,024 letters whose polynomial hashes are equal for any base.
+    bits = [i.bit_count() % 2 for i in range(1024)]
+    words = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+    docs = documents(spark, [(i, " ".join(map(str, range(12))) + " " + w) for i, w in enumerate(words)])
+    assert [r["n_removed"] for r in passages.without_shared_passages(docs).collect()] == [0, 0]
+
+
 def test_empty_tables(spark):
     assert passages.without_shared_passages(documents(spark, [(1, "a")]).limit(0)).count() == 0
     assert repeats.without_repeats(documents(spark, [(1, "a")]).limit(0)).count() == 0

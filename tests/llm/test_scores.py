@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import benchmark_matches, drop_contaminated
 from ledgerline.llm.html_text import main_text, page_text
-from ledgerline.llm.sketches import version_likeness
+from ledgerline.llm.sketches import differing_digests, fingerprint, likeness, paragraph_digests, version_likeness
 from ledgerline.llm.toxicity import NEIGHBOURS, Index, drop_toxic, fit, toxicity
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -76,6 +76,21 @@ def test_likeness_of_versions(spark):
     assert long["near_edited"] > 0.3 > long["near_next"]
 
 
+def test_fingerprints_are_subtracted_and_peeled():
+    line = prose(9, 2_000).replace("\n", " ").replace("\t", " ")
+    texts = [line, "new " + line, line + " new", line[:5_000] + " new" + line[5_000:], "", prose(10, 2_000)]
+    owner, digests = paragraph_digests([t.encode() for t in texts])
+    parts = [digests[owner == i] for i in range(len(texts))]
+    for part, text in zip(parts, texts, strict=True):
+        left, right = set(parts[0].tolist()), set(part.tolist())
+        like = likeness((np.zeros(len(parts[0]), int), parts[0]), (np.zeros(len(part), int), part), 1)[0]
+        assert like == pytest.approx(len(left & right) / len(left | right))
+        found = differing_digests(fingerprint(parts[0]), fingerprint(part))
+        assert found in ((left - right, right - left), None)
+        if "new" in text or text == line:
+            assert like > 0.9 and found is not None
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav>
       <article><h1>A &amp; B</h1><p>First   para<b>graph</b>
