@@ -2,6 +2,7 @@
 
     python -m ledgerline star_revenue /data/feeds               # print the result
     python -m ledgerline silver_sales /data/feeds --out /data/silver_sales
+    python -m ledgerline csv_warehouse_load /data/exports --root /data/warehouse --run-id nightly-7
     python -m ledgerline --list                                   # list the jobs
 
 Uses the active Spark session (``spark-submit`` or ``pyspark`` settings apply).
@@ -10,6 +11,7 @@ Uses the active Spark session (``spark-submit`` or ``pyspark`` settings apply).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -24,6 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source_dir", nargs="?", help="folder holding the feeds")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--root", help="folder of the warehouse, for jobs that load one")
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat, help="load time, for jobs that take one")
+    parser.add_argument("--run-id", help="name of the run, to resume it after a stop")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -35,8 +40,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs.__all__ or not args.source_dir:
         parser.error("give a job name from --list and the feed folder")
 
+    job = getattr(jobs, args.job)
+    given = {k: v for k in ("root", "as_of", "run_id") if (v := getattr(args, k)) is not None}
+    unknown = set(given) - set(inspect.signature(job).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+
     spark = configure(SparkSession.builder.appName(f"ledgerline {args.job}").getOrCreate())
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

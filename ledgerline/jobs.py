@@ -342,9 +342,11 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.load_audit(store, run_id).drop("run_id", "error_condition", "error_state")
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.datetime = AS_OF,
+                      run_id: str | None = None) -> DataFrame:
     """Layer, table and row count of every table of one warehouse refresh."""
-    return warehouse.warehouse_refresh(_fresh_store(spark), read_feeds(spark, source_dir), AS_OF)
+    store = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    return warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), as_of, run_id)
 
 
 def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
