@@ -52,7 +52,7 @@ from ledgerline.operators import (
     validity_intervals as validity_intervals_op,
 )
 from ledgerline.plans import customers as customer_plans
-from ledgerline.plans import gold, increments, quality, reports, segments, silver, warehouse
+from ledgerline.plans import deliveries, gold, increments, quality, reports, segments, silver, warehouse
 from ledgerline.schemas import BRONZE, GOLD, GOLD_LENGTHS
 from ledgerline.session import scratch_path
 from ledgerline.sources import incremental
@@ -378,6 +378,32 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return increments.incremental_fact_load(store, lines, AS_OF)
 
 
+#: Load time of the first of two customer deliveries; it holds the records created before that day.
+FIRST_DELIVERY = dt.datetime(2025, 1, 1)
+
+
+def _first_customers(records: DataFrame) -> DataFrame:
+    created = F.col("cst_create_date")
+    return records.filter(created.isNull() | (created < date_literal(FIRST_DELIVERY)))
+
+
+def dim_customer_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after a second delivery, in which earlier customers keep their keys."""
+    store, records = _fresh_store(spark), read_feed(spark, source_dir, "crm_cust_info")
+    deliveries.load_customer_delivery(store, _first_customers(records), FIRST_DELIVERY)
+    deliveries.load_customer_delivery(store, records, AS_OF)
+    return store.read("gold", "dim_customer")
+
+
+def recover_dropped_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facts added for sales lines whose customer came only with a second delivery."""
+    store, feeds = _fresh_store(spark), read_feeds(spark, source_dir)
+    records = feeds["crm_cust_info"]
+    warehouse.warehouse_refresh(store, feeds | {"crm_cust_info": _first_customers(records)}, FIRST_DELIVERY)
+    deliveries.load_customer_delivery(store, records, AS_OF)
+    return deliveries.recover_dropped_sales(store, AS_OF)
+
+
 def csv_warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.datetime = AS_OF,
                        run_id: str | None = None) -> DataFrame:
     """Row and reject counts of the whole warehouse loaded from CSV exports of all feeds into ``root``."""
@@ -449,6 +475,11 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrivals(spark.read.parquet(feed_path(source_dir, "crm_sales_arrivals")))
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each order month as reported after every arrival batch."""
+    return reports.revenue_restatements(spark.read.parquet(feed_path(source_dir, "crm_sales_arrivals")))
+
+
 def quality_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule failures of each arriving sales load beside those of the load before."""
     return quality.quality_history(_fresh_store(spark), spark.read.parquet(feed_path(source_dir, "crm_sales_arrivals")), AS_OF)

@@ -32,12 +32,11 @@ FACT_COLUMNS = ("sale_key", "customer_key", "product_key", "date_key", "quantity
                 "total_amount", "created_date")
 
 
-def dim_customer(customers: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Customer dimension from silver customers, keyed 1..n by ascending numeric id.
+CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "marital_status", "gender", "create_date")
 
-    The customer id becomes decimal text; ``cst_key`` is not carried.
-    """
-    base = customers.select(
+
+def _customer_attributes(customers: DataFrame) -> DataFrame:
+    return customers.select(
         "cst_id",
         F.col("cst_firstname").alias("first_name"),
         F.col("cst_lastname").alias("last_name"),
@@ -45,18 +44,47 @@ def dim_customer(customers: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("cst_gndr").alias("gender"),
         F.col("cst_create_date").alias("create_date"),
     ).distinct()
-    order = [F.col("cst_id").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in
-                                                   ("first_name", "last_name", "marital_status", "gender",
-                                                    "create_date")]
-    keyed = surrogate_keys(base, "customer_key", order)
+
+
+def _keyed_customers(attributes: DataFrame, as_of: dt.datetime, first_key: int = 1) -> DataFrame:
+    order = [F.col(c).asc_nulls_first() for c in ("cst_id", *CUSTOMER_ATTRIBUTES)]
+    keyed = surrogate_keys(attributes, "customer_key", order, first_key)
     return keyed.select(
         "customer_key",
         F.col("cst_id").cast("string").alias("customer_id"),
-        "first_name", "last_name", "marital_status", "gender", "create_date",
+        *CUSTOMER_ATTRIBUTES,
         timestamp_literal(as_of).alias("last_modified_date"),
     )
 
 
+def dim_customer(customers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Customer dimension from silver customers, keyed 1..n by ascending numeric id.
+
+    The customer id becomes decimal text; ``cst_key`` is not carried.
+    """
+    return _keyed_customers(_customer_attributes(customers), as_of)
+
+
+def updated_dim_customer(stored: DataFrame, customers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The stored customer dimension brought up to date with silver ``customers``, under its old keys.
+
+    Known customers keep their key and take the new values; ``last_modified_date`` becomes
+    ``as_of`` only where a value differs (NULL equals NULL).  New customers are numbered on from
+    the highest key by ascending numeric id.  Customers that ``customers`` lacks stay as they are.
+    """
+    fresh = _customer_attributes(customers)
+    delivered = fresh.select(F.col("cst_id").cast("string").alias("customer_id"), F.struct(*CUSTOMER_ATTRIBUTES).alias("_ll_new"))
+    old, new = F.struct(*CUSTOMER_ATTRIBUTES), F.col("_ll_new")
+    known = stored.join(delivered, "customer_id", "left").select(
+        "customer_key", "customer_id", F.coalesce(new, old).alias("_ll_values"),
+        F.when(new.isNull() | new.eqNullSafe(old), F.col("last_modified_date"))
+        .otherwise(timestamp_literal(as_of)).alias("last_modified_date"))
+    highest = stored.agg(F.max("customer_key")).first()[0] or 0
+    unknown = fresh.join(stored.select(F.col("customer_id").alias("_ll_id")), F.col("cst_id").cast("string") == F.col("_ll_id"), "left_anti")
+    return (known.select("customer_key", "customer_id", "_ll_values.*", "last_modified_date")
+            .unionByName(_keyed_customers(unknown, as_of, highest + 1)))
+
+
 def dim_customer_history(versions: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Customer dimension with one row and key per version of a customer.
 

@@ -27,6 +27,7 @@ from ledgerline.plans.warehouse import (
     load_gold,
     load_silver,
     read_gold_table,
+    stage_waiting_sales,
     write_facts,
 )
 from ledgerline.sources.csv_lines import DEFAULT_MAX_ERRORS
@@ -103,7 +104,8 @@ def append_facts(store: Warehouse, as_of: dt.datetime, run_id: str | None = None
             first_key=gold["fact_sales"].row_count + 1, sources=tuple(p.path for p in pending)))
         _check_keys(dims | {"fact_sales": store.read_version(facts)},
                     changed=("fact_sales", *[v.table_name for v in changed]))
-        store.publish("gold", [*changed, store.appended("gold", facts)])
+        waiting = stage_waiting_sales(store, added, dims["dim_customer"], run_id)
+        store.publish("gold", [*changed, store.appended("gold", facts), store.appended("gold", waiting)])
 
 
 def carry_sales(store: Warehouse, as_of: dt.datetime) -> None:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import parse_yyyymmdd, whole_years_between
+from ledgerline.functions import parse_yyyymmdd, repaired_amount, whole_years_between
 from ledgerline.operators import date_literal, surrogate_keys
 from ledgerline.session import checkpoint_dir
 
@@ -444,3 +444,19 @@ def late_arrivals(arrivals: DataFrame) -> DataFrame:
         F.sum("n").alias("lines"), F.coalesce(F.sum(dated), F.lit(0)).alias("dated_lines"),
         F.coalesce(F.sum(F.when(F.col("delay") > 0, F.col("n"))), F.lit(0)).alias("late_lines"),
         F.max("delay").alias("max_delay_days"), F.min(F.when(F.col("covers"), F.col("delay"))).alias("p99_delay_days"))
+
+
+def revenue_restatements(arrivals: DataFrame) -> DataFrame:
+    """How the revenue of each order month grows with every batch of sales lines that arrives.
+
+    ``arrivals`` holds raw sales lines with ``batch_at``.  ``revenue_to_date`` is what a report
+    right after that batch showed for the month; the month is final once no further row follows.
+    Lines without a valid order date belong to no month.  Lines are summed per month and batch
+    before batches are put in order, so the running total handles one row per batch.
+    """
+    lines = arrivals.select("batch_at", F.trunc(parse_yyyymmdd("sls_order_dt"), "month").alias("month"),
+                            repaired_amount("sls_sales", "sls_quantity", "sls_price").cast("long").alias("amount"))
+    added = lines.filter(F.col("month").isNotNull()).groupBy("month", "batch_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue_added"))
+    so_far = Window.partitionBy("month").orderBy("batch_at").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select("month", "batch_at", "lines", "revenue_added", F.sum("revenue_added").over(so_far).alias("revenue_to_date"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import conform_to_schema, primary_key_violations
+from ledgerline.operators.keys import canonical_id
 from ledgerline.plans.gold import calendar_for_years, dim_customer, dim_product, fact_lines, number_facts
 from ledgerline.plans.quality import raw_rules
 from ledgerline.plans.silver import build_silver
@@ -54,6 +55,8 @@ AUDIT_SCHEMA = T.StructType([
 
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 FACT_SORT = ["date_key", "customer_key", "product_key"]
+#: Sales lines whose customer is unknown, kept until a later delivery brings the customer.
+WAITING_SALES = "sales_without_customer"
 #: Quarantine of the lines that a load from exports of all feeds rejected.
 FEED_REJECTS = "feed_export_rejects"
 
@@ -311,7 +314,8 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
     Dimensions are staged first and read back, so the facts resolve against
     exactly the keys that get published.  The calendar is rebuilt only when
     absent or when it does not cover every order year.  Facts are laid out
-    by order year and month.
+    by order year and month.  Lines of unknown customers are kept beside them
+    for later deliveries (see ``plans.deliveries``).
     """
     run_id = run_id or new_run_id()
     spark = store.spark
@@ -334,7 +338,8 @@ def load_gold(store: Warehouse, as_of: dt.datetime, run_id: str | None = None) -
     with audit.until_published():
         staged = _stage_gold(store, audit, silver, as_of, run_id, calendar_version)
         _check_keys({name: store.read_version(v) for name, v in staged.items()})
-        store.publish("gold", [staged[t] for t in GOLD_TABLES])
+        waiting = stage_waiting_sales(store, sales, store.read_version(staged["dim_customer"]), run_id)
+        store.publish("gold", [*[staged[t] for t in GOLD_TABLES], waiting])
     return _counts([staged[t] for t in GOLD_TABLES], spark)
 
 
@@ -360,6 +365,16 @@ def _stage_gold(store: Warehouse, audit: _AuditLog, silver: dict[str, DataFrame]
     return staged
 
 
+def stage_waiting_sales(store: Warehouse, sales: DataFrame, customers: DataFrame, run_id: str) -> TableVersion:
+    """Write the cleansed sales lines whose customer id the dimension lacks, unpublished.
+
+    Lines without a customer id can never find one and are left out.
+    """
+    known = customers.select(canonical_id(F.col("customer_id")).alias("sls_cust_id"))
+    waiting = sales.filter(F.col("sls_cust_id").isNotNull()).join(known, "sls_cust_id", "left_anti")
+    return store.stage(waiting.select(*sales.columns), "gold", WAITING_SALES, run_id)
+
+
 def write_facts(store: Warehouse, lines: DataFrame, run_id: str, first_key: int = 1,
                 sources: tuple[str, ...] = ()) -> TableVersion:
     """Number fact lines from ``first_key`` on and write them by order month, unpublished."""

@@ -41,10 +41,15 @@ _CLEANSED_CUSTOMER_COLUMNS = """cst_id, cst_key, trim(cst_firstname) AS cst_firs
     CASE upper(trim(cst_gndr)) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
     cst_create_date"""
 
-SILVER_CUSTOMERS_CTE = f"""silver_customers AS (
+
+def _newest_customers(name: str, records: str = "cst_id IS NOT NULL") -> str:
+    return f"""{name} AS (
   SELECT {_CLEANSED_CUSTOMER_COLUMNS}
   FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY {_CUSTOMER_ORDER}) AS rn
-        FROM crm_cust_info WHERE cst_id IS NOT NULL) WHERE rn = 1)"""
+        FROM crm_cust_info WHERE {records}) WHERE rn = 1)"""
+
+
+SILVER_CUSTOMERS_CTE = _newest_customers("silver_customers")
 
 SILVER_PRODUCTS_CTE = """silver_products AS (
   SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS prd_key, prd_nm,
@@ -747,3 +752,34 @@ FACTS_OF_GREATEST_KEYS = _with(*_STAR) + """SELECT 'customer' AS lookup, custome
   unit_price, total_amount FROM facts WHERE customer_key = (SELECT max(customer_key) FROM facts)
 UNION ALL SELECT 'product', customer_key, product_key, date_key, quantity, unit_price, total_amount
 FROM facts WHERE product_key = (SELECT max(product_key) FROM facts)"""
+
+
+REVENUE_AFTER_EACH_ARRIVAL = f"""WITH added AS (
+  SELECT CAST(date_trunc('month', {_parsed("sls_order_dt")}) AS DATE) AS month, batch_at, count(*) AS lines,
+    CAST(coalesce(sum({_REPAIRED_AMOUNT}), 0) AS BIGINT) AS revenue_added
+  FROM crm_sales_arrivals WHERE {_parsed("sls_order_dt")} IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(sum(revenue_added) OVER (PARTITION BY month ORDER BY batch_at) AS BIGINT) AS revenue_to_date FROM added"""
+
+# The customer dimension after two deliveries; the first holds the records created before 2025.
+_TWO_DELIVERIES = [_newest_customers("first_customers", """cst_id IS NOT NULL
+          AND (cst_create_date IS NULL OR cst_create_date < DATE '2025-01-01')"""), SILVER_CUSTOMERS_CTE, f"""dim_customer AS (
+  SELECT coalesce(f.first_key, (SELECT count(*) FROM first_customers)
+                  + row_number() OVER (PARTITION BY f.first_key IS NULL ORDER BY s.cst_id)) AS customer_key,
+    CAST(s.cst_id AS VARCHAR) AS customer_id, s.cst_firstname AS first_name, s.cst_lastname AS last_name,
+    s.cst_marital_status AS marital_status, s.cst_gndr AS gender, s.cst_create_date AS create_date,
+    CASE WHEN f.first_key IS NOT NULL AND f.cst_firstname IS NOT DISTINCT FROM s.cst_firstname
+           AND f.cst_lastname IS NOT DISTINCT FROM s.cst_lastname AND f.cst_marital_status = s.cst_marital_status
+           AND f.cst_gndr = s.cst_gndr AND f.cst_create_date IS NOT DISTINCT FROM s.cst_create_date
+         THEN TIMESTAMP '2025-01-01 00:00:00' ELSE {_AS_OF_TS} END AS last_modified_date
+  FROM silver_customers s
+  LEFT JOIN (SELECT *, row_number() OVER (ORDER BY cst_id) AS first_key FROM first_customers) f ON f.cst_id = s.cst_id)"""]
+
+DIM_CUSTOMER_AFTER_SECOND_DELIVERY = _with(*_TWO_DELIVERIES) + "SELECT * FROM dim_customer"
+
+FACTS_OF_SECOND_DELIVERY = _with(*_TWO_DELIVERIES, SILVER_PRODUCTS_CTE, SILVER_SALES_CTE, SILVER_CATEGORIES_CTE, DIM_PRODUCT_CTE,
+                                 SALES_WITH_CUSTOMER_CTE, FACT_LINES_CTE) + """SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY customer_key > first_customer_count, date_key ASC NULLS FIRST, customer_key,
+      product_key, quantity ASC NULLS FIRST, unit_price ASC NULLS FIRST, total_amount ASC NULLS FIRST) AS sale_key,
+    customer_key, product_key, date_key, quantity, unit_price, total_amount, created_date
+  FROM facts, (SELECT count(*) AS first_customer_count FROM first_customers))
+WHERE customer_key > (SELECT count(*) FROM first_customers)"""

@@ -83,6 +83,11 @@ def _write(store: Warehouse, newest: DataFrame, kept: list[Part], column: str, b
     store.publish("silver", [TableVersion(TABLE, (*kept, *parts), run_id, schema.json())])
 
 
+def upsert_customers(store: Warehouse, records: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one delivery of raw customer records into ``silver.crm_cust_info``, newest record per id winning."""
+    _upsert(store, buckets)(records, 0)
+
+
 def customer_upsert_query(stream: DataFrame, store: Warehouse, checkpoint_path: str,
                           buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:

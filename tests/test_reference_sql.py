@@ -87,6 +87,9 @@ CASES = {
     "load_if_empty": ref.DIM_DATE,
     "fact_lookup": ref.FACTS_OF_GREATEST_KEYS,
     "csv_warehouse_load": ref.WAREHOUSE_ROW_COUNTS_FROM_EXPORTS,
+    "revenue_restatements": ref.REVENUE_AFTER_EACH_ARRIVAL,
+    "dim_customer_update": ref.DIM_CUSTOMER_AFTER_SECOND_DELIVERY,
+    "recover_dropped_sales": ref.FACTS_OF_SECOND_DELIVERY,
     "revenue_by_segment": ref.REVENUE_BY_GENDER_AND_MARITAL_STATUS,
 }
 
