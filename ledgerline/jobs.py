@@ -52,7 +52,7 @@ from ledgerline.operators import (
     validity_intervals as validity_intervals_op,
 )
 from ledgerline.plans import customers as customer_plans
-from ledgerline.plans import deliveries, gold, increments, quality, reports, segments, silver, warehouse
+from ledgerline.plans import backup, deliveries, gold, increments, quality, reports, segments, silver, warehouse
 from ledgerline.schemas import BRONZE, GOLD, GOLD_LENGTHS
 from ledgerline.session import scratch_path
 from ledgerline.sources import incremental
@@ -411,6 +411,18 @@ def csv_warehouse_load(spark: SparkSession, source_dir: str, root: str | None =
     return warehouse.csv_warehouse_load(store, read_feed_export_lines(spark, source_dir), as_of, run_id)
 
 
+def warehouse_backup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per table after a warehouse was backed up, dropped and restored, and how many differ from before."""
+    store, folder = _fresh_store(spark), scratch_path(spark, "backup")
+    counts = warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), AS_OF)
+    tables = [(r["layer"], r["table_name"]) for r in counts.collect()]
+    before = {t: store.read(*t).checkpoint() for t in tables}
+    backup.back_up(store, folder)
+    backup.drop_backed_up(store, folder)
+    backup.restore(store, folder)
+    return backup.compare_tables(before, {t: store.read(*t) for t in tables})
+
+
 def remove_old_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions and bytes removed per table after two refreshes, with the rows still readable."""
     store = _fresh_store(spark)

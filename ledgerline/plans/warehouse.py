@@ -150,8 +150,7 @@ class _AuditLog:
         with self._lock:
             rows, self.rows = self.rows, []
         if rows:
-            (self.store.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(audit_path(self.store)))
+            self.store.append_log(self.store.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1), audit_path(self.store))
 
 
 def read_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -171,7 +170,7 @@ def load_audit(store: Warehouse, run_id: str | None = None) -> DataFrame:
 QUALITY_SCHEMA = "run_id string, table_name string, rule string, checked bigint, failures bigint"
 
 
-def _quality_path(store: Warehouse) -> str:
+def quality_path(store: Warehouse) -> str:
     return f"{store.root}/audit/quality_log"
 
 
@@ -181,7 +180,7 @@ def compare_runs(store: Warehouse, before: str, after: str) -> DataFrame:
     Returns ``table_name, rule, checked_before, failures_before, checked_after, failures_after``; no
     table is read again.
     """
-    log = store.spark.read.schema(QUALITY_SCHEMA).parquet(_quality_path(store))
+    log = store.spark.read.schema(QUALITY_SCHEMA).parquet(quality_path(store))
 
     def run(run_id: str, suffix: str) -> DataFrame:
         # A resumed run can have loaded a table more than once; its last rows agree with the first.
@@ -218,7 +217,7 @@ def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | Non
         # The sales table starts anew, so exports appended to it before are to be loaded again.
         store.publish("bronze", versions, drop=(LOADED_FILES, REJECTS))
     quality = [(run_id, name, rule, staged[name].row_count, n) for name in FEED_NAMES for rule, n in failures[name].items()]
-    store.spark.createDataFrame(quality, QUALITY_SCHEMA).coalesce(1).write.mode("append").parquet(_quality_path(store))
+    store.append_log(store.spark.createDataFrame(quality, QUALITY_SCHEMA).coalesce(1), quality_path(store))
     return _counts(versions, store.spark)
 
 

@@ -783,3 +783,5 @@ FACTS_OF_SECOND_DELIVERY = _with(*_TWO_DELIVERIES, SILVER_PRODUCTS_CTE, SILVER_S
     customer_key, product_key, date_key, quantity, unit_price, total_amount, created_date
   FROM facts, (SELECT count(*) AS first_customer_count FROM first_customers))
 WHERE customer_key > (SELECT count(*) FROM first_customers)"""
+
+RESTORED_ROW_COUNTS = f"SELECT *, CAST(0 AS BIGINT) AS differing_rows FROM ({WAREHOUSE_ROW_COUNTS})"

@@ -27,7 +27,7 @@ import threading
 import time
 import uuid
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -166,6 +166,15 @@ class Warehouse:
             self._written.add(path)
         return TableVersion(table, (Part(path, rows, run_id),), run_id, schema.json(), tuple(sources), partitioned)
 
+    def append_log(self, rows: DataFrame, path: str) -> None:
+        """Append ``rows`` to a log kept beside the layers."""
+        fs, folder = self._fs(path)
+        made = not fs.exists(folder)
+        rows.write.mode("append").parquet(path)
+        if made:
+            with self._lock:
+                self._written.add(path)
+
     def appended(self, layer: str, staged: TableVersion) -> TableVersion:
         """The published rows of the table with the staged ones after them (only those, if it has none yet)."""
         existing = self.current(layer).get(staged.table_name)
@@ -206,18 +215,24 @@ class Warehouse:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    def _latest_committed(self, layer: str) -> int | None:
-        """The newest manifest whose write committed (it has a ``_SUCCESS`` marker)."""
+    def _committed(self, layer: str) -> Iterator[int]:
+        """Manifests whose write committed (they have a ``_SUCCESS`` marker), newest first."""
         fs, root = self._fs(self.manifest_root(layer))
         if not fs.exists(root):
-            return None
+            return
         seqs = sorted((int(st.getPath().getName()[len("seq="):]) for st in fs.listStatus(root)
                        if st.isDirectory() and st.getPath().getName().startswith("seq=")), reverse=True)
         jvm = self.spark.sparkContext._jvm
         for seq in seqs:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.manifest_root(layer)}/seq={seq:020d}/_SUCCESS")):
-                return seq
-        return None
+                yield seq
+
+    def _latest_committed(self, layer: str) -> int | None:
+        return next(self._committed(layer), None)
+
+    def history(self, layer: str) -> Iterator[dict[str, TableVersion]]:
+        """The published tables of ``layer`` after each publish, newest first."""
+        return (self._read_manifest(layer, seq) for seq in self._committed(layer))
 
     def _read_manifest(self, layer: str, seq: int) -> dict[str, TableVersion]:
         rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_root(layer)}/seq={seq:020d}").collect()
@@ -273,6 +288,10 @@ class Warehouse:
             filled = [f"{self.root}/{{{','.join(p.removeprefix(f'{self.root}/') for p in filled)}}}"]
         return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in filled)
 
+    def _owner(self, view: str) -> str | None:
+        """Root folder of the warehouse that a catalog entry was last registered for, if any."""
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}.get(OWNED)
+
     def register(self, layer: str) -> None:
         """Point the catalog views of ``layer`` at their published versions.
 
@@ -285,8 +304,10 @@ class Warehouse:
             view, body = f"`{layer}`.`{name}`", self._view_body(version)
             if not self.spark.catalog.tableExists(f"{layer}.{name}"):
                 self.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{OWNED}' = '{self.root}') AS {body}")
-            elif OWNED in {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}:
+            elif owner := self._owner(view):
                 self.spark.sql(f"ALTER VIEW {view} AS {body}")
+                if owner != self.root:
+                    self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('{OWNED}' = '{self.root}')")
             else:
                 warnings.warn(f"{layer}.{name} exists and is not part of a warehouse; it is left as it is", stacklevel=2)
 
@@ -334,6 +355,29 @@ class Warehouse:
             removed.append(RemovedVersions(layer, table, versions, freed))
         return removed
 
+    def drop(self) -> None:
+        """Drop the databases with all tables, and delete the files that this object wrote.
+
+        Every layer is published without tables first, so readers find no table
+        rather than one without files.  Files of earlier processes stay in
+        storage (see ``superseded_folders``).  A database that holds anything
+        else than this warehouse's views stays, with those entries.
+        """
+        for layer in reversed(LAYERS):
+            self.publish(layer, [], drop=tuple(self.current(layer)))
+            entries = [f"`{layer}`.`{r['tableName']}`" for r in self.spark.sql(f"SHOW TABLES IN `{layer}`").collect()
+                       if r["namespace"] == layer]
+            mine = [view for view in entries if self._owner(view) == self.root]
+            for view in mine:
+                self.spark.sql(f"DROP VIEW {view}")
+            if len(mine) == len(entries):
+                self.spark.sql(f"DROP DATABASE `{layer}`")
+        for path in sorted(self._written):
+            fs, folder = self._fs(path)
+            fs.delete(folder, True)
+        self._written.clear()
+        self._seen.clear()
+
     def superseded_folders(self, layer: str) -> list[str]:
         """Folders that earlier manifests of ``layer`` name, the newest does not, and that still exist."""
         fs, root = self._fs(self.manifest_root(layer))

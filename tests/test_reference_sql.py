@@ -46,6 +46,7 @@ CASES = {
     "load_bronze": ref.BRONZE_ROW_COUNTS,
     "load_silver": ref.SILVER_ROW_COUNTS,
     "load_gold": ref.GOLD_ROW_COUNTS,
+    "warehouse_backup": ref.RESTORED_ROW_COUNTS,
     "warehouse_refresh": ref.WAREHOUSE_ROW_COUNTS,
     "csv_ingest": ref.PARSED_SALES_CSV_ROWS,
     "incremental_sales_load": ref.PARSED_SALES_CSV_ROWS,
