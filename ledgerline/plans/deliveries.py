@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from ledgerline.operators import conform_to_schema, primary_key_violations
 from ledgerline.plans.gold import dim_customer, fact_lines, updated_dim_customer
 from ledgerline.plans.warehouse import (
-    WAITING_SALES,
     KeyCheckFailed,
     _AuditLog,
     _check_keys,
@@ -25,7 +24,7 @@ from ledgerline.plans.warehouse import (
     write_facts,
 )
 from ledgerline.schemas import BRONZE, GOLD, GOLD_LENGTHS
-from ledgerline.sources.store import Warehouse, new_run_id
+from ledgerline.sources.store import WAITING_SALES, Warehouse, new_run_id
 from ledgerline.streaming.customers import upsert_customers
 
 CUSTOMERS = "crm_cust_info"

@@ -32,6 +32,7 @@ from ledgerline.schemas import BRONZE, FEED_NAMES, GOLD, GOLD_LENGTHS
 from ledgerline.sources.csv_lines import DEFAULT_MAX_ERRORS, check_reject_limit, parse_feed_lines
 from ledgerline.sources.incremental import LOADED_FILES, REJECTS, REJECTS_SCHEMA
 from ledgerline.sources.store import (
+    WAITING_SALES,
     TableVersion,
     Warehouse,
     new_run_id,
@@ -55,8 +56,6 @@ AUDIT_SCHEMA = T.StructType([
 
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 FACT_SORT = ["date_key", "customer_key", "product_key"]
-#: Sales lines whose customer is unknown, kept until a later delivery brings the customer.
-WAITING_SALES = "sales_without_customer"
 #: Quarantine of the lines that a load from exports of all feeds rejected.
 FEED_REJECTS = "feed_export_rejects"
 

@@ -36,6 +36,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
+#: Sales lines whose customer is unknown, kept until a later delivery brings the customer.
+WAITING_SALES = "sales_without_customer"
+#: Tables that are published with their layer but serve later loads only, so the catalog does not offer them.
+WORKING_TABLES = frozenset({WAITING_SALES})
 #: View property that marks the catalog entries a warehouse has registered, with its root folder.
 OWNED = "ledgerline.warehouse"
 
@@ -301,6 +305,8 @@ class Warehouse:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, version in self.current(layer).items():
+            if name in WORKING_TABLES:
+                continue
             view, body = f"`{layer}`.`{name}`", self._view_body(version)
             if not self.spark.catalog.tableExists(f"{layer}.{name}"):
                 self.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{OWNED}' = '{self.root}') AS {body}")

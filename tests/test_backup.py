@@ -11,7 +11,7 @@ import pytest
 
 from ledgerline.plans import backup, increments, warehouse
 from ledgerline.sources.feeds import read_feeds, read_sales_csv_lines
-from ledgerline.sources.store import LAYERS, Warehouse
+from ledgerline.sources.store import LAYERS, WORKING_TABLES, Warehouse
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -49,7 +49,8 @@ def test_loads_go_on_after_a_restore(spark, sf_small, tmp_path):
     (tmp_path / "wh" / "notes.txt").write_text("not of the warehouse")
     backup.drop_backed_up(store, folder)
     # Databases that other tests registered tables in stay with those.
-    assert not any(spark.catalog.tableExists(".".join(table)) for table in before) and not store.current("gold")
+    assert not any(spark.catalog.tableExists(".".join(table)) for table in before if table[1] not in WORKING_TABLES) \
+        and not store.current("gold")
     assert not glob.glob(f"{store.root}/gold/fact_sales/*/*") and (tmp_path / "wh" / "notes.txt").exists()
 
     backup.restore(store, folder)
