@@ -416,7 +416,7 @@ def warehouse_backup(spark: SparkSession, source_dir: str) -> DataFrame:
     store, folder = _fresh_store(spark), scratch_path(spark, "backup")
     counts = warehouse.warehouse_refresh(store, read_feeds(spark, source_dir), AS_OF)
     tables = [(r["layer"], r["table_name"]) for r in counts.collect()]
-    before = {t: store.read(*t).checkpoint() for t in tables}
+    before = backup.keep_tables({t: store.read(*t) for t in tables}, scratch_path(spark, "before"))
     backup.back_up(store, folder)
     backup.drop_backed_up(store, folder)
     backup.restore(store, folder)

@@ -32,6 +32,10 @@ from ledgerline.sources.store import LAYERS, LOOKUP_OPTIONS, Part, TableVersion,
 CONCURRENT = 8
 LOGS: dict[str, Callable[[Warehouse], str]] = {"load_log": audit_path, "quality_log": quality_path}
 PERIOD = ("order_year", "order_month")
+#: Copies that are seldom read are packed more tightly than the tables themselves.
+PACKED = {"compression": "zstd"}
+#: Groups of rows whose digests are compared first; only rows of groups that differ are compared one by one.
+DIGESTS = 4096
 
 # ``copy`` is the place inside the backup folder, which may be moved as a whole; NULL for a folder without rows.
 CONTENTS = """
@@ -75,15 +79,16 @@ def _measures(rows: DataFrame) -> list:
     return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("checksum")]
 
 
-def _copy(spark: SparkSession, source: str, target: str, schema: str | None) -> tuple[int, str]:
+def _copy(spark: SparkSession, source: str, target: str, schema: str | None,
+          options: Mapping[str, str] | None = None) -> tuple[int, str]:
     """Copy a folder; returns its number of rows and their checksum, taken while writing."""
     rows, taken = _rows(spark, source, schema), Observation()
     observed = rows.observe(taken, *_measures(rows))
     if schema is None:
-        observed.write.parquet(target)
+        observed.write.options(**(options or {})).parquet(target)
     else:
         (observed.sortWithinPartitions(*PERIOD, *FACT_SORT)
-         .write.options(**LOOKUP_OPTIONS).partitionBy(*PERIOD).parquet(target))
+         .write.options(**(options or LOOKUP_OPTIONS)).partitionBy(*PERIOD).parquet(target))
     return int(taken.get["rows"]), str(taken.get["checksum"])
 
 
@@ -115,7 +120,7 @@ def back_up(store: Warehouse, folder: str) -> None:
         if part.row_count == 0:
             return part.path, 0, part.run_id, None, None
         place = f"{data}/{layer}/{version.table_name}/{i}"
-        count, checksum = _copy(spark, part.path, f"{folder}/{place}", _layout(version))
+        count, checksum = _copy(spark, part.path, f"{folder}/{place}", _layout(version), PACKED)
         return part.path, count, part.run_id, place, checksum
 
     copies: dict[tuple[str, str], list[tuple]] = {}
@@ -192,13 +197,36 @@ def restore(store: Warehouse, folder: str) -> None:
         store.append_log(rows.exceptAll(spark.read.schema(rows.schema).parquet(path)) if fs.exists(place) else rows, path)
 
 
+def keep_tables(tables: Mapping[tuple[str, str], DataFrame], folder: str) -> dict[tuple[str, str], DataFrame]:
+    """Write packed copies of ``tables`` into ``folder`` and return them, to compare later contents with."""
+    def kept(key: tuple[str, str]) -> DataFrame:
+        rows, path = tables[key], f"{folder}/{'/'.join(key)}"
+        rows.write.options(**PACKED).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return dict(zip(tables, _at_once(kept, tables)))
+
+
 def compare_tables(before: Mapping[tuple[str, str], DataFrame], after: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
-    """Rows of each table ``after``, and how many rows (repeats included) only one of both versions has."""
+    """Rows of each table ``after``, and how many rows (repeats included) only one of both versions has.
+
+    Both versions are summed up first, in groups of rows by their hash.  Groups with the same
+    number of rows and the same sums of two 64-bit hashes are equal; the rows of the others are
+    compared whole.  Equal tables are thus read but not shuffled.
+    """
     def compared(layer: str, table: str) -> DataFrame:
         old, new = before[layer, table], after[layer, table]
+        columns, side = old.columns, F.col("_ll_side")
         both = old.withColumn("_ll_side", F.lit(-1)).unionByName(new.withColumn("_ll_side", F.lit(1)))
-        surplus = both.groupBy(*old.columns).agg(F.sum("_ll_side").alias("n"), F.count_if(F.col("_ll_side") > 0).alias("rows"))
-        return surplus.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-                           F.coalesce(F.sum(F.abs("n")), F.lit(0)).alias("differing_rows")).select(
-            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", "differing_rows")
+        # Hashes skip NULLs, so which columns are NULL is hashed as well.
+        row = [*columns, *[F.col(c).isNull() for c in columns]]
+        both = both.withColumn("_ll_group", F.pmod(F.xxhash64(*row), F.lit(DIGESTS)))
+        halves = [half for h in (F.xxhash64(*row), F.xxhash64(F.lit(1), *row))
+                  for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+        digests = both.groupBy("_ll_group").agg(F.count_if(side > 0).alias("rows"), F.array(
+            F.sum(side), *[F.sum(side * half) for half in halves]).alias("surplus"))
+        differ = digests.filter(F.exists("surplus", lambda n: n != 0)).select("_ll_group")
+        surplus = both.join(F.broadcast(differ), "_ll_group", "left_semi").groupBy(*columns).agg(F.sum(side).alias("_ll_n"))
+        rows = digests.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
+        differing = surplus.agg(F.coalesce(F.sum(F.abs("_ll_n")), F.lit(0)).alias("differing_rows"))
+        return rows.crossJoin(differing).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", "differing_rows")
     return reduce(DataFrame.unionByName, [compared(*key) for key in after])

@@ -62,3 +62,20 @@ def assert_same(spark_df, con, sql: str, label: str = "") -> None:
         extra = list((got - exp).elements())[:5]
         raise AssertionError(f"{label}: {sum(got.values())} rows vs {sum(exp.values())} expected; "
                              f"missing {missing}; unexpected {extra}")
+
+
+def shuffled_rows(df) -> list[int]:
+    """Rows written by each shuffle of a DataFrame that has been collected."""
+    found, plans = [], [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        else:
+            if name == "Exchange":
+                found.append(plan.metrics().apply("shuffleRecordsWritten").value())
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found

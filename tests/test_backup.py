@@ -8,10 +8,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import backup, increments, warehouse
 from ledgerline.sources.feeds import read_feeds, read_sales_csv_lines
 from ledgerline.sources.store import LAYERS, WORKING_TABLES, Warehouse
+from tests.compare import shuffled_rows
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -66,3 +68,23 @@ def test_loads_go_on_after_a_restore(spark, sf_small, tmp_path):
     warehouse.warehouse_refresh(other, read_feeds(spark, sf_small), AS_OF)
     whole_load = increments.incremental_fact_load(other, lines, AS_OF)
     assert Counter(tuple(r) for r in facts.drop("sale_key").collect()) == Counter(tuple(r) for r in whole_load.drop("sale_key").collect())
+
+
+def test_compared_tables_count_every_differing_row(spark, tmp_path):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, n int")
+
+    many = [(str(i % 50), None, i % 7) for i in range(2_000)]
+    tables = {("x", "same"): table(*many), ("x", "changed"): table(*many, ("v", None, 1), ("w", "w", 1), ("w", "w", 1)), ("x", "empty"): table()}
+    after = tables | {("x", "same"): table(*reversed(many)), ("x", "changed"): table(*many, (None, "v", 1), ("w", "w", 1), ("y", None, None))}
+    got = backup.compare_tables(backup.keep_tables(tables, str(tmp_path / "kept")), after)
+    assert {tuple(r) for r in got.collect()} == {("x", "same", 2_000, 0), ("x", "changed", 2_003, 4), ("x", "empty", 0, 0)}
+
+
+def test_comparing_equal_tables_shuffles_no_rows(spark, tmp_path):
+    rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    tables = {("x", "t"): rows}
+    got = backup.compare_tables(backup.keep_tables(tables, str(tmp_path / "kept")), tables)
+    assert [tuple(r) for r in got.collect()] == [("x", "t", 200_000, 0)]
+    # Whatever is shuffled is at most a digest per group and task.
+    assert 0 < max(shuffled_rows(got)) < 100_000
