@@ -2,7 +2,9 @@
 
 Reports aggregate the fact table on its own keys (``product_key``,
 ``customer_key``, ``date_key``) before joining a dimension, so the join moves
-one row per key and period instead of one row per sale.  Revenue is the
+one row per key and period instead of one row per sale.  Where a key and a short
+period would give nearly as many groups as sales, the dimension is joined first and
+only its few values are grouped.  Revenue is the
 ``DECIMAL(10,2)`` fact amount summed into ``DECIMAL(20,2)``.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_yyyymmdd, repaired_amount, whole_years_between
-from ledgerline.operators import date_literal, surrogate_keys
+from ledgerline.operators import bounded_broadcast, date_literal, surrogate_keys
 from ledgerline.session import checkpoint_dir
 
 REVENUE = "decimal(20,2)"
@@ -30,7 +32,7 @@ def _month(date_key: str = "date_key") -> Column:
 
 
 def _order_date(date_key: str = "date_key") -> Column:
-    return F.to_date(F.col(date_key).cast("string"), "yyyyMMdd")
+    return parse_yyyymmdd(date_key)
 
 
 def _revenue(c: str = "revenue") -> Column:
@@ -190,15 +192,14 @@ def age_band(age: Column) -> Column:
 
 def age_band_revenue(facts: DataFrame, customers: DataFrame, profile: DataFrame) -> DataFrame:
     """Revenue, lines and customers by age band at order time, from ERP birth dates."""
-    per_day = (facts.filter(F.col("date_key").isNotNull())
-               .groupBy("customer_key", "date_key")
-               .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+    dated = facts.filter(F.col("date_key").isNotNull()).select("customer_key", "date_key", "total_amount")
     ids = customers.select("customer_key", F.col("customer_id").try_cast("bigint").alias("cst_id"))
     births = ids.join(profile.select("cst_id", "birth_date"), "cst_id", "left").select("customer_key", "birth_date")
-    joined = per_day.join(births, "customer_key", "left")
+    # Bands are known before anything is grouped, so no task holds a group per customer and day.
+    joined = dated.join(bounded_broadcast(births), "customer_key", "left")
     band = age_band(whole_years_between(F.col("birth_date"), _order_date()))
     return (joined.groupBy(band.alias("age_band"))
-            .agg(_revenue_or_zero("revenue").alias("revenue"), F.sum("lines").cast("long").alias("lines"),
+            .agg(_revenue_or_zero("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("customer_key").cast("long").alias("customers")))
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerline import jobs
 from ledgerline.plans import reports
+from tests.compare import shuffled_rows
 
 FACTS = "customer_key bigint, product_key bigint, date_key int, quantity int, total_amount decimal(10,2)"
 
@@ -49,3 +52,23 @@ def test_forecast_is_no_worse_than_last_year(spark, sf_mid):
     missed = sum(abs(r["forecast_revenue"] - float(r["actual_revenue"])) for r in rows)
     naive = sum(abs(last_year.get(k, 0.0) - float(r["actual_revenue"])) for k, r in growth.items())
     assert missed <= naive
+
+
+def _many_facts(spark):
+    """40,000 facts of 1,000 customers and products, spread over 24 months and 28 days each."""
+    n, period = F.col("id"), F.floor(F.col("id") / 1000)
+    day = 20230101 + (period % 2) * 10000 + (period % 12) * 100 + n % 28
+    return spark.range(40_000).select((n % 1000).alias("customer_key"), (n % 1000).alias("product_key"), day.cast("int").alias("date_key"),
+                                      F.lit(1).alias("quantity"), F.lit(2).cast("decimal(10,2)").alias("total_amount"))
+
+
+def _many_customers(spark):
+    customers = spark.range(1000).select(F.col("id").alias("customer_key"), F.col("id").cast("string").alias("customer_id"))
+    return customers, spark.range(1000).select(F.col("id").alias("cst_id"), F.lit(dt.date(1990, 6, 1)).alias("birth_date"),
+                                               F.lit("Peru").alias("country"))
+
+
+def test_age_bands_group_no_customer_days(spark):
+    report = reports.age_band_revenue(_many_facts(spark), *_many_customers(spark))
+    assert {r["age_band"]: (r["revenue"], r["lines"], r["customers"]) for r in report.collect()} == {"25-34": (80_000, 40_000, 1000)}
+    assert max(shuffled_rows(report)) < 10_000
