@@ -61,11 +61,11 @@ def star_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _category_year_month(facts: DataFrame, products: DataFrame) -> DataFrame:
-    per_product = (facts.filter(F.col("date_key").isNotNull())
-                   .groupBy(_year().alias("year"), _month().alias("month"), "product_key")
-                   .agg(F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"),
-                        F.count(F.lit(1)).alias("lines")))
-    return per_product.join(products.select("product_key", "category"), "product_key")
+    """Revenue per category and month; grouped only once the category is known, as products times months are many."""
+    dated = facts.filter(F.col("date_key").isNotNull()).select(
+        _year().alias("year"), _month().alias("month"), "product_key", "total_amount")
+    return (dated.join(bounded_broadcast(products.select("product_key", "category")), "product_key")
+            .groupBy("category", "year", "month").agg(F.sum("total_amount").alias("revenue")))
 
 
 def running_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -277,8 +277,11 @@ def sales_forecast(facts: DataFrame, products: DataFrame, last_known: dt.date, h
     without a date are left out; months without revenue count as 0.
     """
     known = last_known.year * 12 + last_known.month - 1
-    day = last_known.year * 10000 + last_known.month * 100 + last_known.day
-    dated = facts.filter((F.col("date_key") <= day) | (_month_number() > known))
+    # Months count whole, so only the rest of the last known month has to be left out by day.
+    dated = facts
+    if (last_known + dt.timedelta(days=1)).month == last_known.month:
+        day = last_known.year * 10000 + last_known.month * 100 + last_known.day
+        dated = facts.filter(~F.col("date_key").between(day + 1, day - last_known.day + 31))
     checkpoint_dir(facts.sparkSession)
     # One row per category; its map has at most one entry per month of the calendar.
     history = (_category_year_month(dated, products)

@@ -42,6 +42,13 @@ def test_forecast_repeats_a_steady_season_and_ignores_later_sales(spark):
     assert reports.sales_forecast(_facts(spark, later), _products(spark), dt.date(2024, 12, 31)).isEmpty()
 
 
+def test_forecast_leaves_out_the_rest_of_the_last_known_month(spark):
+    facts = _facts(spark, [(1, 1, 20240615, 12), (1, 1, 20240616, 500), (1, 1, 20240701, 7), (1, 2, 20240620, 9)])
+    got = {(r["category"], r["month"]): r["actual_revenue"]
+           for r in reports.sales_forecast(facts, _products(spark), dt.date(2024, 6, 15), 1).collect()}
+    assert got == {("Bikes", dt.date(2024, 7, 1)): Decimal(7)}
+
+
 def test_forecast_is_no_worse_than_last_year(spark, sf_mid):
     rows = jobs.sales_forecast(spark, sf_mid).collect()
     growth = {(r["category"], r["month"]): r for r in rows}
@@ -72,3 +79,13 @@ def test_age_bands_group_no_customer_days(spark):
     report = reports.age_band_revenue(_many_facts(spark), *_many_customers(spark))
     assert {r["age_band"]: (r["revenue"], r["lines"], r["customers"]) for r in report.collect()} == {"25-34": (80_000, 40_000, 1000)}
     assert max(shuffled_rows(report)) < 10_000
+
+
+def _many_products(spark):
+    return spark.range(1000).select(F.col("id").alias("product_key"), F.lit("Bikes").alias("category"))
+
+
+def test_category_months_group_no_products(spark):
+    report = reports.running_revenue(_many_facts(spark), _many_products(spark))
+    assert sum(r["revenue"] for r in report.collect()) == 80_000
+    assert max(shuffled_rows(report)) < 2_000
