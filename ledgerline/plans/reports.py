@@ -95,8 +95,10 @@ def yoy_category_growth(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly revenue per category, the previous calendar year's, and the growth ratio."""
     yearly = (_category_year_month(facts, products).groupBy("category", "year")
               .agg(_revenue_or_zero("revenue").alias("revenue")))
-    prev = yearly.select("category", (F.col("year") + 1).alias("year"), F.col("revenue").alias("prev_revenue"))
-    joined = yearly.join(prev, ["category", "year"], "left")
+    # One row per category and year is put in order, so the facts are read once.
+    before = Window.partitionBy("category").orderBy("year")
+    follows = F.col("category").isNotNull() & (F.lag("year").over(before) == F.col("year") - 1)
+    joined = yearly.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(before)))
     growth = F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), F.lit(None).cast("double")) \
         .otherwise((F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double"))
     return joined.select("category", "year", "revenue", "prev_revenue", growth.alias("growth"))

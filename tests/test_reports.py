@@ -89,3 +89,11 @@ def test_category_months_group_no_products(spark):
     report = reports.running_revenue(_many_facts(spark), _many_products(spark))
     assert sum(r["revenue"] for r in report.collect()) == 80_000
     assert max(shuffled_rows(report)) < 2_000
+
+
+def test_growth_follows_the_year_before_and_reads_facts_once(spark):
+    facts = _facts(spark, [(1, 1, 20200101, 10), (1, 1, 20210101, 15), (1, 1, 20230101, 5), (1, 2, 20200101, 1), (1, 2, 20210101, 2)])
+    report = reports.yoy_category_growth(facts, _products(spark))
+    assert {(r["category"], r["year"]): (r["prev_revenue"], r["growth"]) for r in report.collect()} == {
+        ("Bikes", 2020): (None, None), ("Bikes", 2021): (10, 0.5), ("Bikes", 2023): (None, None), (None, 2020): (None, None), (None, 2021): (None, None)}
+    assert len(shuffled_rows(report)) <= 3
