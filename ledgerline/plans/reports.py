@@ -122,13 +122,12 @@ def gross_margin_by_category(facts: DataFrame, products: DataFrame) -> DataFrame
 
 def revenue_by_month_country(facts: DataFrame, customers: DataFrame, profile: DataFrame) -> DataFrame:
     """Revenue and lines per order month and customer country ('n/a' when unknown)."""
-    per_customer = (facts.filter(F.col("date_key").isNotNull())
-                    .groupBy(_year().alias("year"), _month().alias("month"), "customer_key")
-                    .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    country = _customer_country(customers, profile)
-    joined = per_customer.join(country, "customer_key", "left")
+    dated = facts.filter(F.col("date_key").isNotNull()).select(
+        _year().alias("year"), _month().alias("month"), "customer_key", "total_amount")
+    # Countries are few; a group per customer and month would be nearly as many as sales.
+    joined = dated.join(bounded_broadcast(_customer_country(customers, profile)), "customer_key", "left")
     return (joined.groupBy("year", "month", F.coalesce("country", F.lit("n/a")).alias("country"))
-            .agg(_revenue("revenue").alias("revenue"), F.sum("lines").cast("long").alias("lines")))
+            .agg(_revenue("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
 def _customer_country(customers: DataFrame, profile: DataFrame) -> DataFrame:

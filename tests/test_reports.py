@@ -97,3 +97,9 @@ def test_growth_follows_the_year_before_and_reads_facts_once(spark):
     assert {(r["category"], r["year"]): (r["prev_revenue"], r["growth"]) for r in report.collect()} == {
         ("Bikes", 2020): (None, None), ("Bikes", 2021): (10, 0.5), ("Bikes", 2023): (None, None), (None, 2020): (None, None), (None, 2021): (None, None)}
     assert len(shuffled_rows(report)) <= 3
+
+
+def test_country_months_group_no_customers(spark):
+    report = reports.revenue_by_month_country(_many_facts(spark), *_many_customers(spark))
+    assert sum(r["lines"] for r in report.collect()) == 40_000
+    assert max(shuffled_rows(report)) < 2_000
