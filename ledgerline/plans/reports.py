@@ -372,14 +372,31 @@ def ship_lag_by_month(sales: DataFrame) -> DataFrame:
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
-    """One summary row per order number (NULL order numbers form one row)."""
-    return (sales.groupBy("sls_ord_num")
-            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
-                 F.sum("sls_quantity").cast("long").alias("units"),
-                 F.sum("sls_sales").cast("long").alias("amount"),
-                 F.count_distinct("sls_cust_id").cast("long").alias("customers"),
-                 F.count_distinct("sls_prd_key").cast("long").alias("products"),
-                 F.min("sls_order_dt").alias("order_date")))
+    """One summary row per order number (NULL order numbers form one row).
+
+    The lines of an order are brought together once; its distinct customers and products are
+    then counted by their first lines.  Lines without an order number can be many, so they
+    are summed up where they are read instead.
+    """
+    def summary(lines: DataFrame, customers: Column, products: Column) -> DataFrame:
+        return (lines.groupBy("sls_ord_num")
+                .agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                     F.sum("sls_quantity").cast("long").alias("units"),
+                     F.sum("sls_sales").cast("long").alias("amount"),
+                     customers.cast("long").alias("customers"),
+                     products.cast("long").alias("products"),
+                     F.min("sls_order_dt").alias("order_date")))
+
+    def first(column: str) -> Column:
+        place = F.row_number().over(Window.partitionBy("sls_ord_num", column).orderBy(column))
+        return F.col(column).isNotNull() & (place == 1)
+
+    numbered = (sales.filter(F.col("sls_ord_num").isNotNull())
+                .select("sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_quantity", "sls_sales", "sls_order_dt")
+                .repartition("sls_ord_num")
+                .withColumn("_ll_customer", first("sls_cust_id")).withColumn("_ll_product", first("sls_prd_key")))
+    return summary(numbered, F.count_if("_ll_customer"), F.count_if("_ll_product")).unionByName(
+        summary(sales.filter(F.col("sls_ord_num").isNull()), F.count_distinct("sls_cust_id"), F.count_distinct("sls_prd_key")))
 
 
 def heavy_hitter_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -103,3 +103,16 @@ def test_country_months_group_no_customers(spark):
     report = reports.revenue_by_month_country(_many_facts(spark), *_many_customers(spark))
     assert sum(r["lines"] for r in report.collect()) == 40_000
     assert max(shuffled_rows(report)) < 2_000
+
+
+def test_order_lines_are_shuffled_once(spark):
+    # Made-up lines: orders of three, one of them with repeated and missing values, and lines without an order.
+    rows = [(str(i // 3), i // 3, f"p{i}", 2, 5, dt.date(2024, 1, 1 + i % 3)) for i in range(3_000)]
+    rows += [("x", None, None, None, None, None), ("x", 1, "a", 1, 4, None), ("x", 2, "a", 1, 4, dt.date(2024, 1, 5)), ("x", 1, "b", 1, 4, None)]
+    rows += [(None, 1, "a", 1, 1, None), (None, 1, "b", None, None, None), (None, None, "b", 1, 1, None)]
+    report = reports.order_totals(spark.createDataFrame(
+        rows, "sls_ord_num string, sls_cust_id bigint, sls_prd_key string, sls_quantity int, sls_sales bigint, sls_order_dt date"))
+    got = {r[0]: tuple(r)[1:] for r in report.collect()}
+    assert len(got) == 1_002 and got["7"] == (3, 6, 15, 1, 3, dt.date(2024, 1, 1))
+    assert got["x"] == (4, 3, 12, 2, 2, dt.date(2024, 1, 5)) and got[None] == (3, 2, 2, 1, 2, None)
+    assert sum(shuffled_rows(report)) < 3_100
