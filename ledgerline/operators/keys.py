@@ -57,8 +57,8 @@ def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[Column], start:
     ordered = (df.withColumn(_TIE, F.monotonically_increasing_id())
                .repartitionByRange(*order_by, F.col(_TIE))
                .sortWithinPartitions(*order_by, F.col(_TIE))
-               .checkpoint(eager=True))
-    return dense_index(ordered.drop(_TIE), name, start)
+               .drop(_TIE).checkpoint(eager=True))
+    return dense_index(ordered, name, start)
 
 
 def canonical_id(text: Column) -> Column:

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -376,11 +376,10 @@ def stage_waiting_sales(store: Warehouse, sales: DataFrame, customers: DataFrame
 def write_facts(store: Warehouse, lines: DataFrame, run_id: str, first_key: int = 1,
                 sources: tuple[str, ...] = ()) -> TableVersion:
     """Number fact lines from ``first_key`` on and write them by order month, unpublished."""
-    numbered = number_facts(lines, first_key)
+    numbered, written = number_facts(lines, first_key), Observation()
     path = store.version_path("gold", "fact_sales", run_id)
-    write_fact_layout(numbered, path, FACT_SORT, presorted=True)
-    rows = numbered.count()
-    return store.written("fact_sales", path, rows, run_id, order_period_columns(numbered).schema, sources,
+    write_fact_layout(numbered.observe(written, F.count(F.lit(1)).alias("rows")), path, FACT_SORT, presorted=True)
+    return store.written("fact_sales", path, int(written.get["rows"]), run_id, order_period_columns(numbered).schema, sources,
                          partitioned=True)
 
 
