@@ -10,6 +10,7 @@ from ledgerline.operators.quality import (
     foreign_key_violations,
     missing_value_profile,
     primary_key_violations,
+    surplus_keys,
 )
 from ledgerline.operators.versions import lookup_version_key, validity_intervals, version_segments
 
@@ -30,6 +31,7 @@ __all__ = [
     "lookup_version_key",
     "missing_value_profile",
     "primary_key_violations",
+    "surplus_keys",
     "surrogate_keys",
     "timestamp_literal",
     "validity_intervals",

@@ -32,6 +32,18 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .filter(any_null | (F.col("row_count") > 1)))
 
 
+def surplus_keys(df: DataFrame, key: str) -> DataFrame:
+    """One row ``n``: how many rows have no ``key`` of their own, because it is NULL or another row has it.
+
+    For whole numbers only.  Each group stands for 64 neighbouring keys, one bit each, so a
+    table stored in the order of its keys sends a 64th of its rows through the shuffle.
+    """
+    number = F.col(key).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(F.lit(63)).cast("int"))
+    words = df.groupBy(F.shiftright(number, 6).alias("word")).agg(F.count(F.lit(1)).alias("rows"), F.bit_or(bit).alias("taken"))
+    return words.agg(F.coalesce(F.sum(F.col("rows") - F.coalesce(F.bit_count("taken"), F.lit(0))), F.lit(0)).alias("n"))
+
+
 def foreign_key_violations(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
                            check_name: str) -> DataFrame:
     """Child key values with no parent, with how many child rows hold each.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import conform_to_schema, primary_key_violations
+from ledgerline.operators import conform_to_schema, surplus_keys
 from ledgerline.operators.keys import canonical_id
 from ledgerline.plans.gold import calendar_for_years, dim_customer, dim_product, fact_lines, number_facts
 from ledgerline.plans.quality import raw_rules
@@ -289,8 +289,7 @@ def _check_keys(staged: dict[str, DataFrame], changed: tuple[str, ...] = GOLD_TA
     checks = []
     for table in changed:
         key = PRIMARY_KEYS[table]
-        bad = primary_key_violations(staged[table].select(key), [key])
-        checks.append(bad.agg(F.count(F.lit(1)).alias("n")).select(
+        checks.append(surplus_keys(staged[table], key).select(
             F.lit(f"{table}.{key} is NULL or repeated").alias("problem"), "n"))
     facts = staged["fact_sales"]
     for key, dim in (("customer_key", "dim_customer"), ("product_key", "dim_product"), ("date_key", "dim_date")):

@@ -18,6 +18,7 @@ from ledgerline.operators import (
     lookup_key,
     lookup_version_key,
     primary_key_violations,
+    surplus_keys,
     surrogate_keys,
     validity_intervals,
 )
@@ -194,3 +195,11 @@ def test_late_arrivals_by_hand(spark):
         "cast(batch_at as timestamp_ntz) batch_at", "sls_order_dt")
     got = [tuple(r)[1:] for r in late_arrivals(arrivals).orderBy("batch_at").collect()]
     assert got == [(3, 2, 0, 0, 0), (100, 100, 1, 3, 0), (1, 0, 0, None, None)]
+
+
+def test_surplus_keys_counts_nulls_and_repeats(spark):
+    def surplus(*keys):
+        return surplus_keys(spark.createDataFrame([(k,) for k in keys], "k bigint"), "k").first()["n"]
+
+    assert surplus() == 0 and surplus(*range(-70, 200), 2**63 - 1, -2**63) == 0
+    assert surplus(5, 69, 5, 5, None, None, -1, 63, 63) == 5
