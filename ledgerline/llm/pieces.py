@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 SPACE = "▁"  #: stands for a space in pieces
 #: Fields of a normalizer_spec message (the third of a model) that switch all normalising off; they come last and so count.
 NO_NORMALISING = b"\x1a\x08" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00" + b"\x28\x00"
-#: Chunks of at most this many characters are remembered by a task, up to so many.
-SHORT, REMEMBERED = 40, 400_000
 #: Texts that a task returns together.
 TOGETHER = 200
 
@@ -79,47 +77,34 @@ class Normalizer:
         return text.replace(" ", SPACE), places
 
 
-class Encoder(dict):
-    """Ids and lengths in characters of the pieces of normalised chunks (both as bytes)."""
+class Encoder:
+    """Ids of the pieces of texts and the places where those pieces end."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.normalize = Normalizer(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model + NO_NORMALISING)
-        pieces = map(self.library.id_to_piece, range(self.library.vocab_size()))
-        # If no piece goes on from a word into the next space, and unknown characters become bytes instead of
-        # joining into one piece, words are segmented independently.
-        apart = (any(map(self.library.is_byte, range(self.library.vocab_size())))
-                 and all(SPACE not in p.lstrip(SPACE) for p in pieces))
-        self.chunks = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
-
-    def segment(self, chunk: str) -> tuple[bytes, bytes]:
-        found = self.library.encode(chunk, return_type="proto").pieces
-        raw = chunk.encode()
-        ends = [len(raw[:p.end].decode()) for p in found] if len(raw) <= SHORT * 4 else self._characters(raw, [p.end for p in found])
-        return np.array([p.id for p in found], "<u4").tobytes(), np.diff(np.array(ends, "<u4"), prepend=np.uint32(0)).astype("<u4").tobytes()
-
-    @staticmethod
-    def _characters(raw: bytes, ends: list[int]) -> np.ndarray:
-        """Characters before each byte place."""
-        return np.r_[0, np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)][ends]
-
-    def __missing__(self, chunk: str) -> tuple[bytes, bytes]:
-        found = self.segment(chunk)
-        if len(chunk) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[chunk] = found
-        return found
+        ids = range(self.library.vocab_size())
+        byte = [self.library.is_byte(i) for i in ids]
+        #: Bytes of normalised text that each id covers; None if unknown characters become one piece of any length.
+        self.widths = np.array([1 if b else len(self.library.id_to_piece(i).encode()) for i, b in zip(ids, byte, strict=True)]) if any(byte) else None
+
+    def segment(self, normal: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of a normalised text, and the byte of that text at which each ends."""
+        if self.widths is None:
+            found = self.library.encode(normal, return_type="proto").pieces
+            return np.array([p.id for p in found], "<u4"), np.array([p.end for p in found], np.int64)
+        ids = np.array(self.library.encode(normal), "<u4")
+        return ids, np.cumsum(self.widths[ids])
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """Ids with begin and end, and the byte of ``text`` at which each piece ends."""
         normal, places = self.normalize(text)
-        parts = [self[chunk] for chunk in self.chunks.findall(normal)]
-        lengths = np.frombuffer(b"".join([n for _, n in parts]), "<u4")
-        ends = places[np.cumsum(lengths, dtype=np.int64)] if len(lengths) else np.empty(0, np.int64)
-        begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        return b"".join([begin, *[i for i, _ in parts], end]), np.r_[0, ends, len(text.encode())].astype("<u4").tobytes()
+        ids, ends = self.segment(normal)
+        # A character that becomes several byte pieces ends with the last of them; the others end where it begins.
+        starts = (np.frombuffer(normal.encode(), np.uint8) & 0xC0) != 0x80
+        ends = places[np.cumsum(np.append(starts, True))[ends] - 1]
+        return (np.r_[self.library.bos_id(), ids, self.library.eos_id()].astype("<u4").tobytes(),
+                np.r_[0, ends, len(text.encode())].astype("<u4").tobytes())
 
 
 def _model(path: str | None) -> bytes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 
@@ -42,6 +43,36 @@ def test_pieces_end_where_the_library_says():
         assert [e for e, p in zip(ends[1:-1], pieces, strict=True) if p.surface] == [p.end for p in pieces if p.surface]
 
 
+@needs_model
+def test_a_text_is_segmented_in_one_call():
+    with open(MODEL, "rb") as file:
+        encoder = Encoder(file.read())
+    library, seen = encoder.library, []
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode(self, text, **options):
+            seen.append(text)
+            return library.encode(text, **options)
+
+    encoder.library = Counting()
+    encoder.encode(" ".join(f"word{i}" for i in range(500)))
+    assert len(seen) == 1
+
+
+def test_model_that_has_no_byte_pieces():
+    written = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(["the oak and the river walk"] * 20), model_writer=written,
+                                             vocab_size=24, model_type="bpe", minloglevel=2)
+    library, encoder = sentencepiece.SentencePieceProcessor(model_proto=written.getvalue()), Encoder(written.getvalue())
+    for text in ["the river", "the 日本語 oak", "日本 語", ""]:
+        ids, ends = (np.frombuffer(part, "<u4").tolist() for part in encoder.encode(text))
+        assert ids == library.encode(text, add_bos=True, add_eos=True), text
+        assert len(ends) == len(ids) and ends == sorted(ends) and ends[-1] == len(text.encode())
+
+
 def test_longest_prefixes_of_a_character_map():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     normalizer = Normalizer.__new__(Normalizer)
