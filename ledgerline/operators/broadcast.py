@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a lookup table may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
+# The same for lookups with a key and a few numbers or dates a row, which take 60 to 160 bytes a row in memory.
+NARROW_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

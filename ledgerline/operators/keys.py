@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.broadcast import NARROW_BROADCAST_ROWS, bounded_broadcast
 from ledgerline.session import checkpoint_dir
 
 _PART = "_ll_part"
@@ -77,8 +78,11 @@ def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, ke
     ``fact_col`` holds a number and ``dim_col`` its decimal text; a fact
     matches when the text of its number equals the dimension id exactly.
     Unmatched and NULL values drop the fact; repeats stay.  ``key_col`` takes
-    the place of ``fact_col`` in the column order.
+    the place of ``fact_col`` in the column order.  Up to
+    ``NARROW_BROADCAST_ROWS`` dimension rows are broadcast, so the facts are
+    neither shuffled nor sorted.
     """
     ids = dim.select(canonical_id(F.col(dim_col)).alias("_ll_id"), F.col(key_col)).filter(F.col("_ll_id").isNotNull())
+    ids = bounded_broadcast(ids, NARROW_BROADCAST_ROWS)
     joined = facts.join(ids, facts[fact_col] == ids["_ll_id"], "inner")
     return joined.select(*[F.col(key_col) if c == fact_col else facts[c] for c in facts.columns])

@@ -7,9 +7,10 @@ turned into disjoint date segments, each naming the version a sale on that
 date resolves to.  The fact table then joins the segments with an equi-join on
 (product number, year bucket) plus a range test; because segments are
 disjoint, every fact meets at most one segment and no per-fact deduplication
-(and no extra shuffle of the facts) is needed.  Bucketing by year also spreads
-a very popular product over several join keys, and adaptive execution can
-split what remains skewed.
+(and no extra shuffle of the facts) is needed.  If every product number has
+few segments and all fit a broadcast, one bucket holds all years.  Otherwise
+bucketing by year also spreads a very popular product over several join keys,
+and adaptive execution can split what remains skewed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.broadcast import DEFAULT_BROADCAST_ROWS
+from ledgerline.operators.broadcast import NARROW_BROADCAST_ROWS, bounded_broadcast
 from ledgerline.session import checkpoint_dir
 
 
@@ -43,6 +44,8 @@ _SEG_FROM = "_ll_seg_from"
 _SEG_TO = "_ll_seg_to"
 _BUCKET = "_ll_bucket"
 _NULL_DATE_BUCKET = -1
+# Most segments of one product number that a fact is compared with one by one.
+_FEW_SEGMENTS = 16
 
 
 def version_segments(dim: DataFrame, number: str, key: str, valid_from: str, valid_to: str) -> DataFrame:
@@ -101,7 +104,7 @@ def version_segments(dim: DataFrame, number: str, key: str, valid_from: str, val
 def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_date: str,
                        number: str = "product_number", key: str = "product_key",
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
+                       max_broadcast_rows: int = NARROW_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
     """Replace ``fact_number`` by the key of the version valid on ``fact_date``.
 
     A fact matches when ``fact_number`` equals a dimension ``number`` exactly.
@@ -116,9 +119,10 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
     # they are materialised once in the shared checkpoint folder.
     checkpoint_dir(dim.sparkSession)
     segments = version_segments(dim, number, key, valid_from, valid_to).checkpoint(eager=True)
-    bounds = segments.select(F.min(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("lo"),
-                             F.max(F.year(F.coalesce(_SEG_FROM, _SEG_TO))).alias("hi"),
-                             F.count(F.lit(1)).alias("n")).first()
+    year = F.year(F.coalesce(_SEG_FROM, _SEG_TO))
+    bounds = (segments.groupBy(number).agg(F.min(year).alias("lo"), F.max(year).alias("hi"), F.count(F.lit(1)).alias("n"))
+              .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                   F.coalesce(F.max("n"), F.lit(0)).alias("most")).first())
     columns = [key if c == fact_number else c for c in facts.columns]
     if bounds["lo"] is None:
         # No version has a start date: only undated facts can resolve (to an open version).
@@ -126,27 +130,26 @@ def lookup_version_key(facts: DataFrame, dim: DataFrame, fact_number: str, fact_
     else:
         lo, hi = int(bounds["lo"]) - 1, int(bounds["hi"]) + 1
 
-    # Every segment is listed under each year bucket it overlaps, clamped to
-    # [lo, hi]; years outside that range only meet the unbounded segments.
-    first_year = F.when(F.col(_SEG_FROM).isNull(), F.lit(lo)).otherwise(F.greatest(F.year(_SEG_FROM), F.lit(lo)))
-    last_year = F.when(F.col(_SEG_TO).isNull(), F.lit(hi)).otherwise(F.least(F.year(_SEG_TO), F.lit(hi)))
-    dated = segments.select(number, _SEG_FROM, _SEG_TO, key,
-                            F.explode(F.sequence(first_year, last_year)).alias(_BUCKET))
+    d = F.col(fact_date)
+    if int(bounds["most"]) <= _FEW_SEGMENTS and int(bounds["n"]) <= max_broadcast_rows:
+        dated, bucket = segments.withColumn(_BUCKET, F.lit(0)), F.lit(0)
+    else:
+        # Every segment is listed under each year bucket it overlaps, clamped to
+        # [lo, hi]; years outside that range only meet the unbounded segments.
+        first_year = F.when(F.col(_SEG_FROM).isNull(), F.lit(lo)).otherwise(F.greatest(F.year(_SEG_FROM), F.lit(lo)))
+        last_year = F.when(F.col(_SEG_TO).isNull(), F.lit(hi)).otherwise(F.least(F.year(_SEG_TO), F.lit(hi)))
+        dated = segments.withColumn(_BUCKET, F.explode(F.sequence(first_year, last_year)))
+        bucket = F.least(F.greatest(F.year(d), F.lit(lo)), F.lit(hi))
     # A NULL date takes the open version: one row per number in its own bucket.
     undated = (dim.filter(F.col(valid_to).isNull() & F.col(number).isNotNull())
                .groupBy(number).agg(F.min(key).alias(key))
                .select(number, F.lit(None).cast("date").alias(_SEG_FROM), F.lit(None).cast("date").alias(_SEG_TO),
                        key, F.lit(_NULL_DATE_BUCKET).alias(_BUCKET)))
     lookup = dated.unionByName(undated).withColumnRenamed(number, "_ll_number")
-    # Each segment is listed once per year bucket and each number once more for
-    # undated facts, so this bounds the lookup's size; a small lookup is
-    # broadcast and the facts are not shuffled for this join.
-    if 2 * int(bounds["n"]) * (hi - lo + 1) <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
+    # A lookup that is small enough is broadcast, and the facts are not shuffled for this join.
+    lookup = bounded_broadcast(lookup, max_broadcast_rows)
 
-    d = F.col(fact_date)
-    bucket = F.when(d.isNull(), F.lit(_NULL_DATE_BUCKET)).otherwise(F.least(F.greatest(F.year(d), F.lit(lo)), F.lit(hi)))
-    probe = facts.withColumn(_BUCKET, bucket)
+    probe = facts.withColumn(_BUCKET, F.when(d.isNull(), F.lit(_NULL_DATE_BUCKET)).otherwise(bucket))
     inside = (d.isNull()
               | ((F.col(_SEG_FROM).isNull() | (F.col(_SEG_FROM) <= d))
                  & (F.col(_SEG_TO).isNull() | (d <= F.col(_SEG_TO)))))

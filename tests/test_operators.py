@@ -203,3 +203,20 @@ def test_surplus_keys_counts_nulls_and_repeats(spark):
 
     assert surplus() == 0 and surplus(*range(-70, 200), 2**63 - 1, -2**63) == 0
     assert surplus(5, 69, 5, 5, None, None, -1, 63, 63) == 5
+
+
+def test_fact_lookups_do_not_shuffle_the_facts(spark):
+    # More segments over more years than a list per year could hold, yet few for each product.
+    dim = spark.range(6_000).select(
+        F.col("id").alias("product_key"), F.concat(F.lit("P"), F.col("id").cast("string")).alias("product_number"),
+        F.make_date((F.col("id") % 30 + 1990).cast("int"), F.lit(1), F.lit(1)).alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    customers = spark.range(6_000).select((F.col("id") + 1).alias("customer_key"), F.col("id").cast("string").alias("customer_id"))
+    facts = spark.createDataFrame([(7, "P5", D(2020, 1, 1)), (8, "P6", None), (9_000, "P5", None)], "cid bigint, pn string, d date")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookup_version_key(lookup_key(facts, customers, "cid", "customer_id", "customer_key"), dim, "pn", "d")
+        assert sorted(tuple(r) for r in found.collect()) == [(8, 5, D(2020, 1, 1)), (9, 6, None)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
