@@ -3,7 +3,7 @@
 from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.operators.conform import audit_stamp, conform_to_schema, date_literal, timestamp_literal
 from ledgerline.operators.dedup import distinct_rows, keyed_or_latest, latest_per_key
-from ledgerline.operators.keys import canonical_id, dense_index, lookup_key, surrogate_keys
+from ledgerline.operators.keys import canonical_id, dense_index, lookup_key, surrogate_keys, surrogate_keys_by_group
 from ledgerline.operators.quality import (
     count_rule_failures,
     duplicate_report,
@@ -33,6 +33,7 @@ __all__ = [
     "primary_key_violations",
     "surplus_keys",
     "surrogate_keys",
+    "surrogate_keys_by_group",
     "timestamp_literal",
     "validity_intervals",
     "version_segments",

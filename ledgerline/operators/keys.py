@@ -6,6 +6,9 @@ a similar share), sorted within each partition and materialised with a
 reliable checkpoint.  Each row then gets its position inside its partition
 plus the number of rows in all earlier partitions; that offset table has one
 row per partition, so broadcasting it is bounded by the partition count.
+
+Rows ordered first by a column with few values, such as a date, need neither
+samples nor a checkpoint: the rows per value say where each partition starts.
 """
 
 from __future__ import annotations
@@ -21,6 +24,12 @@ from ledgerline.session import checkpoint_dir
 _PART = "_ll_part"
 _MONO = "_ll_mono"
 _TIE = "_ll_tie"
+_GROUP = "_ll_group"
+# Most values of a leading column whose row counts are gathered, and most rows of one value sorted in one task.
+_MAX_GROUPS = 100_000
+_MAX_GROUP_ROWS = 8_000_000
+# Rows that a task numbers, unless a single value has more.
+_TASK_ROWS = 1_000_000
 
 
 def dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
@@ -62,6 +71,35 @@ def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[Column], start:
     return dense_index(ordered, name, start)
 
 
+def surrogate_keys_by_group(df: DataFrame, name: str, group: str, order_by: Sequence[Column], start: int = 1,
+                            max_group_rows: int = _MAX_GROUP_ROWS, task_rows: int = _TASK_ROWS) -> DataFrame:
+    """Add ``name`` as ``surrogate_keys`` does, for rows that ``order_by`` sorts by ``group`` first (NULL first).
+
+    One job counts the rows of each value of the number column ``group``.  Runs of
+    neighbouring values with about ``task_rows`` rows then go to a task each, which
+    sorts them and numbers them from the count of all earlier rows.  Rows are
+    shuffled once and never stored in between, so ``df`` must be deterministic.
+    If a value has more than ``max_group_rows`` rows, or there are very many
+    values, ``surrogate_keys`` does the numbering.
+    """
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).limit(_MAX_GROUPS + 1).collect()
+    if len(counts) > _MAX_GROUPS or any(r["n"] > max_group_rows for r in counts):
+        return surrogate_keys(df, name, order_by, start)
+    parts, starts, total = [], [start], start
+    for value, n in sorted(counts, key=lambda r: (r[0] is not None, r[0])):
+        if total > starts[-1] and total + n - starts[-1] > task_rows:
+            starts.append(total)
+        parts.append((value, len(starts) - 1))
+        total += n
+    lookup = df.sparkSession.createDataFrame(parts, f"{_GROUP} bigint, {_PART} int")
+    # NULL meets no value; its rows come first.
+    placed = df.join(F.broadcast(lookup), F.col(group) == F.col(_GROUP), "left").withColumn(_PART, F.coalesce(_PART, F.lit(0)))
+    ordered = placed.repartitionById(len(starts), F.col(_PART)).sortWithinPartitions(*order_by)
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    first = F.element_at(F.lit(starts).cast("array<bigint>"), F.col(_PART) + 1)
+    return ordered.select((first + position).alias(name), *df.columns)
+
+
 def canonical_id(text: Column) -> Column:
     """The BIGINT a text id spells when it is in canonical decimal form, else NULL.
 

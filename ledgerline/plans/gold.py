@@ -24,6 +24,7 @@ from ledgerline.operators import (
     lookup_key,
     lookup_version_key,
     surrogate_keys,
+    surrogate_keys_by_group,
     timestamp_literal,
 )
 from ledgerline.schemas import MONEY
@@ -222,8 +223,11 @@ def number_facts(lines: DataFrame, start: int = 1) -> DataFrame:
     The rows come back range-partitioned and sorted by that order, so the
     fact layout can be written without another shuffle.
     """
-    order = [F.col(c).asc_nulls_first() for c in FACT_ORDER]
-    return surrogate_keys(lines, "sale_key", order, start).select(*FACT_COLUMNS)
+    # Date and customer in one number settle nearly every comparison of the sort without reading the rows.
+    customer = F.least(F.coalesce("customer_key", F.lit(0)), F.lit(2**36 - 1))
+    both = F.col("date_key").cast("bigint") * F.lit(2**36) + customer
+    order = [c.asc_nulls_first() for c in (both, *map(F.col, FACT_ORDER))]
+    return surrogate_keys_by_group(lines, "sale_key", "date_key", order, start).select(*FACT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:

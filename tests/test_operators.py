@@ -20,8 +20,10 @@ from ledgerline.operators import (
     primary_key_violations,
     surplus_keys,
     surrogate_keys,
+    surrogate_keys_by_group,
     validity_intervals,
 )
+from ledgerline.plans.gold import FACT_COLUMNS, FACT_ORDER, number_facts
 from ledgerline.plans.quality import version_overlaps
 from pyspark.sql import types as T
 
@@ -220,3 +222,23 @@ def test_fact_lookups_do_not_shuffle_the_facts(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_facts_are_numbered_without_storing_them_first(spark):
+    def some(column, n, kind):
+        return F.pmod(F.hash("id", F.lit(column)), F.lit(n)).cast(kind).alias(column)
+
+    # Repeated facts, facts without a date and days in any order.
+    lines = spark.range(0, 4_000, 1, 5).select(
+        F.when(F.col("id") % 9 > 0, F.col("id") % 28 + 20240101).cast("int").alias("date_key"),
+        some("customer_key", 7, "bigint"), some("product_key", 3, "bigint"), some("quantity", 2, "int"),
+        some("unit_price", 2, "decimal(10,2)"), some("total_amount", 2, "decimal(10,2)"), F.lit(None).cast("timestamp_ntz").alias("created_date"))
+    order = [F.col(c).asc_nulls_first() for c in FACT_ORDER]
+    expected = [tuple(r) for r in surrogate_keys(lines, "sale_key", order, 5).select(*FACT_COLUMNS).orderBy("sale_key").collect()]
+    numbered = number_facts(lines, 5)
+    assert [tuple(r) for r in numbered.orderBy("sale_key").collect()] == expected
+    assert "Range (" in numbered._jdf.queryExecution().executedPlan().toString()  # still the lines themselves, no copy of them
+    for limits in ({"task_rows": 300}, {"max_group_rows": 100}):
+        found = surrogate_keys_by_group(lines, "sale_key", "date_key", order, 5, **limits).select(*FACT_COLUMNS)
+        assert [tuple(r) for r in found.orderBy("sale_key").collect()] == expected
+    assert number_facts(lines.limit(0)).count() == 0
