@@ -56,6 +56,8 @@ AUDIT_SCHEMA = T.StructType([
 
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 FACT_SORT = ["date_key", "customer_key", "product_key"]
+#: Few sales lines share an order number, so trying a dictionary of them only slows the write.
+FEED_OPTIONS = {"crm_sales_details": {"parquet.enable.dictionary#sls_ord_num": "false"}}
 #: Quarantine of the lines that a load from exports of all feeds rejected.
 FEED_REJECTS = "feed_export_rejects"
 
@@ -209,7 +211,8 @@ def load_bronze(store: Warehouse, feeds: dict[str, DataFrame], run_id: str | Non
     for name in FEED_NAMES:
         checks = {rule: F.count_if(failed) for rule, failed in rules.get(name, {}).items()}
         typed = feeds[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])
-        loads[name] = lambda df=typed, n=name, c=checks: store.stage(df, "bronze", n, run_id, metrics=c, observed=failures[n])
+        loads[name] = lambda df=typed, n=name, c=checks: store.stage(
+            df, "bronze", n, run_id, options=FEED_OPTIONS.get(n), metrics=c, observed=failures[n])
     with audit.until_published():
         staged = audit.run_all(loads)
         versions = [staged[name] for name in FEED_NAMES]
@@ -264,7 +267,7 @@ def load_silver(store: Warehouse, as_of: dt.datetime, run_id: str | None = None)
     with audit.until_published():
         read = store.current("bronze")
         staged = audit.run_all({
-            name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id, sources=read[n].paths))
+            name: (lambda df=silver[name], n=name: store.stage(df, "silver", n, run_id, options=FEED_OPTIONS.get(n), sources=read[n].paths))
             for name in FEED_NAMES})
         versions = [staged[name] for name in FEED_NAMES]
         store.publish("silver", versions)

@@ -419,8 +419,9 @@ def load_if_empty(store: Warehouse, df: DataFrame, layer: str, table: str,
     return full_refresh(store, df, layer, table, run_id)
 
 
-# Bloom filters on the keys that facts are looked up by, sized by the values each file holds.
+# Bloom filters on the keys that facts are looked up by, sized by the values each file holds; no dictionary of unique keys.
 LOOKUP_OPTIONS = {
+    "parquet.enable.dictionary#sale_key": "false",
     "parquet.bloom.filter.enabled#customer_key": "true",
     "parquet.bloom.filter.enabled#product_key": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
